@@ -462,3 +462,294 @@ def batch_watermark(spark: SparkSession, folder: str) -> DataFrame:
         F.col("last_watermark").alias("watermark_start"),
         F.greatest(F.col("last_watermark"), top).alias("watermark_end"),
     )
+
+
+# ---------------------------------------------------------------- audited runs (write a store)
+
+
+def _store(spark: SparkSession, folder: str | None, purpose: str):
+    from ledgerline.session import new_work_dir
+    from ledgerline.sources.store import Store
+
+    use_utc(spark)
+    return Store(spark, new_work_dir(spark, purpose), raw_source=folder)
+
+
+def _seeded_store(spark: SparkSession, folder: str, purpose: str):
+    from ledgerline.plans.runs import seed_state
+
+    store = _store(spark, folder, purpose)
+    seed_state(store, read_table(spark, folder, "etl_state"))
+    return store
+
+
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One audited full run into an empty mart; returns the loaded fact."""
+    from ledgerline.plans.runs import run
+
+    store = _store(spark, folder, "full-run")
+    run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF)
+    return store.fact()
+
+
+def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One audited incremental run after the stored cursor; returns the loaded fact."""
+    from ledgerline.plans.runs import run
+
+    store = _seeded_store(spark, folder, "incremental-run")
+    run(store, pipeline=PIPELINE, mode="incremental", as_of=AS_OF)
+    return store.fact()
+
+
+def incremental_run_clamped(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental run whose new cursor ignores future times; returns the stored cursors."""
+    from ledgerline.plans.runs import run
+
+    store = _seeded_store(spark, folder, "incremental-clamped")
+    run(store, pipeline=PIPELINE, mode="incremental", as_of=AS_OF, clamp_watermark=True)
+    return store.etl_state().select("pipeline_name", "last_watermark")
+
+
+def watermark_reset_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Forget the 'transactions' cursor, run incrementally (everything), store a fresh cursor."""
+    from ledgerline.plans.runs import run
+
+    store = _seeded_store(spark, folder, "reset-run")
+    run(store, pipeline=PIPELINE, mode="incremental", as_of=AS_OF, reset_state=True)
+    return store.etl_state().select("pipeline_name", "last_watermark")
+
+
+def watermark_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Forget the 'transactions' cursor; the other pipelines keep theirs."""
+    from ledgerline.plans.runs import reset_cursor
+
+    store = _seeded_store(spark, folder, "reset")
+    reset_cursor(store, PIPELINE)
+    return store.etl_state()
+
+
+def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """Two incremental runs in a row: the second finds nothing and keeps the cursor."""
+    from ledgerline.plans.runs import read_cursor, run
+
+    store = _seeded_store(spark, folder, "advance")
+    rows = []
+    for run_no in (1, 2):
+        res = run(store, pipeline=PIPELINE, mode="incremental", as_of=AS_OF)
+        rows.append(
+            (run_no, res.watermark_start, res.watermark_end, res.counts["rows_raw"], read_cursor(store, PIPELINE))
+        )
+    return spark.createDataFrame(
+        rows,
+        "run_no int, watermark_start timestamp, watermark_end timestamp, rows_raw bigint, stored timestamp",
+    )
+
+
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit-log row a full run leaves on a fresh log."""
+    from ledgerline.plans.runs import run
+
+    store = _store(spark, folder, "audit")
+    run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF)
+    return store.run_log()
+
+
+def run_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run repeated under the same run id; returns the fact after the replay."""
+    from ledgerline.plans.runs import run
+
+    store = _store(spark, folder, "replay")
+    run_id = str(uuid.uuid4())
+    run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF, run_id=run_id)
+    run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF, run_id=run_id)
+    return store.fact()
+
+
+def run_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """An incremental run that fails after staging: logged as failed, nothing published.
+
+    One row: the failed run's id, status and error, the cursor before and after,
+    the published fact's row count (0: nothing published) and the rows the
+    attempt left in staging.
+    """
+    from ledgerline.plans.runs import InjectedFailure, read_cursor, run
+
+    store = _seeded_store(spark, folder, "failure")
+    before = read_cursor(store, PIPELINE)
+    run_id = str(uuid.uuid4())
+    try:
+        run(
+            store,
+            pipeline=PIPELINE,
+            mode="incremental",
+            as_of=AS_OF,
+            run_id=run_id,
+            fail_after_staging="loading stopped after staging",
+        )
+    except InjectedFailure:
+        pass
+    after = read_cursor(store, PIPELINE)
+    log = store.run_log().where(F.col("run_id") == run_id)
+    staged = store.run_rows("stg_transactions", run_id).count()
+    fact_rows = store.fact().count()
+    return log.select(
+        "run_id",
+        "status",
+        "error_message",
+        F.lit(before).cast("timestamp").alias("cursor_before"),
+        F.lit(after).cast("timestamp").alias("cursor_after"),
+        F.lit(fact_rows).cast("long").alias("published_fact_rows"),
+        F.lit(staged).cast("long").alias("staged_rows"),
+    )
+
+
+def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Two runs split at 2025-09-01 by ingestion time; the later run wins per key."""
+    from ledgerline.plans.runs import run
+
+    store = _store(spark, folder, "fact-upsert")
+    raw = st.extract_full(store.raw("raw_transactions"))
+    cut = F.lit(datetime(2025, 9, 1, tzinfo=UTC))
+    run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF, batch=raw.where(F.col("ingestion_time") < cut))
+    run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF, batch=raw.where(F.col("ingestion_time") >= cut))
+    return store.fact()
+
+
+# ---------------------------------------------------------------- sinks and layers
+
+
+def append_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends the customer versions of February 2026 onward to the earlier ones."""
+    store = _store(spark, None, "append")
+    customers = read_raw(spark, folder, "raw_customers")
+    cut = F.lit(datetime(2026, 2, 1, tzinfo=UTC))
+    store.append_raw("raw_customers", customers.where(F.col("ingestion_time") < cut))
+    store.append_raw("raw_customers", customers.where(F.col("ingestion_time") >= cut))
+    return store.raw("raw_customers")
+
+
+def create_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates a store's missing tables twice (the second call changes nothing).
+
+    One row per table: its name, layer and column count, read back from disk.
+    """
+    store = _store(spark, None, "layers")
+    store.create_layers()
+    rows = []
+    for name in ("raw_transactions", "raw_customers", "raw_accounts", "raw_merchants", "raw_channels"):
+        rows.append((name, "raw", len(store.raw(name).columns)))
+    for name in ("stg_transactions",):
+        rows.append((name, "stg", len(store.table(name).columns)))
+    for name in ("dq_results", "quarantine_transactions"):
+        rows.append((name, "meta", len(store.table(name).columns)))
+    rows.append(("etl_run_log", "meta", len(store.run_log().columns)))
+    rows.append(("etl_state", "meta", len(store.etl_state().columns)))
+    for name in ("dim_customer", "dim_account", "dim_merchant", "dim_channel", "fact_transactions"):
+        rows.append((name, "mart", len(store.mart(name).columns)))
+    return spark.createDataFrame(rows, "table_name string, layer string, columns int")
+
+
+def _load_history(store, folder: str) -> None:
+    """Copies delivered rule results, quarantine rows, log and cursors into a store."""
+    from ledgerline.plans.runs import seed_state
+    from ledgerline.sources.store import next_seq
+
+    spark = store.spark
+    store.replace_run("dq_results", read_table(spark, folder, "dq_results"))
+    store.replace_run("quarantine_transactions", read_table(spark, folder, "quarantine"))
+    log = read_table(spark, folder, "run_log").withColumns(
+        {"seq": F.lit(next_seq()), "mart_snapshot": F.lit(None).cast("string")}
+    )
+    log.write.mode("append").parquet(store.path("log", "run_log"))
+    seed_state(store, read_table(spark, folder, "etl_state"))
+
+
+def reset_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Empties the five raw tables of a store and leaves the history tables alone."""
+    from ledgerline.plans.landing import land
+
+    store = _store(spark, None, "reset-raw")
+    land(store, folder)
+    _load_history(store, folder)
+    store.empty_raw()
+    counts = [(name, store.raw(name).count()) for name in st_raw_names()]
+    counts += [
+        ("run_log", store.run_log().count()),
+        ("dq_results", store.table("dq_results").count()),
+        ("quarantine", store.table("quarantine_transactions").count()),
+        ("etl_state", store.etl_state().count()),
+    ]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def st_raw_names() -> list[str]:
+    from ledgerline import schemas
+
+    return list(schemas.RAW)
+
+
+def purge_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes the run with the most quarantined rows from quarantine and rule results."""
+    store = _store(spark, None, "purge")
+    _load_history(store, folder)
+    run = _largest_quarantine_run(spark, folder).collect()
+    before = {
+        "quarantine": store.table("quarantine_transactions").count(),
+        "dq_results": store.table("dq_results").count(),
+    }
+    if run:
+        store.purge_run("quarantine_transactions", run[0][0])
+        store.purge_run("dq_results", run[0][0])
+    after = {
+        "quarantine": store.table("quarantine_transactions").count(),
+        "dq_results": store.table("dq_results").count(),
+    }
+    return spark.createDataFrame(
+        [(n, before[n], after[n]) for n in ("quarantine", "dq_results")],
+        "table_name string, rows_before bigint, rows_after bigint",
+    )
+
+
+def raw_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the five raw deliveries into a store; rows without lineage are refused."""
+    from ledgerline.plans.landing import land, landed_loads
+
+    store = _store(spark, None, "land")
+    land(store, folder)
+    return landed_loads(store)
+
+
+def stamp_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel master rows tagged as a new delivery ('REF', 2026-03-01, 'load-2')."""
+    use_utc(spark)
+    channels = read_raw(spark, folder, "raw_channels").select(
+        "channel_id", "channel_name", "channel_type"
+    )
+    return st.stamp_lineage(channels, "REF", datetime(2026, 3, 1, tzinfo=UTC), "load-2")
+
+
+def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest merchant versions after 2026-01-01 upserted over the earlier latest versions."""
+    use_utc(spark)
+    merchants = read_raw(spark, folder, "raw_merchants")
+    cut = F.lit(datetime(2026, 1, 1, tzinfo=UTC))
+    cols = ["merchant_id", "merchant_name", "mcc", "status"]
+    target = dm.latest_per_key(merchants.where(F.col("ingestion_time") < cut), "merchant_id")
+    rows = dm.latest_per_key(merchants.where(F.col("ingestion_time") >= cut), "merchant_id")
+    return dm.keyed_upsert(
+        target.select(*cols), rows.select(*cols), "merchant_id", ["merchant_name", "mcc", "status"]
+    )
+
+
+def assign_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Surrogates for customer keys seen before 2025-09-01, then for keys first seen later."""
+    use_utc(spark)
+    customers = read_raw(spark, folder, "raw_customers")
+    cut = F.lit(datetime(2025, 9, 1, tzinfo=UTC))
+    step1 = dm.assign_surrogates(
+        customers.where(F.col("ingestion_time") < cut), "customer_id", "customer_sk", 0
+    )
+    top = step1.agg(F.max("customer_sk")).collect()[0][0] or 0
+    later = customers.select("customer_id").join(step1, "customer_id", "left_anti")
+    step2 = dm.assign_surrogates(later, "customer_id", "customer_sk", int(top))
+    return step1.unionByName(step2)

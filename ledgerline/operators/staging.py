@@ -96,13 +96,16 @@ def duplicate_suspect_groups(batch: DataFrame) -> DataFrame:
     )
 
 
-def to_staging(scored: DataFrame, run_id: str | Column, created_at) -> DataFrame:
-    """Shapes a standardized batch into staging rows of one run."""
+def to_staging(
+    scored: DataFrame, run_id: str | Column, created_at, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Shapes a standardized batch into staging rows of one run (plus ``keep`` columns)."""
     rid = run_id if isinstance(run_id, Column) else F.lit(run_id)
     return scored.select(
         rid.alias("run_id"),
         *[c for c in STAGED_COLUMNS if c not in ("run_id", "created_at")],
         F.lit(created_at).cast("timestamp").alias("created_at"),
+        *keep,
     )
 
 
