@@ -142,18 +142,27 @@ def _as_of_col(as_of) -> Column:
 
 
 def rule_flags(
-    batch: DataFrame, keys: MasterKeys, as_of, scope: Sequence[str] = ()
+    batch: DataFrame,
+    keys: MasterKeys,
+    as_of,
+    scope: Sequence[str] = (),
+    key_repeated: str | None = None,
 ) -> DataFrame:
     """Adds ``ok_R001`` .. ``ok_R008`` (never NULL) to a batch with ``currency_std``.
 
     ``scope`` names columns that split the input into separate batches (for
     example one per load); R008 then counts keys within each batch only.
     ``as_of`` may be a literal instant or a column (a per-batch instant).
+    ``key_repeated`` names an existing boolean column to use for R008 instead
+    of counting keys here (for batches that overlap, counted elsewhere).
     """
     flagged = _mark_in(batch, keys.accounts, "account_id", "__account_ok")
     flagged = _mark_in(flagged, keys.channels, "channel_id", "__channel_ok")
     flagged = _mark_in(flagged, keys.merchants, "merchant_id", "__merchant_ok")
-    flagged = flag_repeats(flagged, TXN_KEY, "__key_repeated", scope)
+    if key_repeated is None:
+        flagged = flag_repeats(flagged, TXN_KEY, "__key_repeated", scope)
+    else:
+        flagged = flagged.withColumn("__key_repeated", F.col(key_repeated))
     checks = {
         "ok_R001": _required_ok(),
         "ok_R002": _amount_ok(),
@@ -187,10 +196,14 @@ def _mask() -> Column:
 
 
 def score(
-    batch: DataFrame, keys: MasterKeys, as_of, scope: Sequence[str] = ()
+    batch: DataFrame,
+    keys: MasterKeys,
+    as_of,
+    scope: Sequence[str] = (),
+    key_repeated: str | None = None,
 ) -> DataFrame:
     """Standardizes and scores a raw batch: rule flags, ``fail_mask``, first failure."""
-    flagged = rule_flags(with_currency_std(batch), keys, as_of, scope)
+    flagged = rule_flags(with_currency_std(batch), keys, as_of, scope, key_repeated)
     rid, reason = _first_failure()
     return flagged.withColumns(
         {"fail_mask": _mask(), "rule_id": rid, "fail_reason": reason}

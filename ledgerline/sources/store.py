@@ -43,6 +43,9 @@ STG_STORED = T.StructType(
     + [
         T.StructField("fail_mask", T.IntegerType(), True),
         T.StructField("rule_id", T.StringType(), True),
+        # Identity of the delivered load a backfill run processed (NULL otherwise).
+        T.StructField("load_time", T.TimestampType(), True),
+        T.StructField("load_id", T.StringType(), True),
         T.StructField("run_id", T.StringType(), True),
     ]
 )
@@ -192,7 +195,10 @@ class Store:
         """Writes ``rows`` as the run partitions they carry, replacing earlier attempts."""
         schema = PARTITIONED[name]
         rows.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+            *[
+                (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
         ).write.insertInto(f"{self.db}.{name}", overwrite=True)
 
     def purge_run(self, name: str, run_id: str) -> None:
