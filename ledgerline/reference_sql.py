@@ -33,12 +33,18 @@ RAW_COLS_UTC = ", ".join(
     for c in RAW_COLS.split(", ")
 )
 
-# The scored batch: raw columns, currency_std and the eight pass flags.
-SCORED_BATCH = f"""
+
+def _scored_batch(scope: str = "") -> str:
+    """The scored batch: raw columns, currency_std and the eight pass flags.
+
+    ``scope`` ("col, col, ") lists columns that split the rows into separate
+    batches for the duplicate checks.
+    """
+    return f"""
 b AS (
   SELECT {RAW_COLS}, {_CURRENCY_STD} AS currency_std,
-         count(*) OVER (PARTITION BY txn_id, source_system) AS key_n,
-         count(*) OVER (PARTITION BY account_id, txn_time, amount) AS sus_n
+         count(*) OVER (PARTITION BY {scope}txn_id, source_system) AS key_n,
+         count(*) OVER (PARTITION BY {scope}account_id, txn_time, amount) AS sus_n
   FROM raw_transactions
 ),
 acct AS (SELECT DISTINCT account_id FROM raw_accounts WHERE account_id IS NOT NULL),
@@ -82,6 +88,9 @@ fact AS (SELECT * FROM r WHERE ok)
 """
 
 
+SCORED_BATCH = _scored_batch()
+
+
 def _failing(flag: str, extra: str = "") -> str:
     cols = RAW_COLS_UTC if not extra else RAW_COLS_UTC.replace("currency,", f"currency, {extra},")
     return f"WITH {SCORED_BATCH} SELECT {cols} FROM r WHERE NOT {flag}"
@@ -433,6 +442,149 @@ SELECT pipeline_name, CAST(last_watermark AT TIME ZONE 'UTC' AS TIMESTAMP) AS wa
 FROM etl_state s
 """
 
+# ---------------------------------------------------------------- per-load reports
+
+_PER_LOAD = _scored_batch("ingestion_time, run_id, ")
+
+LOAD_RULE_RESULTS = f"""
+WITH {_PER_LOAD},
+agg AS (SELECT run_id, ingestion_time, count(*) AS total, {_FAILS} FROM r GROUP BY run_id, ingestion_time)
+SELECT run_id, CAST(ingestion_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingestion_time, rule_id, rule_name,
+       CAST(total AS BIGINT) AS total_cnt, CAST(CASE n {_PICK} END AS BIGINT) AS fail_cnt,
+       CAST((((2000000 * CAST(CASE n {_PICK} END AS HUGEINT) + total) // (2 * total)) + 500) // 1000 / 1000.0
+            AS DECIMAL(6,3)) AS fail_ratio
+FROM agg, names
+"""
+
+LOAD_RECONCILIATION = f"""
+WITH {_PER_LOAD}
+SELECT run_id, CAST(ingestion_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingestion_time,
+       CAST(count(*) AS BIGINT) AS rows_raw,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS rows_quarantine,
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS rows_mart
+FROM r GROUP BY run_id, ingestion_time
+"""
+
+# The scheduled clamped job: after run k the cursor is the greatest event time
+# visible at load k that is not after load k's time.
+LATE_ROWS_MISSED = """
+WITH loads AS (
+  SELECT ingestion_time, run_id, count(*) AS n FROM raw_transactions GROUP BY ingestion_time, run_id),
+k AS (SELECT *, row_number() OVER (ORDER BY ingestion_time, run_id) AS k FROM loads),
+c AS (
+  SELECT k.*, (SELECT max(t.txn_time) FROM raw_transactions t
+               WHERE t.ingestion_time <= k.ingestion_time AND t.txn_time <= k.ingestion_time) AS cursor_after
+  FROM k),
+b AS (SELECT *, lag(cursor_after) OVER (ORDER BY k) AS cursor_before FROM c)
+SELECT b.run_id, CAST(b.ingestion_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingestion_time,
+       CAST(b.n AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM raw_transactions t
+             WHERE t.ingestion_time = b.ingestion_time AND t.run_id = b.run_id
+               AND b.cursor_before IS NOT NULL
+               AND (t.txn_time IS NULL OR t.txn_time <= b.cursor_before)) AS BIGINT) AS missed_rows,
+       CAST(b.cursor_before AT TIME ZONE 'UTC' AS TIMESTAMP) AS cursor_before
+FROM b
+"""
+
+# ---------------------------------------------------------------- sinks, cursors, layers
+
+_TS = "CAST({c} AT TIME ZONE 'UTC' AS TIMESTAMP)"
+_CURSOR = "TIMESTAMPTZ '2025-12-20 13:12:00.345678+00'"
+
+STAMP_LINEAGE = """
+SELECT channel_id, channel_name, channel_type, 'REF' AS source_system,
+       TIMESTAMP '2026-03-01 00:00:00' AS ingestion_time, 'load-2' AS run_id
+FROM raw_channels
+"""
+
+_MERCHANT_COLS = ["merchant_id", "merchant_name", "mcc", "status", "source_system", "ingestion_time", "run_id"]
+
+KEYED_UPSERT = f"""
+WITH t AS ({_latest("(SELECT * FROM raw_merchants WHERE ingestion_time < TIMESTAMPTZ '2026-01-01 00:00:00+00')", "merchant_id", _MERCHANT_COLS)}),
+u AS ({_latest("(SELECT * FROM raw_merchants WHERE ingestion_time >= TIMESTAMPTZ '2026-01-01 00:00:00+00')", "merchant_id", _MERCHANT_COLS)})
+SELECT coalesce(u.merchant_id, t.merchant_id) AS merchant_id,
+       CASE WHEN u.merchant_id IS NOT NULL THEN u.merchant_name ELSE t.merchant_name END AS merchant_name,
+       CASE WHEN u.merchant_id IS NOT NULL THEN u.mcc ELSE t.mcc END AS mcc,
+       CASE WHEN u.merchant_id IS NOT NULL THEN u.status ELSE t.status END AS status
+FROM t FULL OUTER JOIN u ON t.merchant_id = u.merchant_id
+"""
+
+APPEND_SINK = f"""
+SELECT customer_id, name, id_hash, phone, email, risk_level, source_system,
+       {_TS.format(c="ingestion_time")} AS ingestion_time, run_id
+FROM raw_customers
+"""
+
+WATERMARK_RESET = f"""
+SELECT pipeline_name, {_TS.format(c="last_watermark")} AS last_watermark, {_TS.format(c="updated_at")} AS updated_at
+FROM etl_state WHERE pipeline_name <> 'transactions'
+"""
+
+CLAMPED_CURSORS = f"""
+WITH nxt AS (
+  SELECT max(txn_time) AS m FROM raw_transactions t, etl_state s
+  WHERE s.pipeline_name = 'transactions'
+    AND (s.last_watermark IS NULL OR t.txn_time > s.last_watermark) AND t.txn_time <= {_AS_OF})
+SELECT pipeline_name,
+       {_TS.format(c="CASE WHEN pipeline_name = 'transactions' THEN coalesce((SELECT m FROM nxt), last_watermark) ELSE last_watermark END")} AS last_watermark
+FROM etl_state
+"""
+
+RESET_RUN_CURSORS = f"""
+SELECT pipeline_name, {_TS.format(c="last_watermark")} AS last_watermark FROM etl_state
+WHERE pipeline_name <> 'transactions'
+UNION ALL
+SELECT 'transactions', {_TS.format(c="max(txn_time)")} FROM raw_transactions
+"""
+
+CURSOR_ADVANCE = f"""
+WITH c AS (SELECT last_watermark AS ws FROM etl_state WHERE pipeline_name = 'transactions'),
+r1 AS (
+  SELECT 1 AS run_no, c.ws,
+         (SELECT max(txn_time) FROM raw_transactions WHERE c.ws IS NULL OR txn_time > c.ws) AS mx,
+         (SELECT count(*) FROM raw_transactions WHERE c.ws IS NULL OR txn_time > c.ws) AS n
+  FROM c),
+s1 AS (SELECT *, CASE WHEN n > 0 AND mx IS NOT NULL THEN mx ELSE ws END AS stored FROM r1),
+r2 AS (
+  SELECT 2 AS run_no, s1.stored AS ws,
+         (SELECT max(txn_time) FROM raw_transactions WHERE s1.stored IS NULL OR txn_time > s1.stored) AS mx,
+         (SELECT count(*) FROM raw_transactions WHERE s1.stored IS NULL OR txn_time > s1.stored) AS n
+  FROM s1),
+s2 AS (SELECT *, CASE WHEN n > 0 AND mx IS NOT NULL THEN mx ELSE ws END AS stored FROM r2)
+SELECT CAST(run_no AS INTEGER) AS run_no, {_TS.format(c="ws")} AS watermark_start,
+       {_TS.format(c="coalesce(mx, ws)")} AS watermark_end, CAST(n AS BIGINT) AS rows_raw,
+       {_TS.format(c="stored")} AS stored
+FROM (SELECT run_no, ws, mx, n, stored FROM s1 UNION ALL SELECT run_no, ws, mx, n, stored FROM s2)
+"""
+
+PURGE_COUNTS = f"""
+WITH r AS {_LARGEST_QUARANTINE_RUN}
+SELECT 'quarantine' AS table_name, CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(*) FILTER (WHERE run_id IS DISTINCT FROM (SELECT run_id FROM r)) AS BIGINT) AS rows_after
+FROM quarantine
+UNION ALL
+SELECT 'dq_results', CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE run_id IS DISTINCT FROM (SELECT run_id FROM r)) AS BIGINT)
+FROM dq_results
+"""
+
+RESET_RAW_COUNTS = """
+SELECT 'raw_transactions' AS table_name, CAST(0 AS BIGINT) AS rows
+UNION ALL SELECT 'raw_customers', 0 UNION ALL SELECT 'raw_accounts', 0
+UNION ALL SELECT 'raw_merchants', 0 UNION ALL SELECT 'raw_channels', 0
+UNION ALL SELECT 'run_log', count(*) FROM run_log
+UNION ALL SELECT 'dq_results', count(*) FROM dq_results
+UNION ALL SELECT 'quarantine', count(*) FROM quarantine
+UNION ALL SELECT 'etl_state', count(*) FROM etl_state
+"""
+
+LANDED_LOADS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, run_id, CAST(ingestion_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingestion_time, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM {t} WHERE run_id IS NOT NULL AND ingestion_time IS NOT NULL "
+    "GROUP BY run_id, ingestion_time"
+    for t in ("raw_transactions", "raw_customers", "raw_accounts", "raw_merchants", "raw_channels")
+)
+
 # Job name -> reference SQL.
 BY_JOB = {
     "extract_full": EXTRACT_FULL,
@@ -477,4 +629,21 @@ BY_JOB = {
     "watermark_state": WATERMARK_STATE,
     "table_scan": RUN_LOG_SINCE,
     "batch_watermark": BATCH_WATERMARK,
+    "stamp_lineage": STAMP_LINEAGE,
+    "keyed_upsert": KEYED_UPSERT,
+    "append_sink": APPEND_SINK,
+    "watermark_reset": WATERMARK_RESET,
+    "incremental_run_clamped": CLAMPED_CURSORS,
+    "watermark_reset_run": RESET_RUN_CURSORS,
+    "watermark_advance": CURSOR_ADVANCE,
+    "purge_run": PURGE_COUNTS,
+    "reset_raw": RESET_RAW_COUNTS,
+    "raw_land": LANDED_LOADS,
+}
+
+# Multi-load and streaming jobs -> reference SQL (they live outside ``jobs``).
+BY_SEQUENCE_JOB = {
+    "stream_dq_results": LOAD_RULE_RESULTS,
+    "run_reconciliation": LOAD_RECONCILIATION,
+    "late_rows_missed": LATE_ROWS_MISSED,
 }
