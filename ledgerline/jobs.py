@@ -336,24 +336,35 @@ def account_owner_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _fact_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows a full run loads into an empty fact, with the columns KPIs read.
+
+    These are exactly the fact's rows and measure columns; the surrogate-key
+    joins are left out because no KPI reads a surrogate key.
+    """
+    return _scored(spark, folder).where(q.passed_all()).select(
+        "txn_id", "source_system", "txn_time", "amount", "txn_type", "status"
+    )
+
+
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Headline of the full-run fact: count, amount, failed rate, time range."""
-    return rp.kpi_overview(full_fact(spark, folder))
+    return rp.kpi_overview(_fact_measures(spark, folder))
 
 
 def kpi_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Full-run fact rows per source system with their failed rate."""
-    return rp.kpi_by_source(full_fact(spark, folder))
+    return rp.kpi_by_source(_fact_measures(spark, folder))
 
 
 def kpi_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Full-run fact rows per UTC day: count, amount, failed rate."""
-    return rp.kpi_daily_trend(full_fact(spark, folder))
+    return rp.kpi_daily_trend(_fact_measures(spark, folder))
 
 
 def kpi_top_types(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve most frequent transaction types of the full-run fact."""
-    return rp.kpi_top_types(full_fact(spark, folder))
+    return rp.kpi_top_types(_fact_measures(spark, folder))
 
 
 # ---------------------------------------------------------------- history reports
@@ -753,3 +764,12 @@ def assign_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     later = customers.select("customer_id").join(step1, "customer_id", "left_anti")
     step2 = dm.assign_surrogates(later, "customer_id", "customer_sk", int(top))
     return step1.unionByName(step2)
+
+
+def dq_summary_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source system (exact value, NULL one group) and rule: rows, failures, ratio.
+
+    Shows which feeding system sends the rows each rule rejects.  The batch is
+    the full batch, so R008 counts keys across all sources.
+    """
+    return q.summary(_scored(spark, folder), scope=["source_system"])

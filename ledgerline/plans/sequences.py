@@ -189,11 +189,13 @@ def process_loads(
             F.col("run_id").alias("load_id"),
         ),
     )
-    store.replace_run("stg_transactions", staged)
-    runs = (
-        store.table("stg_transactions")
-        .join(staged.select("run_id").distinct(), "run_id", "left_semi")
+    # One writer task per run partition where possible; adaptive execution
+    # splits a skewed (very large) run and merges small ones.
+    store.replace_run("stg_transactions", staged.hint("rebalance", "run_id"))
+    run_ids = rows.select(*LOAD).distinct().select(
+        load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")).alias("run_id")
     )
+    runs = store.table("stg_transactions").join(run_ids, "run_id", "left_semi")
     reason = F.element_at(
         F.create_map(*[x for r, n in q.RULES for x in (F.lit(r), F.lit(n))]), F.col("rule_id")
     )
@@ -201,9 +203,10 @@ def process_loads(
     results = q.summary(runs_scored, scope=["run_id"]).withColumn(
         "created_at", F.lit(created_at).cast("timestamp")
     )
-    store.replace_run("dq_results", results)
+    store.replace_run("dq_results", results.hint("rebalance", "run_id"))
     store.replace_run(
-        "quarantine_transactions", q.quarantine_rows(runs_scored, F.col("run_id"), created_at)
+        "quarantine_transactions",
+        q.quarantine_rows(runs_scored, F.col("run_id"), created_at).hint("rebalance", "run_id"),
     )
 
     published = store.published_snapshot()
@@ -295,9 +298,12 @@ def cursor_sequence_fact(
     raw: DataFrame, masters: Masters, clamped: bool, pipeline: str, created_at
 ) -> tuple[DataFrame, DataFrame]:
     """The final fact of the scheduled incremental job, and the per-load cursor history."""
-    loads = loads_table(raw)
-    rows = _with_first_visible(extract_full(raw).withColumnRenamed("run_id", "__load_id"), loads.withColumnRenamed("run_id", "__lid"))
-    hist = cursor_history(rows, loads, clamped)
+    # The per-load tables are small and used several times: cut their lineage once.
+    loads = loads_table(raw).checkpoint()
+    rows = _with_first_visible(
+        extract_full(raw).withColumnRenamed("run_id", "__load_id"), loads.withColumnRenamed("run_id", "__lid")
+    )
+    hist = cursor_history(rows, loads, clamped).checkpoint()
     read = _last_read(rows, hist).where(F.col("K") >= F.col("v"))
     at = hist.select(
         F.col("k").alias("K"),
@@ -342,7 +348,7 @@ def cursor_sequence_fact(
 
 def missed_rows(raw: DataFrame, clamped: bool = True) -> DataFrame:
     """Per load: rows the scheduled job never reads (time at or before the cursor, or NULL)."""
-    loads = loads_table(raw)
+    loads = loads_table(raw).checkpoint()
     rows = _with_first_visible(
         raw.select("txn_time", "ingestion_time", F.col("run_id").alias("__load_id")),
         loads.withColumnRenamed("run_id", "__lid"),

@@ -585,6 +585,16 @@ LANDED_LOADS = " UNION ALL ".join(
     for t in ("raw_transactions", "raw_customers", "raw_accounts", "raw_merchants", "raw_channels")
 )
 
+RULE_SUMMARY_BY_SOURCE = f"""
+WITH {SCORED_BATCH},
+agg AS (SELECT source_system, count(*) AS total, {_FAILS} FROM r GROUP BY source_system)
+SELECT source_system, rule_id, rule_name, CAST(total AS BIGINT) AS total_cnt,
+       CAST(CASE n {_PICK} END AS BIGINT) AS fail_cnt,
+       CAST((((2000000 * CAST(CASE n {_PICK} END AS HUGEINT) + total) // (2 * total)) + 500) // 1000 / 1000.0
+            AS DECIMAL(6,3)) AS fail_ratio
+FROM agg, names
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "extract_full": EXTRACT_FULL,
@@ -639,6 +649,7 @@ BY_JOB = {
     "purge_run": PURGE_COUNTS,
     "reset_raw": RESET_RAW_COUNTS,
     "raw_land": LANDED_LOADS,
+    "dq_summary_by_source": RULE_SUMMARY_BY_SOURCE,
 }
 
 # Multi-load and streaming jobs -> reference SQL (they live outside ``jobs``).
