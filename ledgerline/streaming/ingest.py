@@ -39,9 +39,20 @@ AS_OF = datetime(2026, 3, 2, tzinfo=UTC)
 
 
 def raw_file_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    glob: str | None = None,
+    max_files: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
+    """Raw transaction files under ``source`` as a stream (declared schema).
+
+    ``recursive`` also picks up files in sub-folders, for landing areas with
+    one folder per delivery.
+    """
     reader = spark.readStream.schema(schemas.loose(schemas.RAW_TRANSACTIONS))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -75,6 +86,7 @@ def start_ingest(
     max_files: int | None = None,
     as_of: datetime = AS_OF,
     available_now: bool = True,
+    recursive: bool = False,
 ) -> StreamingQuery:
     """Starts the ingest stream from ``source`` into ``store``."""
     spark = store.spark
@@ -87,7 +99,7 @@ def start_ingest(
         process_loads(store, extract_full(_touched(batch, landed)), as_of=as_of)
 
     writer = (
-        raw_file_stream(spark, source, glob, max_files)
+        raw_file_stream(spark, source, glob, max_files, recursive)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .queryName(f"ingest_{store.db}")
@@ -154,10 +166,17 @@ RULE_RESULT_COLUMNS = [
 ]
 
 
+RULE_RESULT_SCHEMA = (
+    "ingestion_time timestamp, rule_id string, rule_name string, total_cnt bigint, "
+    "fail_cnt bigint, fail_ratio decimal(6,3), run_id string"
+)
+
+
 def read_rule_results(store: Store) -> DataFrame:
-    return store.spark.read.parquet(store.path("stream", "load_rule_results")).select(
-        *RULE_RESULT_COLUMNS
-    )
+    """The per-load rule results written so far (partition values read as declared)."""
+    return store.spark.read.schema(RULE_RESULT_SCHEMA).parquet(
+        store.path("stream", "load_rule_results")
+    ).select(*RULE_RESULT_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs over delivered tables
