@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace stripped from both ends of a currency code (Java's
-# Unicode-aware \s covers space, tab, line breaks, no-break and ideographic
-# spaces).
-_UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, stripped from both ends of a currency
+# code: tab, LF, VT, FF, CR, space, NEL, no-break space, ogham space mark,
+# en quad .. hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # ASCII whitespace runs collapsed inside customer names: space, tab, LF, CR, FF, VT.
 _ASCII_SPACE_RUN = r"[ \t\n\r\f\x0B]+"
 
@@ -17,7 +22,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 def standardize_currency(c: Column) -> Column:
     """Trim Unicode whitespace at both ends, upper-case, map the legacy NTD to TWD."""
-    up = F.upper(F.regexp_replace(c, _UNICODE_EDGE_SPACE, ""))
+    up = F.upper(F.btrim(c, F.lit(UNICODE_WHITE_SPACE)))
     return F.when(up == F.lit("NTD"), F.lit("TWD")).otherwise(up)
 
 

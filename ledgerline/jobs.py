@@ -23,7 +23,7 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators import reports as rp
 from ledgerline.operators import staging as st
-from ledgerline.plans.mart import BatchPlan, Masters, empty_dims
+from ledgerline.plans.mart import BatchPlan, Masters
 from ledgerline.session import use_utc
 from ledgerline.sources.tables import read_raw, read_table
 
@@ -239,7 +239,7 @@ def _full_plan(spark: SparkSession, folder: str) -> tuple[BatchPlan, dict[str, D
     run_id, now = _run_stamp()
     raw = _raw_txn(spark, folder)
     plan = BatchPlan(
-        st.extract_full(raw), Masters.read(spark, folder), AS_OF, run_id, now, empty_dims(spark)
+        st.extract_full(raw), Masters.read(spark, folder), AS_OF, run_id, now, None
     )
     return plan, plan.dims_after()
 
@@ -671,7 +671,7 @@ def _load_history(store, folder: str) -> None:
     log = read_table(spark, folder, "run_log").withColumns(
         {"seq": F.lit(next_seq()), "mart_snapshot": F.lit(None).cast("string")}
     )
-    log.write.mode("append").parquet(store.path("log", "run_log"))
+    store.append_log_rows(log)
     seed_state(store, read_table(spark, folder, "etl_state"))
 
 

@@ -52,30 +52,27 @@ def latest_per_key(master: DataFrame, key: str, time_col: str = "ingestion_time"
 def assign_surrogates(
     new_keys: DataFrame, key: str, sk: str, start_after: int = 0
 ) -> DataFrame:
-    """Numbers distinct natural keys ``start_after + 1 ..`` without a global sort.
-
-    Keys are hashed into buckets; each bucket numbers its keys by value and
-    shifts them by the sizes of the buckets before it.  The bucket-size table
-    has at most ``SURROGATE_BUCKETS`` rows, so joining it is a bounded
-    broadcast.  The result is dense, unique and independent of partitioning.
+    """Numbers distinct natural keys above ``start_after`` without a global sort.
+
+    Keys are hashed into ``SURROGATE_BUCKETS`` buckets and ranked by value
+    within their bucket; key number r of bucket b gets
+    ``start_after + 1 + b + SURROGATE_BUCKETS * (r - 1)``.  Different keys get
+    different numbers, the result does not depend on partitioning, and every
+    number is above ``start_after``, so later runs never collide with earlier
+    keys.  Numbers are not dense.
     """
     keys = new_keys.select(key).where(F.col(key).isNotNull()).distinct()
     bucketed = keys.withColumn(
-        "__b", F.pmod(F.xxhash64(F.col(key)), F.lit(SURROGATE_BUCKETS)).cast("int")
-    )
-    numbered = bucketed.withColumn(
-        "__r", F.row_number().over(Window.partitionBy("__b").orderBy(key))
+        "__b", F.pmod(F.xxhash64(F.col(key)), F.lit(SURROGATE_BUCKETS)).cast("long")
     )
-    sizes = bucketed.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__off",
-        F.sum("__n").over(
-            Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select("__b", F.coalesce(F.col("__off"), F.lit(0)).alias("__off"))
-    return numbered.join(F.broadcast(offsets), "__b").select(
+    ranked = bucketed.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(key)))
+    return ranked.select(
         key,
-        (F.lit(start_after) + F.col("__off") + F.col("__r")).cast("long").alias(sk),
+        (
+            F.lit(start_after + 1)
+            + F.col("__b")
+            + F.lit(SURROGATE_BUCKETS) * (F.col("__r") - F.lit(1))
+        ).cast("long").alias(sk),
     )
 
 
@@ -175,7 +172,7 @@ DIMENSION_MASTERS = {
 
 def refresh_dimension(
     spec: DimensionSpec,
-    dim: DataFrame,
+    dim: DataFrame | None,
     master: DataFrame,
     batch: DataFrame,
     updated_at,
@@ -184,7 +181,8 @@ def refresh_dimension(
     """Upserts the latest master version of every key the batch mentions.
 
     ``max_sk`` is the greatest surrogate already in ``dim`` (0 when empty); new
-    keys are numbered after it, existing keys keep theirs.
+    keys are numbered after it, existing keys keep theirs.  ``dim=None`` means
+    the dimension is empty, which needs no upsert join.
     """
     latest = latest_per_key(masters_in_batch(master, batch, spec.key), spec.key)
     rows = latest.select(
@@ -192,6 +190,9 @@ def refresh_dimension(
         *[expr().alias(name) for name, expr in spec.attributes.items()],
         F.lit(updated_at).cast("timestamp").alias("updated_at"),
     )
+    if dim is None:
+        numbered = assign_surrogates(rows, spec.key, spec.sk, max_sk)
+        return rows.join(numbered, on=spec.key, how="inner").select(*spec.columns)
     new = rows.join(dim.select(spec.key), on=spec.key, how="left_anti")
     numbered = assign_surrogates(new, spec.key, spec.sk, max_sk)
     # Existing keys get a NULL surrogate here; the upsert keeps the stored one.

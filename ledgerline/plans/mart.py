@@ -76,7 +76,8 @@ class BatchPlan:
     as_of: datetime
     run_id: str
     created_at: datetime
-    dims_before: dict[str, DataFrame]
+    # Dimensions before the run; None (or a missing name) means empty.
+    dims_before: dict[str, DataFrame] | None
     max_sk: dict[str, int] = field(default_factory=dict)
     scored: DataFrame | None = None
 
@@ -111,7 +112,7 @@ class BatchPlan:
         for name, spec in dm.DIMENSIONS.items():
             out[name] = dm.refresh_dimension(
                 spec,
-                self.dims_before[name],
+                (self.dims_before or {}).get(name),
                 self.masters.for_dimension(name),
                 self.batch,
                 self.created_at,

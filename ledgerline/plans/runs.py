@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators import dimensional as dm
@@ -183,8 +183,9 @@ def run(
     }
     _log(store, base)
     try:
-        for table in ("stg_transactions", "dq_results", "quarantine_transactions"):
-            store.purge_run(table, run_id)
+        if previous is not None:
+            for table in ("stg_transactions", "dq_results", "quarantine_transactions"):
+                store.purge_run(table, run_id)
 
         raw = store.raw("raw_transactions")
         if batch is not None:
@@ -202,21 +203,30 @@ def run(
         else:
             extracted = extract_full(raw)
 
-        stats = extracted.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max("txn_time").alias("mx"),
-            F.max(F.when(F.col("txn_time") <= F.lit(as_of), F.col("txn_time"))).alias("mx_clamped"),
-        ).collect()[0]
-        rows_raw = int(stats["n"])
-        batch_max = stats["mx_clamped"] if clamp_watermark else stats["mx"]
+        masters = Masters(
+            store.raw("raw_customers"),
+            store.raw("raw_accounts"),
+            store.raw("raw_merchants"),
+            store.raw("raw_channels"),
+        )
+        stats = _stage(store, extracted, masters, run_id, as_of, start)
+        rows_raw = stats["rows_raw"]
+        batch_max = stats["max_clamped"] if clamp_watermark else stats["max_time"]
         watermark_end = batch_max if batch_max is not None else watermark_start
+        counts = {
+            "rows_raw": rows_raw,
+            "rows_stg": rows_raw,
+            "rows_quarantine": stats["rows_quarantine"],
+            "rows_mart": rows_raw - stats["rows_quarantine"],
+        }
+        if fail_after_staging:
+            raise InjectedFailure(fail_after_staging)
 
         published = store.published_snapshot()
         if rows_raw == 0:
-            counts = {"rows_raw": 0, "rows_stg": 0, "rows_quarantine": 0, "rows_mart": 0}
             snapshot = published
         else:
-            counts, snapshot = _load(store, extracted, run_id, as_of, start, published, fail_after_staging)
+            snapshot = _publish(store, extracted, masters, run_id, start, published, previous is not None)
 
         done = {
             **base,
@@ -248,35 +258,50 @@ def run(
         raise
 
 
-def _load(
+def _stage(
+    store: Store, extracted: DataFrame, masters: Masters, run_id: str, as_of: datetime, created_at: datetime
+) -> dict:
+    """Scores the batch and writes its staging partition; returns batch statistics.
+
+    The statistics (rows, greatest event time, greatest one not after as_of,
+    failing rows) are observed while the partition is written, so they cost
+    no extra pass over the batch.
+    """
+    scored = with_duplicate_suspect(q.score(extracted, masters.keys(), as_of))
+    staged = to_staging(scored, run_id, created_at, keep=("fail_mask", "rule_id"))
+    obs = Observation(f"stage_{run_id}")
+    observed = staged.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows_raw"),
+        F.max("txn_time").alias("max_time"),
+        F.max(F.when(F.col("txn_time") <= F.lit(as_of), F.col("txn_time"))).alias("max_clamped"),
+        F.count_if(F.col("fail_mask") != 0).alias("rows_quarantine"),
+    )
+    store.replace_run("stg_transactions", observed)
+    got = obs.get
+    return {
+        "rows_raw": int(got.get("rows_raw") or 0),
+        "max_time": got.get("max_time"),
+        "max_clamped": got.get("max_clamped"),
+        "rows_quarantine": int(got.get("rows_quarantine") or 0),
+    }
+
+
+def _publish(
     store: Store,
     extracted: DataFrame,
+    masters: Masters,
     run_id: str,
-    as_of: datetime,
     created_at: datetime,
     published: str | None,
-    fail_after_staging: str | None,
-) -> tuple[dict, str]:
-    spark = store.spark
-    masters = Masters(
-        store.raw("raw_customers"),
-        store.raw("raw_accounts"),
-        store.raw("raw_merchants"),
-        store.raw("raw_channels"),
-    )
-    scored = with_duplicate_suspect(q.score(extracted, masters.keys(), as_of))
-    staged = to_staging(scored, run_id, created_at, keep=("fail_mask", "rule_id"))
-    store.replace_run("stg_transactions", staged)
-    if fail_after_staging:
-        raise InjectedFailure(fail_after_staging)
-
-    # Everything below reads the written partition: the scored batch is computed once.
+    replayed: bool,
+) -> str:
+    """Writes rule results and quarantine from the staged partition, then a mart snapshot."""
     stg = store.run_rows("stg_transactions", run_id)
     reason = F.element_at(
         F.create_map(*[x for r, n in q.RULES for x in (F.lit(r), F.lit(n))]), F.col("rule_id")
     )
     stg_scored = stg.withColumn("fail_reason", reason)
-
     results = q.summary(stg_scored).select(
         F.lit(run_id).alias("run_id"),
         "rule_id",
@@ -292,32 +317,17 @@ def _load(
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     dims = {}
     for name, spec in dm.DIMENSIONS.items():
-        before = store.mart(name, published)
+        before = None if published is None else store.mart(name, published)
+        top = 0 if before is None else _max_surrogate(before, spec.sk)
         refreshed = dm.refresh_dimension(
-            spec,
-            before,
-            masters.for_dimension(name),
-            extracted,
-            created_at,
-            _max_surrogate(before, spec.sk),
+            spec, before, masters.for_dimension(name), extracted, created_at, top
         )
         store.write_mart(name, snapshot, refreshed)
         dims[name] = store.mart(name, snapshot)
 
-    fact_before = store.mart("fact_transactions", published).where(
-        ~F.col("run_id").eqNullSafe(F.lit(run_id))
-    )
+    fact_before = store.mart("fact_transactions", published)
+    if replayed:
+        fact_before = fact_before.where(~F.col("run_id").eqNullSafe(F.lit(run_id)))
     new_rows = dm.fact_rows(stg_scored.where(q.passed_all()), dims, run_id, created_at)
     store.write_mart("fact_transactions", snapshot, dm.fact_upsert(fact_before, new_rows))
-
-    c = stg.agg(
-        F.count(F.lit(1)).alias("rows_stg"),
-        F.count_if(F.col("fail_mask") != 0).alias("rows_quarantine"),
-    ).collect()[0]
-    counts = {
-        "rows_raw": int(c["rows_stg"]),
-        "rows_stg": int(c["rows_stg"]),
-        "rows_quarantine": int(c["rows_quarantine"]),
-        "rows_mart": int(c["rows_stg"]) - int(c["rows_quarantine"]),
-    }
-    return counts, snapshot
+    return snapshot

@@ -34,7 +34,7 @@ from ledgerline.functions.columns import utc_day
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging, with_duplicate_suspect
-from ledgerline.plans.mart import Masters, empty_dims
+from ledgerline.plans.mart import Masters
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
 from ledgerline.sources.tables import read_raw
@@ -145,9 +145,8 @@ def load_sequence_fact(rows: DataFrame, masters: Masters, as_of, pipeline: str,
 
 
 def _dims_for(spark: SparkSession, masters: Masters, batch: DataFrame, created_at) -> dict[str, DataFrame]:
-    before = empty_dims(spark)
     return {
-        name: dm.refresh_dimension(spec, before[name], masters.for_dimension(name), batch, created_at, 0)
+        name: dm.refresh_dimension(spec, None, masters.for_dimension(name), batch, created_at, 0)
         for name, spec in dm.DIMENSIONS.items()
     }
 
@@ -213,8 +212,8 @@ def process_loads(
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     dims = {}
     for name, spec in dm.DIMENSIONS.items():
-        before = store.mart(name, published)
-        top = before.agg(F.max(spec.sk)).collect()[0][0] or 0
+        before = None if published is None else store.mart(name, published)
+        top = 0 if before is None else before.agg(F.max(spec.sk)).collect()[0][0] or 0
         refreshed = dm.refresh_dimension(
             spec, before, masters.for_dimension(name), rows, created_at, int(top)
         )
@@ -238,7 +237,7 @@ def process_loads(
         F.max("txn_time").alias("watermark_end"),
     )
     end = datetime.now(UTC)
-    log.select(
+    store.append_log_rows(log.select(
         "run_id",
         F.lit(pipeline).alias("pipeline_name"),
         F.lit(start).cast("timestamp").alias("start_time"),
@@ -254,7 +253,7 @@ def process_loads(
         F.lit(start).cast("timestamp").alias("created_at"),
         F.lit(next_seq()).cast("long").alias("seq"),
         F.lit(snapshot).alias("mart_snapshot"),
-    ).write.mode("append").parquet(store.path("log", "run_log"))
+    ))
     return snapshot
 
 

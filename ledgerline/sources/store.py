@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.sources.tables import empty, read_raw
+from ledgerline.sources.tables import empty, read_raw, spread
 
 # Staging rows keep the rule outcome next to the staged columns.
 STG_STORED = T.StructType(
@@ -127,15 +127,17 @@ class Store:
     def create_layers(self) -> list[str]:
         """Creates every missing table with its typed schema; existing tables are left alone.
 
-        Returns the locations of all tables of the store.
+        Tables are registered in the store's catalog database over their
+        folders; a table whose folder holds no files yet reads as empty, so
+        creating the layers writes no data.  Returns the table locations.
         """
         made = []
-        plain = {f"log/{n}": s for n, s in (("run_log", RUN_LOG_STORED), ("etl_state", STATE_STORED))}
+        plain = {"run_log": RUN_LOG_STORED, "etl_state": STATE_STORED}
         if self.raw_source is None:
-            plain.update({f"raw/{n}": s for n, s in schemas.RAW.items()})
-        for rel, schema in plain.items():
-            empty(self.spark, schema).write.mode("ignore").parquet(self.path(rel))
-            made.append(self.path(rel))
+            plain.update(schemas.RAW)
+        for name, schema in plain.items():
+            self._register(name, schema, partitioned=False)
+            made.append(self.path("tables", name))
         for name, schema in PARTITIONED.items():
             self._register(name, schema, partitioned=True)
             made.append(self.path("tables", name))
@@ -155,7 +157,7 @@ class Store:
         self.spark.conf.set(key, "false")
         try:
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.db}.{name} ({_ddl(schema)}) "
+                f"CREATE TABLE IF NOT EXISTS {self.db}.{name} ({_ddl(schemas.loose(schema))}) "
                 f"USING parquet {part} LOCATION {_quote(location)}"
             )
         finally:
@@ -164,42 +166,44 @@ class Store:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.db}.{name}")
 
+    def _insert(self, name: str, schema: T.StructType, rows: DataFrame, overwrite: bool) -> None:
+        rows.select(
+            *[
+                (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+        ).write.insertInto(f"{self.db}.{name}", overwrite=overwrite)
+
     # ------------------------------------------------------------ raw layer
     def raw(self, name: str) -> DataFrame:
         if self.raw_source is not None:
             return read_raw(self.spark, self.raw_source, name)
-        return self.spark.read.schema(schemas.loose(schemas.RAW[name])).parquet(
-            self.path("raw", name)
-        )
+        df = self.table(name)
+        return spread(df) if name == "raw_transactions" else df
 
     def append_raw(self, name: str, rows: DataFrame) -> None:
         """Appends rows to a raw table; an empty batch writes nothing."""
         if self.raw_source is not None:
             raise ValueError("the raw layer of this store is read-only")
-        cols = schemas.RAW[name].fieldNames()
         if rows.isEmpty():
             return
-        rows.select(*cols).write.mode("append").parquet(self.path("raw", name))
+        self._insert(name, schemas.RAW[name], rows, overwrite=False)
 
     def empty_raw(self, names: Iterable[str] = tuple(schemas.RAW)) -> None:
         """Empties raw tables, keeping their schemas (an overwrite with no rows)."""
         if self.raw_source is not None:
             raise ValueError("the raw layer of this store is read-only")
         for name in names:
-            empty(self.spark, schemas.RAW[name]).write.mode("overwrite").parquet(
-                self.path("raw", name)
+            cols = ", ".join(
+                f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                for f in schemas.RAW[name].fields
             )
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.db}.{name} SELECT {cols} WHERE false")
 
     # ------------------------------------------------------------ run partitions
     def replace_run(self, name: str, rows: DataFrame) -> None:
         """Writes ``rows`` as the run partitions they carry, replacing earlier attempts."""
-        schema = PARTITIONED[name]
-        rows.select(
-            *[
-                (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in schema.fields
-            ]
-        ).write.insertInto(f"{self.db}.{name}", overwrite=True)
+        self._insert(name, PARTITIONED[name], rows, overwrite=True)
 
     def purge_run(self, name: str, run_id: str) -> None:
         """Removes one run's partition by overwriting it with no rows."""
@@ -218,21 +222,23 @@ class Store:
         return df if run_id is None else df.where(F.col("run_id") == F.lit(run_id))
 
     # ------------------------------------------------------------ change rows
-    def _events(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schemas.loose(schema)).parquet(self.path("log", name))
-
     def append_event(self, name: str, rows: list[dict]) -> None:
+        """Appends change rows (dicts) to the run log or the cursor table."""
         schema = RUN_LOG_STORED if name == "run_log" else STATE_STORED
         df = self.spark.createDataFrame(
             [tuple(r.get(f.name) for f in schema.fields) for r in rows], schemas.loose(schema)
         )
-        df.coalesce(1).write.mode("append").parquet(self.path("log", name))
+        self._insert(name, schema, df.coalesce(1), overwrite=False)
+
+    def append_log_rows(self, rows: DataFrame) -> None:
+        """Appends run-log change rows computed as a DataFrame (no driver round trip)."""
+        self._insert("run_log", RUN_LOG_STORED, rows, overwrite=False)
 
     def run_log_events(self) -> DataFrame:
-        return self._events("run_log", RUN_LOG_STORED)
+        return self.table("run_log")
 
     def state_events(self) -> DataFrame:
-        return self._events("etl_state", STATE_STORED)
+        return self.table("etl_state")
 
     def run_log(self) -> DataFrame:
         """The audit log as it stands: the latest change row of every run."""

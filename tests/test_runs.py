@@ -163,9 +163,9 @@ def test_append_of_nothing_writes_no_files(spark):
     import glob
 
     store = Store(spark, new_work_dir(spark, "test-append"))
-    before = sorted(glob.glob(store.path("raw", "raw_customers") + "/*"))
+    before = sorted(glob.glob(store.path("tables", "raw_customers") + "/*"))
     store.append_raw("raw_customers", spark.read.parquet(f"{data_dir('sf0.001')}/raw_customers.parquet").limit(0))
-    assert sorted(glob.glob(store.path("raw", "raw_customers") + "/*")) == before
+    assert sorted(glob.glob(store.path("tables", "raw_customers") + "/*")) == before
 
 
 def test_create_layers_leaves_existing_tables(spark):
