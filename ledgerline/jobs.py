@@ -187,7 +187,9 @@ def exclude_quarantined(spark: SparkSession, folder: str) -> DataFrame:
     Every copy of a repeated key fails R008 and NULL keys fail R001, so within
     one run this is exactly the rows passing all rules; no anti join is needed.
     """
-    scored = st.with_duplicate_suspect(_scored(spark, folder))
+    raw = _raw_txn(spark, folder)
+    keys = Masters.read(spark, folder).keys()
+    scored = q.score(st.extract_full(raw), keys, AS_OF, suspects=True)
     return scored.where(q.passed_all()).select(
         "txn_id",
         "txn_time",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import fail_ratio, utc_day
-from ledgerline.operators.staging import flag_repeats, with_currency_std
+from ledgerline.operators.staging import SUSPECT_KEY, flag_repeats, with_currency_std
 
 # Rule ids and the names stored with their results, in priority order.
 RULES: list[tuple[str, str]] = [
@@ -147,6 +147,7 @@ def rule_flags(
     as_of,
     scope: Sequence[str] = (),
     key_repeated: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``ok_R001`` .. ``ok_R008`` (never NULL) to a batch with ``currency_std``.
 
@@ -156,13 +157,15 @@ def rule_flags(
     ``key_repeated`` names an existing boolean column to use for R008 instead
     of counting keys here (for batches that overlap, counted elsewhere).
     """
-    flagged = _mark_in(batch, keys.accounts, "account_id", "__account_ok")
-    flagged = _mark_in(flagged, keys.channels, "channel_id", "__channel_ok")
-    flagged = _mark_in(flagged, keys.merchants, "merchant_id", "__merchant_ok")
+    # The key count reads only the batch itself, so its aggregate stays a plain
+    # scan of the batch and its join can be broadcast.
     if key_repeated is None:
-        flagged = flag_repeats(flagged, TXN_KEY, "__key_repeated", scope)
+        flagged = flag_repeats(batch, TXN_KEY, "__key_repeated", scope, source=source)
     else:
-        flagged = flagged.withColumn("__key_repeated", F.col(key_repeated))
+        flagged = batch.withColumn("__key_repeated", F.col(key_repeated))
+    flagged = _mark_in(flagged, keys.accounts, "account_id", "__account_ok")
+    flagged = _mark_in(flagged, keys.channels, "channel_id", "__channel_ok")
+    flagged = _mark_in(flagged, keys.merchants, "merchant_id", "__merchant_ok")
     checks = {
         "ok_R001": _required_ok(),
         "ok_R002": _amount_ok(),
@@ -201,9 +204,17 @@ def score(
     as_of,
     scope: Sequence[str] = (),
     key_repeated: str | None = None,
+    suspects: bool = False,
 ) -> DataFrame:
-    """Standardizes and scores a raw batch: rule flags, ``fail_mask``, first failure."""
-    flagged = rule_flags(with_currency_std(batch), keys, as_of, scope, key_repeated)
+    """Standardizes and scores a raw batch: rule flags, ``fail_mask``, first failure.
+
+    ``suspects`` also adds the advisory ``is_duplicate_suspect`` flag.  Both
+    repeat counts are taken over the raw batch itself.
+    """
+    staged = with_currency_std(batch)
+    if suspects:
+        staged = flag_repeats(staged, SUSPECT_KEY, "is_duplicate_suspect", scope, source=batch)
+    flagged = rule_flags(staged, keys, as_of, scope, key_repeated, source=batch)
     rid, reason = _first_failure()
     return flagged.withColumns(
         {"fail_mask": _mask(), "rule_id": rid, "fail_reason": reason}

@@ -56,19 +56,25 @@ def currency_profile(raw: DataFrame) -> DataFrame:
 
 
 def flag_repeats(
-    df: DataFrame, keys: Sequence[str], flag: str, scope: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    scope: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds boolean ``flag``: another row shares ``scope + keys`` (NULL equals NULL).
 
     The count is a grouped aggregate (partial aggregation absorbs hot keys
     before the shuffle); only keys seen more than once are joined back, so the
     join side is small and adaptive execution can broadcast it or split skewed
-    partitions.
+    partitions.  ``source`` is the batch to count in when ``df`` is that batch
+    with columns added by joins; counting in the plain batch keeps the
+    aggregate a simple scan.
     """
     cols = list(scope) + list(keys)
     tmp = [f"__rk{i}" for i in range(len(cols))]
     repeated = (
-        df.groupBy(*cols)
+        (source if source is not None else df).groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1)
         .select(*[F.col(c).alias(t) for c, t in zip(cols, tmp)])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
-from ledgerline.operators.staging import to_staging, with_duplicate_suspect
+from ledgerline.operators.staging import to_staging
 from ledgerline.sources.tables import empty, read_raw
 
 
@@ -83,9 +83,7 @@ class BatchPlan:
 
     def __post_init__(self) -> None:
         if self.scored is None:
-            self.scored = with_duplicate_suspect(
-                q.score(self.batch, self.masters.keys(), self.as_of)
-            )
+            self.scored = q.score(self.batch, self.masters.keys(), self.as_of, suspects=True)
 
     def staging(self) -> DataFrame:
         return to_staging(self.scored, self.run_id, self.created_at)

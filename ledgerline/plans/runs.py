@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
-from ledgerline.operators.staging import extract_full, to_staging, with_duplicate_suspect
+from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
 from ledgerline.sources.store import Store, next_seq
 
@@ -267,7 +267,7 @@ def _stage(
     failing rows) are observed while the partition is written, so they cost
     no extra pass over the batch.
     """
-    scored = with_duplicate_suspect(q.score(extracted, masters.keys(), as_of))
+    scored = q.score(extracted, masters.keys(), as_of, suspects=True)
     staged = to_staging(scored, run_id, created_at, keep=("fail_mask", "rule_id"))
     obs = Observation(f"stage_{run_id}")
     observed = staged.observe(

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import utc_day
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
-from ledgerline.operators.staging import extract_full, to_staging, with_duplicate_suspect
+from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
@@ -125,7 +125,7 @@ def count_below(rows: DataFrame, t: str, bounds: DataFrame, b: str, out: str) ->
 
 def score_loads(rows: DataFrame, masters: Masters, as_of, pipeline: str) -> DataFrame:
     """Scores raw rows with every load as its own batch (R008 and suspects per load)."""
-    scored = with_duplicate_suspect(q.score(rows, masters.keys(), as_of, scope=LOAD), scope=LOAD)
+    scored = q.score(rows, masters.keys(), as_of, scope=LOAD, suspects=True)
     return scored.withColumn("__run", load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")))
 
 
