@@ -60,21 +60,34 @@ def raw_file_stream(
     return reader.parquet(source)
 
 
-def _land(store: Store, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Lands one micro-batch idempotently; returns every row landed so far."""
+def _land(store: Store, name: str, batch: DataFrame, batch_id: int) -> str:
+    """Lands one micro-batch idempotently, partitioned by load id and micro-batch.
+
+    Overwriting exactly the (load, micro-batch) partitions it carries means a
+    retried micro-batch replaces its own rows instead of adding them twice.
+    """
     path = store.path("landed", name)
     batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
-    landed = store.spark.read.schema(
-        schemas.loose(schemas.RAW_TRANSACTIONS).add("batch_id", "long")
-    ).parquet(path)
-    return landed.drop("batch_id")
+    ).partitionBy("run_id", "batch_id").parquet(path)
+    return path
+
 
+def _touched(store: Store, path: str, batch: DataFrame) -> DataFrame:
+    """Every landed row of the loads this micro-batch touched.
 
-def _touched(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    The touched load ids (one per delivery in the micro-batch) filter the
+    landed table by its partition column, so only those loads' folders are
+    read, however long the stream has run.
+    """
     loads = batch.select(*LOAD).distinct()
-    return landed.join(loads, list(LOAD), "left_semi")
+    ids = [r[0] for r in loads.select("run_id").distinct().collect()]
+    landed = store.spark.read.schema(
+        schemas.loose(schemas.RAW_TRANSACTIONS).add("batch_id", "long")
+    ).parquet(path)
+    return landed.where(F.col("run_id").isin(ids)).join(loads, list(LOAD), "left_semi").drop(
+        "batch_id"
+    )
 
 
 def start_ingest(
@@ -96,7 +109,7 @@ def start_ingest(
         if batch.isEmpty():
             return
         landed = _land(store, "raw_transactions", batch, batch_id)
-        process_loads(store, extract_full(_touched(batch, landed)), as_of=as_of)
+        process_loads(store, extract_full(_touched(store, landed, batch)), as_of=as_of)
 
     writer = (
         raw_file_stream(spark, source, glob, max_files, recursive)
@@ -140,7 +153,7 @@ def start_rule_results(
         if batch.isEmpty():
             return
         landed = _land(store, "raw_transactions_for_rules", batch, batch_id)
-        results = load_rule_results(_touched(batch, landed), masters, as_of)
+        results = load_rule_results(_touched(store, landed, batch), masters, as_of)
         results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_id"
         ).parquet(out)
