@@ -293,10 +293,14 @@ def _last_read(rows: DataFrame, hist: DataFrame) -> DataFrame:
     return with_k
 
 
-def cursor_sequence_fact(
-    raw: DataFrame, masters: Masters, clamped: bool, pipeline: str, created_at
-) -> tuple[DataFrame, DataFrame]:
-    """The final fact of the scheduled incremental job, and the per-load cursor history."""
+def _cursor_job(
+    raw: DataFrame, masters: Masters, clamped: bool, pipeline: str
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The scheduled job as sets: (rows read with v and K, passing rows, cursor history, loads).
+
+    A row is read by runs v..K (v: first run that sees it, K: last run whose
+    cursor is below its time); it can pass only in run K.
+    """
     # The per-load tables are small and used several times: cut their lineage once.
     loads = loads_table(raw).checkpoint()
     rows = _with_first_visible(
@@ -339,12 +343,53 @@ def cursor_sequence_fact(
     passing = scored.where(q.passed_all()).withColumn(
         "__run", load_run_id(pipeline, F.col("__as_of"), F.col("__batch_load"))
     )
+    return read, passing, hist, loads
+
+
+def cursor_sequence_fact(
+    raw: DataFrame, masters: Masters, clamped: bool, pipeline: str, created_at
+) -> tuple[DataFrame, DataFrame]:
+    """The final fact of the scheduled incremental job, and the per-load cursor history."""
+    read, passing, hist, _loads = _cursor_job(raw, masters, clamped, pipeline)
     last = latest_passing(passing, [F.col("K").desc()])
     seen = read.select(*[c for c in read.columns if c not in ("K", "v")])
     dims = _dims_for(raw.sparkSession, masters, seen, created_at)
     return dm.fact_rows(last, dims, F.col("__run"), created_at), hist
 
 
+def cursor_sequence_audit(raw: DataFrame, masters: Masters, clamped: bool, pipeline: str) -> DataFrame:
+    """The run log of the scheduled job: per load, rows read, quarantined, loaded, cursors.
+
+    Rows read by run k are those with v <= k <= K, counted by a running sum of
+    +1 at v and -1 at K+1 over the (small) sequence of runs; re-read rows
+    count in every run that reads them.
+    """
+    read, passing, hist, loads = _cursor_job(raw, masters, clamped, pipeline)
+    deltas = (
+        read.select(F.col("v").cast("long").alias("k"), F.lit(1).alias("d"))
+        .unionByName(read.select((F.col("K") + 1).alias("k"), F.lit(-1).alias("d")))
+        .groupBy("k")
+        .agg(F.sum("d").alias("d"))
+    )
+    loaded = passing.groupBy(F.col("K").alias("k")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    upto = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    per_run = (
+        hist.join(deltas, "k", "left")
+        .join(loaded, "k", "left")
+        .withColumn("rows_read", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(upto).cast("long"))
+        .withColumn("rows_loaded", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long"))
+    )
+    return per_run.select(
+        "run_id",
+        "ingestion_time",
+        "rows_read",
+        (F.col("rows_read") - F.col("rows_loaded")).alias("rows_quarantine"),
+        "rows_loaded",
+        "cursor_before",
+        "cursor_after",
+    )
+
+
 def missed_rows(raw: DataFrame, clamped: bool = True) -> DataFrame:
     """Per load: rows the scheduled job never reads (time at or before the cursor, or NULL)."""
     loads = loads_table(raw).checkpoint()
@@ -428,6 +473,12 @@ def default_cursor_sequence_run(spark: SparkSession, folder: str) -> DataFrame:
     return fact
 
 
+def cursor_sequence_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load, what the scheduled clamped job did: rows read, quarantined, loaded, cursors."""
+    raw, masters = _inputs(spark, folder)
+    return cursor_sequence_audit(raw, masters, True, PIPELINE)
+
+
 def late_rows_missed(spark: SparkSession, folder: str) -> DataFrame:
     """Per load: rows the scheduled clamped job never reads."""
     raw, _masters = _inputs(spark, folder)

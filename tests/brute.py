@@ -45,10 +45,12 @@ def passes(row, as_of, accounts, channels, merchants, key_count) -> bool:
     return key_count[(_none(row["txn_id"]), _none(row["source_system"]))] == 1
 
 
-def simulate(raw: pd.DataFrame, accounts, channels, merchants, mode: str) -> dict:
+def simulate(raw: pd.DataFrame, accounts, channels, merchants, mode: str, audit: list | None = None) -> dict:
     """Final fact {key: (txn_time, amount, currency_std, txn_type, status, run k)}.
 
     mode: 'loads' (each load is a batch), 'clamped' or 'default' (cursor job).
+    ``audit``, when given, receives one (load run_id, ingestion_time, rows read,
+    rows loaded, cursor before, cursor after) tuple per run.
     """
     loads = raw[["ingestion_time", "run_id"]].drop_duplicates().sort_values(["ingestion_time", "run_id"])
     fact = {}
@@ -61,10 +63,13 @@ def simulate(raw: pd.DataFrame, accounts, channels, merchants, mode: str) -> dic
             visible = raw[raw.ingestion_time <= ing]
             batch = visible if cursor is None else visible[visible.txn_time > cursor]
             as_of = ing
+        before = cursor
+        loaded = 0
         keys = [(_none(a), _none(b)) for a, b in zip(batch.txn_id, batch.source_system)]
         key_count = pd.Series(keys, dtype=object).value_counts().to_dict() if keys else {}
         for row in batch.to_dict("records"):
             if passes(row, as_of, accounts, channels, merchants, key_count):
+                loaded += 1
                 fact[(row["txn_id"], row["source_system"])] = (
                     row["txn_time"],
                     row["amount"],
@@ -79,4 +84,6 @@ def simulate(raw: pd.DataFrame, accounts, channels, merchants, mode: str) -> dic
                 times = times[times <= as_of]
             if len(times):
                 cursor = times.max()
+        if audit is not None:
+            audit.append((lid, ing, len(batch), loaded, before, cursor))
     return fact

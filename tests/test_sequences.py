@@ -50,3 +50,25 @@ def test_sequence_matches_simulation(spark, scale, job, mode):
     assert set(got) == set(expected)
     for key, values in expected.items():
         assert got[key] == values[:5], key
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cursor_audit_matches_simulation(spark, scale):
+    folder = data_dir(scale)
+    raw = pd.read_parquet(f"{folder}/raw_transactions.parquet")
+    audit = []
+    simulate(raw, *_masters(folder), "clamped", audit)
+    def ts(v):
+        return None if v is None else pd.Timestamp(v, tz="UTC")
+
+    got = {}
+    for r in sequences.cursor_sequence_audit_job(spark, folder).collect():
+        got[(r.run_id, ts(r.ingestion_time))] = (
+            r.rows_read, r.rows_loaded, ts(r.cursor_before), ts(r.cursor_after),
+            r.rows_read - r.rows_loaded == r.rows_quarantine,
+        )
+    want = {
+        (lid, ing): (n, loaded, None if b is None else b, None if a is None else a, True)
+        for lid, ing, n, loaded, b, a in audit
+    }
+    assert got == want
