@@ -22,6 +22,7 @@ maxima; every row stays in Spark.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -134,6 +135,33 @@ def _max_surrogate(dim: DataFrame, sk: str) -> int:
     return int(row or 0)
 
 
+def write_dimensions(
+    store: Store,
+    masters: Masters,
+    batch: DataFrame,
+    updated_at: datetime,
+    published: str | None,
+    snapshot: str,
+) -> dict[str, DataFrame]:
+    """Refreshes the four dimensions into ``snapshot`` and returns them as written.
+
+    The four refreshes are independent, so their jobs are submitted together
+    and run side by side on the cluster.
+    """
+
+    def one(name: str) -> DataFrame:
+        spec = dm.DIMENSIONS[name]
+        before = None if published is None else store.mart(name, published)
+        top = 0 if before is None else _max_surrogate(before, spec.sk)
+        refreshed = dm.refresh_dimension(spec, before, masters.for_dimension(name), batch, updated_at, top)
+        store.write_mart(name, snapshot, refreshed)
+        return store.mart(name, snapshot)
+
+    names = list(dm.DIMENSIONS)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(one, names)))
+
+
 def run(
     store: Store,
     *,
@@ -315,15 +343,7 @@ def _publish(
     store.replace_run("quarantine_transactions", q.quarantine_rows(stg_scored, run_id, created_at))
 
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    dims = {}
-    for name, spec in dm.DIMENSIONS.items():
-        before = None if published is None else store.mart(name, published)
-        top = 0 if before is None else _max_surrogate(before, spec.sk)
-        refreshed = dm.refresh_dimension(
-            spec, before, masters.for_dimension(name), extracted, created_at, top
-        )
-        store.write_mart(name, snapshot, refreshed)
-        dims[name] = store.mart(name, snapshot)
+    dims = write_dimensions(store, masters, extracted, created_at, published, snapshot)
 
     fact_before = store.mart("fact_transactions", published)
     if replayed:

@@ -35,6 +35,7 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
+from ledgerline.plans.runs import write_dimensions
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
 from ledgerline.sources.tables import read_raw
@@ -210,15 +211,7 @@ def process_loads(
 
     published = store.published_snapshot()
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    dims = {}
-    for name, spec in dm.DIMENSIONS.items():
-        before = None if published is None else store.mart(name, published)
-        top = 0 if before is None else before.agg(F.max(spec.sk)).collect()[0][0] or 0
-        refreshed = dm.refresh_dimension(
-            spec, before, masters.for_dimension(name), rows, created_at, int(top)
-        )
-        store.write_mart(name, snapshot, refreshed)
-        dims[name] = store.mart(name, snapshot)
+    dims = write_dimensions(store, masters, rows, created_at, published, snapshot)
 
     touched = runs.where(F.col("fail_mask") == 0).select(*q.TXN_KEY).distinct()
     history = store.table("stg_transactions").where(F.col("fail_mask") == 0).join(
