@@ -135,6 +135,12 @@ def _max_surrogate(dim: DataFrame, sk: str) -> int:
     return int(row or 0)
 
 
+def replace_runs(store: Store, tables: dict[str, DataFrame]) -> None:
+    """Writes run partitions of several tables; the independent jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: store.replace_run(*item), tables.items()))
+
+
 def write_dimensions(
     store: Store,
     masters: Masters,
@@ -339,8 +345,13 @@ def _publish(
         "fail_ratio",
         F.lit(created_at).cast("timestamp").alias("created_at"),
     )
-    store.replace_run("dq_results", results)
-    store.replace_run("quarantine_transactions", q.quarantine_rows(stg_scored, run_id, created_at))
+    replace_runs(
+        store,
+        {
+            "dq_results": results,
+            "quarantine_transactions": q.quarantine_rows(stg_scored, run_id, created_at),
+        },
+    )
 
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     dims = write_dimensions(store, masters, extracted, created_at, published, snapshot)

@@ -35,7 +35,7 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
-from ledgerline.plans.runs import write_dimensions
+from ledgerline.plans.runs import replace_runs, write_dimensions
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
 from ledgerline.sources.tables import read_raw
@@ -203,10 +203,14 @@ def process_loads(
     results = q.summary(runs_scored, scope=["run_id"]).withColumn(
         "created_at", F.lit(created_at).cast("timestamp")
     )
-    store.replace_run("dq_results", results.hint("rebalance", "run_id"))
-    store.replace_run(
-        "quarantine_transactions",
-        q.quarantine_rows(runs_scored, F.col("run_id"), created_at).hint("rebalance", "run_id"),
+    replace_runs(
+        store,
+        {
+            "dq_results": results.hint("rebalance", "run_id"),
+            "quarantine_transactions": q.quarantine_rows(
+                runs_scored, F.col("run_id"), created_at
+            ).hint("rebalance", "run_id"),
+        },
     )
 
     published = store.published_snapshot()
