@@ -36,7 +36,7 @@ from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
 from ledgerline.plans.runs import replace_runs, write_dimensions
-from ledgerline.session import new_work_dir, use_utc
+from ledgerline.session import checkpoint_root, new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
 from ledgerline.sources.tables import read_raw
 
@@ -298,7 +298,9 @@ def _cursor_job(
     A row is read by runs v..K (v: first run that sees it, K: last run whose
     cursor is below its time); it can pass only in run K.
     """
-    # The per-load tables are small and used several times: cut their lineage once.
+    # The per-load tables are small and used several times: cut their lineage once
+    # (reliable checkpoints in the session's shared checkpoint folder).
+    checkpoint_root(raw.sparkSession)
     loads = loads_table(raw).checkpoint()
     rows = _with_first_visible(
         extract_full(raw).withColumnRenamed("run_id", "__load_id"), loads.withColumnRenamed("run_id", "__lid")
@@ -389,6 +391,7 @@ def cursor_sequence_audit(raw: DataFrame, masters: Masters, clamped: bool, pipel
 
 def missed_rows(raw: DataFrame, clamped: bool = True) -> DataFrame:
     """Per load: rows the scheduled job never reads (time at or before the cursor, or NULL)."""
+    checkpoint_root(raw.sparkSession)
     loads = loads_table(raw).checkpoint()
     rows = _with_first_visible(
         raw.select("txn_time", "ingestion_time", F.col("run_id").alias("__load_id")),
