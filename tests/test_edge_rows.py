@@ -141,3 +141,22 @@ def test_empty_batch_has_no_summary_rows(spark):
     )
     assert q.summary(q.score(empty, keys, AS_OF)).count() == 0
     assert rp.kpi_overview(empty.withColumn("amount", empty.amount)).collect()[0].txn_cnt == 0
+
+
+def test_keyed_upsert_overwrites_listed_columns_only(spark):
+    from ledgerline.operators.dimensional import keyed_upsert
+
+    # Made-up rows: keys differ only by case or spaces, so they are distinct keys.
+    target = spark.createDataFrame(
+        [("M1", 10, "old", "keep-1"), ("m1", 11, "old", "keep-2"), ("M2", 12, "old", "keep-3")],
+        "k string, sk long, name string, note string",
+    )
+    rows = spark.createDataFrame(
+        [("M1", None, "new", "ignored"), (" M1", None, "fresh", "inserted")],
+        "k string, sk long, name string, note string",
+    )
+    out = {r.k: r for r in keyed_upsert(target, rows, "k", ["name"]).collect()}
+    assert set(out) == {"M1", "m1", "M2", " M1"}
+    assert (out["M1"].sk, out["M1"].name, out["M1"].note) == (10, "new", "keep-1")
+    assert (out["m1"].name, out["M2"].name) == ("old", "old")
+    assert (out[" M1"].name, out[" M1"].note) == ("fresh", "inserted")
