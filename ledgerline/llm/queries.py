@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, sharding, simhash
+from ledgerline.llm import decontamination, language, mixing, sharding, simhash
 from ledgerline.llm.common import read_corpus
 
 SHARDS = 24
@@ -46,3 +46,20 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text", "lang")
+    held = language.held_out(F.col("doc_id"))
+    model = language.learn_languages(docs.where(~held))
+    found = docs.select("doc_id", held.alias("held_out"), language.language_of(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that stands in a document, word for word or with few edits."""
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text")
+    return decontamination.find_items(docs, read_corpus(spark, folder, "benchmark", "item_id", "text"))
