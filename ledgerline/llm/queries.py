@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, sharding, simhash
+from ledgerline.llm import decontamination, language, lines, markup, mixing, quality, sharding, simhash, toxicity
 from ledgerline.llm.common import read_corpus
 
 SHARDS = 24
@@ -63,3 +63,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that stands in a document, word for word or with few edits."""
     docs = read_corpus(spark, folder, "documents", "doc_id", "text")
     return decontamination.find_items(docs, read_corpus(spark, folder, "benchmark", "item_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text")
+    labels = read_corpus(spark, folder, "labels", "doc_id", "toxic")
+    machine = toxicity.learn_toxicity(docs, labels.where(~language.held_out(F.col("doc_id"))))
+    scored = docs.select(
+        "doc_id", language.held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity_of(F.col("text"), machine).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Base measures of every document and whether it is kept, held against documents labelled good."""
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text")
+    trusted = quality.trusted_texts(docs, read_corpus(spark, folder, "labels", "doc_id", "quality"))
+    ratios = quality.target_ratios(docs, trusted)
+    return docs.select("doc_id", quality.judge(F.col("text"), ratios).alias("found")).select(
+        "doc_id",
+        *[f"found.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")],
+    )
+
+
+def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once lines found in three documents or more stand only in the last."""
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text")
+    _, kept = lines.drop_repeated_lines(docs, lines.LineIndex.empty(spark))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.col("sha256").alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, laid out as a reader sees it."""
+    pages = read_corpus(spark, folder, "pages", "page_id", "url", "html")
+    return pages.select("page_id", "url", markup.visible_text(F.col("html")).alias("text"))
