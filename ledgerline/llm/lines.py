@@ -245,7 +245,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, least_docs: int = LEA
     count as one document; rows without one keep all lines.
     """
     grown, counts = index.add(docs)
-    repeated = counts.where(F.col("n_docs") >= least_docs).select("key", "last_doc")
+    # Written first, so that the join below can split the references of a very common line.
+    repeated = settle(counts.where(F.col("n_docs") >= least_docs).select("key", "last_doc"), "repeated-lines")
     gone = (
         grown.references.join(repeated, "key")
         .where("doc_id < last_doc")
