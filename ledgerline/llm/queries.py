@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, lines, markup, mixing, quality, sharding, simhash, toxicity
+from ledgerline.llm import decontamination, language, lines, markup, mixing, passages, quality, sharding, simhash, toxicity
 from ledgerline.llm.common import read_corpus
 
 SHARDS = 24
@@ -98,3 +98,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, laid out as a reader sees it."""
     pages = read_corpus(spark, folder, "pages", "page_id", "url", "html")
     return pages.select("page_id", "url", markup.visible_text(F.col("html")).alias("text"))
+
+
+def passage_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once strings of 400 bytes that stand elsewhere too are removed."""
+    kept = passages.drop_repeated_passages(read_corpus(spark, folder, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("sha256").alias("kept_sha256"))

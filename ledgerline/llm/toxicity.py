@@ -28,10 +28,11 @@ TEXTS_PER_CLASS = 8_000
 FACTORS = 8
 PASSES = 12
 BATCH = 256
-#: Terms count if so many fitted texts have them, and if their share of toxic
-#: texts is this many standard deviations from that of all texts.
-LEAST_TEXTS = 3
-LEAST_DEVIATION = 5.0
+#: Terms count if so many fitted texts have them, and if these are toxic so many
+#: times as often as all texts, by at least so many standard deviations.
+LEAST_TEXTS = 4
+LEAST_LIFT = 5.0
+LEAST_DEVIATION = 4.0
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -71,7 +72,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, seed: in
     among = toxic.mean() if len(toxic) else 0.0
     bad = np.bincount(np.concatenate([*[t for t, y in zip(texts, toxic) if y], np.zeros(0, np.int32)]), minlength=size)
     spread = np.sqrt(seen * among * (1 - among)) + 1e-9
-    known = (seen >= LEAST_TEXTS) & (np.abs(bad - seen * among) >= LEAST_DEVIATION * spread)
+    known = (seen >= LEAST_TEXTS) & (bad - seen * among >= LEAST_DEVIATION * spread) & (bad >= LEAST_LIFT * among * seen)
     machine = FactorizationMachine(
         float(np.log((share + 1e-3) / (1 - share + 1e-3))),
         np.zeros(size, np.float32),
