@@ -28,7 +28,7 @@ SWITCH_COST = 16.0
 SCRIPT_SHARE = 0.02
 #: Characters whose words are scored at once, and labelled at once.
 SCORE_CHARS = 1 << 20
-LABEL_CHARS = 1 << 25
+LABEL_CHARS = 1 << 23
 
 #: First code point of each run of scripts; a run ends where the next begins.
 SCRIPT_STARTS = {
@@ -270,7 +270,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             names=["lang", "score", "spans"],
         )
 
-    return label(text)
+    # Marked as not deterministic so that a filter on the label does not run it twice.
+    return label.asNondeterministic()(text)
 
 
 def held_out(key: Column) -> Column:
