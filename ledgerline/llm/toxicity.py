@@ -120,11 +120,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TEXTS_PER_CLA
 
     docs = docs.select("doc_id", "text")
     rows = docs.join(drawn, F.col("doc_id") == F.col("_id")).select("_id", "toxic", features(F.col("text")).alias("terms"))
-    rows = sorted(rows.toArrow().to_pylist(), key=lambda r: (r["_id"], r["toxic"]))
-    toxic = np.array([r["toxic"] for r in rows], np.float64)
+    found = rows.toArrow().combine_chunks().sort_by([("_id", "ascending"), ("toxic", "ascending")])
+    toxic = found["toxic"].to_numpy().astype(np.float64)
+    texts = [t.values.to_numpy(zero_copy_only=False) for t in found["terms"]]
     used = {c: max(1, int((toxic == c).sum())) for c in (0, 1)}
     weight = np.array([totals[c] / used[c] for c in toxic.astype(int).tolist()])
-    return fit([np.array(r["terms"], np.int32) for r in rows], toxic, weight / max(weight.mean(), 1e-9) if len(weight) else weight)
+    return fit(texts, toxic, weight / max(weight.mean(), 1e-9) if len(weight) else weight)
 
 
 def toxicity_of(text: Column, machine: FactorizationMachine) -> Column:
