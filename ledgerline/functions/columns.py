@@ -31,11 +31,16 @@ def standardize_name(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), _ASCII_SPACE_RUN, " "))
 
 
+def _whole_div(num: Column, den: Column) -> Column:
+    """The whole part of num/den, without passing through a rounded quotient."""
+    return F.call_function("div", num, den)
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
-    )
+    micros = F.unix_micros(ts)
+    into_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(_whole_div(micros - into_day, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -53,8 +58,8 @@ def ratio_half_up(num: Column, den: Column, scale: int) -> Column:
     d = den.cast("decimal(38,0)")
     factor = F.lit(2 * 10**scale).cast("decimal(38,0)")
     return F.when(d == 0, F.lit(None)).otherwise(
-        F.floor((n * factor + d) / (F.lit(2).cast("decimal(38,0)") * d))
-    ).cast("long")
+        _whole_div(n * factor + d, F.lit(2).cast("decimal(38,0)") * d)
+    )
 
 
 def units_to_decimal(units: Column, precision: int, scale: int) -> Column:

@@ -24,6 +24,7 @@ from ledgerline.operators import quality as q
 from ledgerline.operators import reports as rp
 from ledgerline.operators import staging as st
 from ledgerline.plans.mart import BatchPlan, Masters
+from ledgerline.plans.runs import write_dimensions
 from ledgerline.session import use_utc
 from ledgerline.sources.tables import read_raw, read_table
 
@@ -45,6 +46,15 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return q.score(st.extract_full(raw), Masters.read(spark, folder).keys(), AS_OF)
 
 
+def _written_run(
+    spark: SparkSession, folder: str, table: str, rows: DataFrame, run_id: str
+) -> DataFrame:
+    """Writes one run's rows under its id, replacing an earlier attempt, and reads them back."""
+    store = _store(spark, folder, table)
+    store.replace_run(table, rows)
+    return store.run_rows(table, run_id).select(*rows.columns)
+
+
 def _run_stamp() -> tuple[str, datetime]:
     return str(uuid.uuid4()), datetime.now(UTC).replace(microsecond=0)
 
@@ -87,8 +97,8 @@ def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The staging batch of a full run: standardized, flagged, stamped with the run."""
     run_id, now = _run_stamp()
     raw = st.extract_full(_raw_txn(spark, folder))
-    staged = st.with_duplicate_suspect(st.with_currency_std(raw))
-    return st.to_staging(staged, run_id, now)
+    staged = st.to_staging(st.with_duplicate_suspect(st.with_currency_std(raw)), run_id, now)
+    return _written_run(spark, folder, "stg_transactions", staged, run_id)
 
 
 def duplicate_suspects(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +113,9 @@ def _failing(spark: SparkSession, folder: str, rule: str, extra: tuple[str, ...]
     cols = list(st.RAW_COLUMNS)
     for c in extra:
         cols.insert(cols.index("currency") + 1, c)
-    return _scored(spark, folder).where(q.failed(rule)).select(*cols)
+    raw = _raw_txn(spark, folder)
+    keys = Masters.read(spark, folder).keys()
+    return q.failing_rows(st.extract_full(raw), keys, AS_OF, rule).select(*cols)
 
 
 def dq_required(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +176,8 @@ def dq_daily_failures(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine records of a full run: failing rows with their first rule."""
     run_id, now = _run_stamp()
-    return q.quarantine_rows(_scored(spark, folder), run_id, now)
+    rows = q.quarantine_rows(_scored(spark, folder), run_id, now)
+    return _written_run(spark, folder, "quarantine_transactions", rows, run_id)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,8 +260,10 @@ def _full_plan(spark: SparkSession, folder: str) -> tuple[BatchPlan, dict[str, D
 
 
 def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    _plan, dims = _full_plan(spark, folder)
-    return dims[name]
+    store = _store(spark, folder, name)
+    batch = st.extract_full(_raw_txn(spark, folder))
+    run_id, now = _run_stamp()
+    return write_dimensions(store, Masters.read(spark, folder), batch, now, None, run_id, [name])[name]
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:

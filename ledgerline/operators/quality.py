@@ -128,11 +128,14 @@ def _not_future_ok(as_of: Column) -> Column:
     return F.coalesce(F.col("txn_time") <= as_of, F.lit(False))
 
 
-def _merchant_ok() -> Column:
-    needs = F.col("source_system").eqNullSafe(F.lit("CC")) | F.col("txn_type").eqNullSafe(
+def _needs_merchant() -> Column:
+    return F.col("source_system").eqNullSafe(F.lit("CC")) | F.col("txn_type").eqNullSafe(
         F.lit("purchase")
     )
-    return ~needs | F.col("__merchant_ok")
+
+
+def _merchant_ok() -> Column:
+    return ~_needs_merchant() | F.col("__merchant_ok")
 
 
 def _as_of_col(as_of) -> Column:
@@ -227,6 +230,29 @@ def failed(rule_id: str) -> Column:
     return (F.col("fail_mask").bitwiseAND(F.lit(bit))) != 0
 
 
+def failing_rows(batch: DataFrame, keys: MasterKeys, as_of, rule_id: str) -> DataFrame:
+    """The rows of a raw batch that fail one rule, with ``currency_std``.
+
+    Plans that rule alone: a filter for R001 to R004, one anti join for a
+    foreign key, and only the key count for R008.
+    """
+    staged = with_currency_std(batch)
+    if rule_id == "R008":
+        return flag_repeats(staged, TXN_KEY, "__key_repeated", source=batch).where("__key_repeated")
+    if rule_id in ("R005", "R006"):
+        known, key = (keys.accounts, "account_id") if rule_id == "R005" else (keys.channels, "channel_id")
+        return staged.join(known, key, "left_anti")
+    if rule_id == "R007":
+        return staged.where(_needs_merchant()).join(keys.merchants, "merchant_id", "left_anti")
+    checks = {
+        "R001": _required_ok(),
+        "R002": _amount_ok(),
+        "R003": _currency_ok(),
+        "R004": _not_future_ok(_as_of_col(as_of)),
+    }
+    return staged.where(~checks[rule_id])
+
+
 def passed_all() -> Column:
     return F.col("fail_mask") == 0
 

@@ -22,6 +22,7 @@ maxima; every row stays in Spark.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -148,10 +149,11 @@ def write_dimensions(
     updated_at: datetime,
     published: str | None,
     snapshot: str,
+    names: Sequence[str] = tuple(dm.DIMENSIONS),
 ) -> dict[str, DataFrame]:
-    """Refreshes the four dimensions into ``snapshot`` and returns them as written.
+    """Refreshes the named dimensions into ``snapshot`` and returns them as written.
 
-    The four refreshes are independent, so their jobs are submitted together
+    The refreshes are independent, so their jobs are submitted together
     and run side by side on the cluster.
     """
 
@@ -163,7 +165,6 @@ def write_dimensions(
         store.write_mart(name, snapshot, refreshed)
         return store.mart(name, snapshot)
 
-    names = list(dm.DIMENSIONS)
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return dict(zip(names, pool.map(one, names)))
 

@@ -217,7 +217,9 @@ def process_loads(
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     dims = write_dimensions(store, masters, rows, created_at, published, snapshot)
 
-    touched = runs.where(F.col("fail_mask") == 0).select(*q.TXN_KEY).distinct()
+    # Every key of these loads, also one that no longer passes: its old fact row
+    # gives way to the latest load in which it does.
+    touched = runs.select(*q.TXN_KEY).distinct()
     history = store.table("stg_transactions").where(F.col("fail_mask") == 0).join(
         touched, list(q.TXN_KEY), "left_semi"
     )

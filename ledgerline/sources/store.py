@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.sources.tables import empty, read_raw, spread
+from ledgerline.sources.tables import empty, read_raw
 
 # Staging rows keep the rule outcome next to the staged columns.
 STG_STORED = T.StructType(
@@ -178,8 +178,7 @@ class Store:
     def raw(self, name: str) -> DataFrame:
         if self.raw_source is not None:
             return read_raw(self.spark, self.raw_source, name)
-        df = self.table(name)
-        return spread(df) if name == "raw_transactions" else df
+        return self.table(name)
 
     def append_raw(self, name: str, rows: DataFrame) -> None:
         """Appends rows to a raw table; an empty batch writes nothing."""

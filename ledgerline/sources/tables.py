@@ -34,26 +34,8 @@ def read_table(
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw delivery with an explicit reader schema (no inference).
-
-    The transaction table is the one every heavy plan starts from; see
-    :func:`spread`.
-    """
-    df = spark.read.schema(schemas.loose(schemas.RAW[name])).parquet(table_path(folder, name))
-    return spread(df) if name == "raw_transactions" else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer input splits than the session's parallelism.
-
-    A delivery written as a few large row groups scans as a handful of tasks,
-    which would leave most cores idle for the whole scoring stage.  Large
-    inputs always scan as many splits, so for them this adds nothing.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    """Read a raw delivery with an explicit reader schema (no inference)."""
+    return spark.read.schema(schemas.loose(schemas.RAW[name])).parquet(table_path(folder, name))
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:

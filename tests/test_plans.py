@@ -78,3 +78,20 @@ def test_rule_scoring_uses_one_pass_over_the_batch(spark, small):
     # the batch: every aggregate below them reads a plain scan.
     text = plan_text(jobs.dq_summary(spark, small), "simple")
     assert text.count("SortMergeJoin") == 0
+
+
+@pytest.mark.parametrize("name", ["dq_required", "dq_amount_range", "dq_currency", "dq_not_future"])
+def test_rules_on_one_row_are_a_filter_on_the_scan(spark, small, name):
+    text = plan_text(getattr(jobs, name)(spark, small), "simple")
+    assert "Join" not in text and "Exchange" not in text
+
+
+@pytest.mark.parametrize("name", ["dq_account_fk", "dq_channel_fk", "dq_merchant_fk"])
+def test_key_rules_are_one_anti_join(spark, small, name):
+    text = plan_text(getattr(jobs, name)(spark, small), "simple")
+    assert text.count("Join") == 1 and "LeftAnti" in text
+
+
+def test_batch_scan_is_not_repartitioned(spark, small):
+    assert "Repartition" not in plan_text(jobs.extract_full(spark, small), "extended")
+    assert "REPARTITION" not in plan_text(jobs.dq_summary(spark, small), "simple")
