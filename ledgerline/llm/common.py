@@ -11,6 +11,9 @@ from ledgerline.sources.tables import table_path
 #: Characters that separate words: the ASCII blanks.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+#: Whether Spark removes the shuffle files of a query once it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a delivered corpus table."""
@@ -21,10 +24,17 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
 
     This cuts the lineage at a result that is costly to compute and read more
-    than once, and survives the loss of any executor.
+    than once, and survives the loss of any executor.  The shuffle files behind
+    it are of no more use, so Spark is told to remove them after the write.
     """
     path = new_work_dir(df.sparkSession, purpose) + "/rows"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

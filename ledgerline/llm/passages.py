@@ -10,7 +10,8 @@ strings always meet at equally distant sampled positions.
 * A sampled position is named by the bytes that all its starts share.  A name
   that occurs once rules out all its starts, which settles nearly all text.
 * If the whole span of a sampled position occurs twice, all its starts repeat.
-* What is left, the edges of repeated passages, is compared start by start.
+* What is left, the edges of repeated passages, is compared in blocks of starts,
+  and start by start only where a block is neither new nor repeated as a whole.
 
 Only equality matters here, so names are digests rather than sorted ranks.
 """
@@ -33,6 +34,8 @@ from ledgerline.llm.common import settle
 GRAM = 8
 #: Starts looked at together, to bound memory.
 STEP = 1 << 21
+#: Neighbouring starts at the edge of a repeated passage that are first compared together.
+BLOCK = 16
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -100,25 +103,83 @@ def name_positions(text: Column, length: int) -> Column:
     return name(text)
 
 
-def digest_starts(text: Column, spans: Column, length: int) -> Column:
-    """For each of ``spans`` and each of its starts a 128-bit digest of the string there."""
+def contexts_of(text: Column, spans: Column, length: int) -> Column:
+    """``spans`` (``name, span, n, at, first, last``) with the bytes that their starts cover, as ``data``.
 
-    @arrow_udf("array<struct<name: long, span: long, n: long, back: int, digest: binary>>")
-    def digest(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    Places become distances back from the sampled position, ``most`` to
+    ``least``, which are the same wherever the bytes stand.
+    """
+    fields = [("name", pa.int64()), ("span", pa.int64()), ("n", pa.int64()), ("most", pa.int32()), ("least", pa.int32()), ("data", pa.binary())]
+
+    @arrow_udf("array<struct<name: long, span: long, n: long, most: int, least: int, data: binary>>")
+    def cover(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         out = []
         for text, spans in zip(texts, wanted):
             data = as_bytes(text.as_py())
             out.append(
                 [
-                    {"name": s["name"], "span": s["span"], "n": s["n"], "back": s["at"] - i, "digest": xxhash.xxh3_128_digest(data[i : i + length])}
+                    {
+                        "name": s["name"],
+                        "span": s["span"],
+                        "n": s["n"],
+                        "most": s["at"] - s["first"],
+                        "least": s["at"] - s["last"],
+                        "data": data[s["first"] : s["last"] + length],
+                    }
                     for s in spans.as_py()
-                    for i in range(s["first"], s["last"] + 1)
                 ]
             )
-        row = pa.struct([("name", pa.int64()), ("span", pa.int64()), ("n", pa.int64()), ("back", pa.int32()), ("digest", pa.binary())])
-        return pa.array(out, pa.list_(row))
+        return pa.array(out, pa.list_(pa.struct(fields)))
+
+    return cover(text, spans)
+
 
-    return digest(text, spans)
+def digest_blocks(within: Column, length: int, width: int) -> Column:
+    """Digests of blocks of ``width`` neighbouring starts inside the ranges ``within``.
+
+    ``inner`` names the bytes that all strings of the block share, ``outer``
+    those that they cover together.
+    """
+    fields = [("low", pa.int32()), ("high", pa.int32()), ("inner", pa.int64()), ("outer", pa.int64())]
+
+    def named(data: bytes) -> int:
+        found = xxhash.xxh3_64_intdigest(data)
+        return found - (1 << 64) if found >> 63 else found
+
+    @arrow_udf("array<struct<low: int, high: int, inner: long, outer: long>>")
+    def digest(datas: pa.Array, mosts: pa.Array, within: pa.Array) -> pa.Array:
+        out = []
+        for data, most, ranges in zip(datas.to_pylist(), mosts.to_pylist(), within.to_pylist()):
+            blocks = []
+            for r in ranges:
+                for begin in range(r["low"] // width * width, r["high"] + 1, width):
+                    low, high = max(r["low"], begin), min(r["high"], begin + width - 1)
+                    inner = named(data[most - begin : most - begin - width + 1 + length])
+                    outer = named(data[most - high : most - low + length]) if width > 1 else inner
+                    blocks.append({"low": low, "high": high, "inner": inner, "outer": outer})
+            out.append(blocks)
+        return pa.array(out, pa.list_(pa.struct(fields)))
+
+    return digest(F.col("data"), F.col("most"), within)
+
+
+def repeated_blocks(contexts: DataFrame, within: Column, length: int, width: int) -> DataFrame:
+    """The blocks of which a start may repeat; ``sure`` says that all their starts do."""
+    blocks = settle(
+        contexts.select("name", "span", "n", F.explode(digest_blocks(within, length, width)).alias("b")).select("name", "span", "n", "b.*"),
+        "passage-blocks",
+    )
+
+    def often(digest: str) -> DataFrame:
+        return blocks.groupBy("name", digest).agg(F.sum("n").alias("all")).where("all > 1").select("name", digest)
+
+    if width == 1:
+        return blocks.join(often("inner"), ["name", "inner"], "left_semi").withColumn("sure", F.lit(True))
+    return (
+        blocks.join(often("inner"), ["name", "inner"], "left_semi")
+        .join(often("outer").withColumn("sure", F.lit(True)), ["name", "outer"], "left")
+        .withColumn("sure", F.coalesce("sure", F.lit(False)))
+    )
 
 
 def cut(text: Column, ranges: Column) -> Column:
@@ -155,6 +216,39 @@ def cut(text: Column, ranges: Column) -> Column:
     return remove(text, ranges)
 
 
+def repeated_edges(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
+    """The outermost repeated starts, ``most`` and ``least``, of spans that occur once under a repeated name.
+
+    Two starts of a span are closer than ``length``, so their strings cover all
+    bytes between them, and the outermost ones say all.
+    """
+    edges = spans.groupBy("name").agg(F.min("n").alias("fewest")).where("fewest = 1").select("name")
+    wanted = (
+        spans.join(edges, "name", "left_semi")
+        .groupBy(F.col("one.key").alias("_key"))
+        .agg(F.collect_list(F.struct("name", "span", "n", "one.at", "one.first", "one.last")).alias("spans"))
+    )
+    # Repeated rows give their spans more than once; those spans repeat anyway.
+    contexts = settle(
+        texts.join(wanted, F.col("key") == F.col("_key"))
+        .select(F.explode(contexts_of(F.col("text"), F.col("spans"), length)).alias("c"))
+        .select("c.*"),
+        "passage-contexts",
+    )
+    everywhere = F.array(F.struct(F.col("least").alias("low"), F.col("most").alias("high")))
+    blocks = settle(repeated_blocks(contexts, everywhere, length, BLOCK), "passage-undecided")
+    # A start of an undecided block may repeat in a block that is sure, so both are compared.
+    unsure = blocks.where("NOT sure").select("name", "inner").distinct()
+    open_blocks = (
+        blocks.join(unsure, ["name", "inner"], "left_semi")
+        .groupBy("name", "span")
+        .agg(F.collect_set(F.struct("low", "high")).alias("within"))
+    )
+    starts = repeated_blocks(contexts.join(open_blocks, ["name", "span"]), F.col("within"), length, 1)
+    found = blocks.where("sure").unionByName(starts)
+    return found.groupBy("name", "span").agg(F.max("high").alias("most"), F.min("low").alias("least"))
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
     """``doc_id`` and the fields of :func:`cut` for every row.
 
@@ -167,34 +261,26 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     names = texts.select("key", F.explode(name_positions(F.col("text"), length)).alias("p")).select("key", "p.*")
     names = settle(names, "passage-names")
+    common = names.groupBy("name").count().where("count > 1").select("name")
+    names = settle(names.join(common, "name", "left_semi"), "passage-repeats")
     where = F.struct("key", "at", "first", "last")
     spans = settle(
         names.groupBy("name", "span").agg(F.count("*").alias("n"), F.min(where).alias("one")), "passage-spans"
     )
-    edges = spans.groupBy("name").agg(F.sum("n").alias("all"), F.min("n").alias("fewest")).where("all > 1 AND fewest = 1")
-    wanted = (
-        spans.join(edges, "name", "left_semi")
-        .select("one.*", "name", "span", "n")
-        .groupBy(F.col("key").alias("_key"))
-        .agg(F.collect_list(F.struct("at", "first", "last", "name", "span", "n")).alias("spans"))
-    )
-    starts = settle(
-        texts.dropDuplicates(["key"]).join(wanted, F.col("key") == F.col("_key")).select(
-            F.explode(digest_starts(F.col("text"), F.col("spans"), length)).alias("s")
-        ).select("s.*"),
-        "passage-starts",
-    )
-    repeated = starts.groupBy("digest").agg(F.sum("n").alias("all")).where("all > 1").select("digest")
-    partly = starts.join(repeated, "digest", "left_semi").groupBy("name", "span").agg(
-        F.max("back").alias("most"), F.min("back").alias("least")
-    )
     whole = spans.where("n > 1").select(
         "name", "span", F.expr("one.at - one.first").alias("most"), F.expr("one.at - one.last").alias("least")
     )
+    partly = repeated_edges(texts, spans, length)
     marked = settle(whole.union(partly.join(whole, ["name", "span"], "left_anti")), "passage-marks")
     ranges = (
         names.join(marked, ["name", "span"])
-        .select("key", F.struct((F.col("at") - F.col("most")).cast("long").alias("begin"), (F.col("at") - F.col("least") + length).cast("long").alias("end")).alias("r"))
+        .select(
+            "key",
+            F.struct(
+                (F.col("at") - F.col("most")).cast("long").alias("begin"),
+                (F.col("at") - F.col("least") + length).cast("long").alias("end"),
+            ).alias("r"),
+        )
         .groupBy(F.col("key").alias("_key"))
         .agg(F.collect_set("r").alias("ranges"))
     )
