@@ -379,6 +379,28 @@ def kpi_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     return rp.kpi_daily_trend(_fact_measures(spark, folder))
 
 
+def kpi_monthly_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-run fact rows per month, currency, channel type, customer risk level and merchant category.
+
+    The attributes are those of the dimensions after the run: the latest master
+    version of each key.  Keys and surrogates correspond one to one, so the rows
+    meet the masters by natural key and no surrogates need to be numbered.
+    """
+    masters = Masters.read(spark, folder)
+    rows = _scored(spark, folder).where(q.passed_all())
+    return rp.kpi_monthly_segments(
+        rows,
+        channels=_latest_attribute(masters.channels, "channel_id", "channel_type"),
+        customers=_latest_attribute(masters.customers, "customer_id", "risk_level"),
+        merchants=_latest_attribute(masters.merchants, "merchant_id", "mcc"),
+    )
+
+
+def _latest_attribute(master: DataFrame, key: str, attribute: str) -> DataFrame:
+    """The attribute in the latest version of each key."""
+    return dm.latest_per_key(master, key).select(key, attribute)
+
+
 def kpi_top_types(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve most frequent transaction types of the full-run fact."""
     return rp.kpi_top_types(_fact_measures(spark, folder))

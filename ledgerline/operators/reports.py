@@ -54,6 +54,50 @@ def kpi_by_source(fact: DataFrame) -> DataFrame:
     )
 
 
+def kpi_monthly_segments(
+    rows: DataFrame, channels: DataFrame, customers: DataFrame, merchants: DataFrame
+) -> DataFrame:
+    """Count, amount, failed-status rate and customers per month and segment.
+
+    ``channels``, ``customers`` and ``merchants`` hold one row per key with the
+    attribute that segments the rows; a row without a match counts under NULL.
+    Only customers with a match are counted.
+    """
+    known = customers.select("customer_id", "risk_level", F.col("customer_id").alias("__customer"))
+    return (
+        rows.select(
+            "txn_time", "currency_std", "amount", "status", "channel_id", "customer_id", "merchant_id"
+        )
+        .join(channels, "channel_id", "left")
+        .join(known, "customer_id", "left")
+        .join(merchants, "merchant_id", "left")
+        .groupBy(
+            F.trunc(utc_day(F.col("txn_time")), "month").alias("month"),
+            "currency_std",
+            "channel_type",
+            "risk_level",
+            "mcc",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("txn_cnt"),
+            F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+            F.count_if(is_failed(F.col("status"))).alias("__failed"),
+            F.count_distinct("__customer").alias("customers"),
+        )
+        .select(
+            "month",
+            "currency_std",
+            "channel_type",
+            "risk_level",
+            "mcc",
+            "txn_cnt",
+            "total_amount",
+            pct_half_up(F.col("__failed"), F.col("txn_cnt")).alias("fail_rate_pct"),
+            "customers",
+        )
+    )
+
+
 def kpi_daily_trend(fact: DataFrame) -> DataFrame:
     """Count, total amount and failed-status rate per UTC event day, ascending."""
     return (

@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -44,18 +44,29 @@ def now_utc() -> datetime:
     return datetime.now(UTC)
 
 
+def utc_instant(micros: int | None) -> datetime | None:
+    """The instant so many microseconds after 1970, in UTC.
+
+    Timestamps reach the driver program as microseconds: collected as datetimes
+    they would pass through its local zone, where an hour repeats each autumn.
+    """
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
+def collect_utc(rows: DataFrame) -> list[dict]:
+    """Collects a few rows as dicts whose timestamps are UTC datetimes."""
+    times = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    plain = rows.select(*[F.unix_micros(c).alias(c) if c in times else F.col(c) for c in rows.columns])
+    return [{k: utc_instant(v) if k in times else v for k, v in r.asDict().items()} for r in plain.collect()]
+
+
 # ---------------------------------------------------------------- cursor
 
 
 def read_cursor(store: Store, pipeline: str) -> datetime | None:
     """The pipeline's stored cursor, or None when it has none (or it was reset)."""
-    rows = (
-        store.etl_state()
-        .where(F.col("pipeline_name") == F.lit(pipeline))
-        .select("last_watermark")
-        .collect()
-    )
-    return rows[0][0] if rows else None
+    rows = collect_utc(store.etl_state().where(F.col("pipeline_name") == F.lit(pipeline)).select("last_watermark"))
+    return rows[0]["last_watermark"] if rows else None
 
 
 def store_cursor(store: Store, pipeline: str, watermark, run_id: str | None = None) -> None:
@@ -93,7 +104,7 @@ def reset_cursor(store: Store, pipeline: str) -> None:
 
 def seed_state(store: Store, state: DataFrame) -> None:
     """Loads stored cursors (pipeline_name, last_watermark, updated_at) into the store."""
-    rows = [r.asDict() for r in state.select("pipeline_name", "last_watermark", "updated_at").collect()]
+    rows = collect_utc(state.select("pipeline_name", "last_watermark", "updated_at"))
     for r in rows:
         r.update({"seq": next_seq(), "run_id": None, "is_reset": False})
     if rows:
@@ -111,8 +122,12 @@ def _log(store: Store, row: dict) -> None:
 
 
 def logged_run(store: Store, run_id: str) -> dict | None:
-    rows = store.run_log().where(F.col("run_id") == F.lit(run_id)).collect()
-    return rows[0].asDict() if rows else None
+    """The run's log row, with ``read_until``: the greatest event time it read, if logged."""
+    rows = collect_utc(store.run_log().where(F.col("run_id") == F.lit(run_id)))
+    if not rows:
+        return None
+    events = store.run_log_events().where(F.col("run_id") == F.lit(run_id))
+    return rows[0] | collect_utc(events.agg(F.max_by("read_until", "seq").alias("read_until")))[0]
 
 
 @dataclass
@@ -203,7 +218,8 @@ def run(
     # A replayed incremental run re-reads the range it logged the first time.
     replay_range = None
     if previous is not None and mode == "incremental" and previous.get("watermark_end") is not None:
-        replay_range = (previous.get("watermark_start"), previous["watermark_end"])
+        # A clamped run read further than the cursor it stored.
+        replay_range = (previous["watermark_start"], previous["read_until"] or previous["watermark_end"])
         watermark_start = replay_range[0]
     else:
         watermark_start = cursor
@@ -271,6 +287,7 @@ def run(
             **counts,
         }
         done["mart_snapshot"] = snapshot
+        done["read_until"] = stats["max_time"]
         _log(store, done)
         moves_forward = cursor is None or (batch_max is not None and batch_max > cursor)
         if mode == "incremental" and rows_raw > 0 and batch_max is not None and moves_forward:
@@ -308,16 +325,16 @@ def _stage(
     observed = staged.observe(
         obs,
         F.count(F.lit(1)).alias("rows_raw"),
-        F.max("txn_time").alias("max_time"),
-        F.max(F.when(F.col("txn_time") <= F.lit(as_of), F.col("txn_time"))).alias("max_clamped"),
+        F.max(F.unix_micros("txn_time")).alias("max_time"),
+        F.max(F.when(F.col("txn_time") <= F.lit(as_of), F.unix_micros("txn_time"))).alias("max_clamped"),
         F.count_if(F.col("fail_mask") != 0).alias("rows_quarantine"),
     )
     store.replace_run("stg_transactions", observed)
     got = obs.get
     return {
         "rows_raw": int(got.get("rows_raw") or 0),
-        "max_time": got.get("max_time"),
-        "max_clamped": got.get("max_clamped"),
+        "max_time": utc_instant(got.get("max_time")),
+        "max_clamped": utc_instant(got.get("max_clamped")),
         "rows_quarantine": int(got.get("rows_quarantine") or 0),
     }
 

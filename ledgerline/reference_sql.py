@@ -200,6 +200,8 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+_CHANNEL_COLS = ["channel_id", "channel_name", "channel_type", "source_system", "ingestion_time", "run_id"]
+_MERCHANT_COLS = ["merchant_id", "merchant_name", "mcc", "status", "source_system", "ingestion_time", "run_id"]
 _CUSTOMER_COLS = [
     "customer_id", "name", "id_hash", "phone", "email", "risk_level",
     "source_system", "ingestion_time", "run_id",
@@ -252,6 +254,23 @@ SELECT CAST(txn_time AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT
 FROM fact WHERE txn_time IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
+KPI_MONTHLY_SEGMENTS = f"""
+WITH {SCORED_BATCH},
+channels AS ({_latest("raw_channels", "channel_id", _CHANNEL_COLS)}),
+customers AS ({_latest("raw_customers", "customer_id", _CUSTOMER_COLS)}),
+merchants AS ({_latest("raw_merchants", "merchant_id", _MERCHANT_COLS)})
+SELECT CAST(date_trunc('month', f.txn_time AT TIME ZONE 'UTC') AS DATE) AS month, f.currency_std,
+       h.channel_type, c.risk_level, m.mcc, CAST(count(*) AS BIGINT) AS txn_cnt,
+       CAST(sum(f.amount) AS DECIMAL(28,2)) AS total_amount,
+       {_pct("count(*) FILTER (WHERE f.status = 'failed')", 'count(*)')} AS fail_rate_pct,
+       CAST(count(DISTINCT c.customer_id) AS BIGINT) AS customers
+FROM fact f
+LEFT JOIN channels h ON h.channel_id = f.channel_id
+LEFT JOIN customers c ON c.customer_id = f.customer_id
+LEFT JOIN merchants m ON m.merchant_id = f.merchant_id
+GROUP BY ALL
+"""
+
 KPI_TOP_TYPES = f"""
 WITH {SCORED_BATCH}
 SELECT txn_type, {_FACT_RATES} FROM fact GROUP BY txn_type
@@ -597,6 +616,7 @@ FROM agg, names
 
 # Job name -> reference SQL.
 BY_JOB = {
+    "kpi_monthly_segments": KPI_MONTHLY_SEGMENTS,
     "extract_full": EXTRACT_FULL,
     "extract_incremental": EXTRACT_INCREMENTAL,
     "standardize_currency": CURRENCY_PROFILE,

@@ -65,6 +65,7 @@ RUN_LOG_STORED = T.StructType(
     + [
         T.StructField("seq", T.LongType(), True),
         T.StructField("mart_snapshot", T.StringType(), True),
+        T.StructField("read_until", T.TimestampType(), True),
     ]
 )
 

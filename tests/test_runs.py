@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import quality as q
-from ledgerline.plans.runs import InjectedFailure, read_cursor, run
+from ledgerline.plans.runs import InjectedFailure, read_cursor, run, store_cursor
 from ledgerline.session import new_work_dir
 from ledgerline.sources.store import Store
 from tests.conftest import data_dir
@@ -174,3 +175,27 @@ def test_create_layers_leaves_existing_tables(spark):
     n = store.raw("raw_channels").count()
     store.create_layers()
     assert store.raw("raw_channels").count() == n > 0
+
+
+def test_replay_of_a_clamped_run_reads_its_future_rows_again(spark):
+    store = Store(spark, new_work_dir(spark, "test-clamped-replay"), raw_source=data_dir("odd"))
+    first = run(store, as_of=AS_OF, run_id="clamped", clamp_watermark=True)
+    late = store.run_rows("stg_transactions", "clamped").where(F.col("txn_time") > F.lit(AS_OF)).count()
+    second = run(store, as_of=AS_OF, run_id="clamped", clamp_watermark=True)
+    assert late > 0
+    assert second.counts == first.counts
+    assert second.watermark_end == first.watermark_end <= AS_OF
+
+
+def test_cursor_keeps_its_instant_where_local_hours_repeat(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        store = Store(spark, new_work_dir(spark, "test-zone"), raw_source=data_dir("odd"))
+        for hour in (5, 6):
+            instant = datetime(2025, 11, 2, hour, 30, 0, 123456, tzinfo=UTC)
+            store_cursor(store, "transactions", instant)
+            assert read_cursor(store, "transactions") == instant
+    finally:
+        monkeypatch.undo()
+        time.tzset()
