@@ -261,7 +261,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     names = texts.select("key", F.explode(name_positions(F.col("text"), length)).alias("p")).select("key", "p.*")
     names = settle(names, "passage-names")
-    common = names.groupBy("name").count().where("count > 1").select("name")
+    # Written first, so that Spark can split a very common name in the join.
+    common = settle(names.groupBy("name").count().where("count > 1").select("name"), "passage-common")
     names = settle(names.join(common, "name", "left_semi"), "passage-repeats")
     where = F.struct("key", "at", "first", "last")
     spans = settle(
