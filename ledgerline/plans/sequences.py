@@ -10,7 +10,7 @@ the same results in a few distributed passes:
   Rules see only their own load.  Dimensions and the fact are upserted in load
   order by a latest-load-wins merge of every run's passing rows, which is what
   applying the runs one after another produces.
-* :func:`cursor_sequence_fact` follows the scheduled incremental job, where run
+* :func:`run_cursor_sequence` follows the scheduled incremental job, where run
   k reads rows visible at load k whose event time is after the cursor left by
   run k-1.  The cursor after run k is a running maximum over per-load
   aggregates; the last run that reads a row is a range lookup of its event
@@ -19,12 +19,15 @@ the same results in a few distributed passes:
   a sweep over pre-aggregated positions.  No pairs of rows are ever formed.
 
 The per-load tables have one row per delivery, so their size is bounded by the
-delivery schedule, not by data volume; they are joined with adaptive
-broadcast and numbered with small windows.
+delivery schedule, not by data volume; they are written once, so that joins
+broadcast them, and numbered with small windows.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,10 +38,10 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
-from ledgerline.plans.runs import replace_runs, write_dimensions
-from ledgerline.session import checkpoint_root, new_work_dir, use_utc
+from ledgerline.plans.runs import ERROR_LIMIT, replace_runs, write_dimensions
+from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
-from ledgerline.sources.tables import read_raw
+from ledgerline.sources.tables import read_raw, write_and_read
 
 UTC = timezone.utc
 AS_OF = datetime(2026, 3, 2, tzinfo=UTC)
@@ -71,6 +74,60 @@ def loads_table(raw: DataFrame) -> DataFrame:
     return loads.withColumn("k", F.row_number().over(Window.orderBy(*LOAD)))
 
 
+# ---------------------------------------------------------------- audit
+
+
+@contextmanager
+def audited(store: Store, runs: DataFrame, pipeline: str) -> Iterator[datetime]:
+    """Logs every run of ``runs`` (``run_id``) as running, and as failed if the block raises.
+
+    Gives the start time.  The block logs the runs' success itself, with counts.
+    """
+    start = datetime.now(UTC)
+    stamp = F.lit(start).cast("timestamp")
+    base = runs.select(
+        "run_id", F.lit(pipeline).alias("pipeline_name"), stamp.alias("start_time"), stamp.alias("created_at")
+    )
+
+    def log(**more) -> None:
+        columns = {"seq": next_seq(), **more}
+        store.append_log_rows(base.withColumns({k: F.lit(v) for k, v in columns.items()}))
+
+    log(status="running")
+    try:
+        yield start
+    except Exception as error:
+        counts = dict.fromkeys(("rows_raw", "rows_stg", "rows_mart", "rows_quarantine"), 0)
+        log(status="failed", end_time=datetime.now(UTC), error_message=str(error)[:ERROR_LIMIT], **counts)
+        raise
+
+
+def log_success(store: Store, runs: DataFrame, pipeline: str, start: datetime, snapshot: str) -> None:
+    """Logs finished runs: ``run_id``, ``watermark_start``, ``watermark_end``, ``rows_raw``, ``rows_quarantine``."""
+    store.append_log_rows(
+        runs.select(
+            "run_id",
+            F.lit(pipeline).alias("pipeline_name"),
+            F.lit(start).cast("timestamp").alias("start_time"),
+            F.lit(datetime.now(UTC)).cast("timestamp").alias("end_time"),
+            F.lit("success").alias("status"),
+            "watermark_start",
+            "watermark_end",
+            "rows_raw",
+            F.col("rows_raw").alias("rows_stg"),
+            (F.col("rows_raw") - F.col("rows_quarantine")).alias("rows_mart"),
+            "rows_quarantine",
+            F.lit(start).cast("timestamp").alias("created_at"),
+            F.lit(next_seq()).alias("seq"),
+            F.lit(snapshot).alias("mart_snapshot"),
+        )
+    )
+
+
+def new_snapshot(created_at: datetime) -> str:
+    return f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 # ---------------------------------------------------------------- range lookup
 
 
@@ -94,12 +151,15 @@ def count_below(rows: DataFrame, t: str, bounds: DataFrame, b: str, out: str) ->
     calendar = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("__d")
     )
-    cal = calendar.join(per_day, "__d", "left").withColumn(
-        "__before",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
+    cal = write_and_read(
+        calendar.join(per_day, "__d", "left").withColumn(
+            "__before",
+            F.coalesce(
+                F.sum("__n").over(Window.orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
         ),
+        "calendar",
     )
     lo = span.select("lo").scalar()
     hi = span.select("hi").scalar()
@@ -136,22 +196,6 @@ def latest_passing(candidates: DataFrame, order: list[Column]) -> DataFrame:
     return candidates.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def load_sequence_fact(rows: DataFrame, masters: Masters, as_of, pipeline: str, created_at) -> DataFrame:
-    """The fact after running every load in arrival order (read-only plan)."""
-    scored = score_loads(rows, masters, as_of, pipeline)
-    passing = scored.where(q.passed_all())
-    last = latest_passing(passing, [F.col("ingestion_time").desc(), F.col("run_id").desc()])
-    dims = _dims_for(rows.sparkSession, masters, rows, created_at)
-    return dm.fact_rows(last, dims, F.col("__run"), created_at)
-
-
-def _dims_for(spark: SparkSession, masters: Masters, batch: DataFrame, created_at) -> dict[str, DataFrame]:
-    return {
-        name: dm.refresh_dimension(spec, None, masters.for_dimension(name), batch, created_at, 0)
-        for name, spec in dm.DIMENSIONS.items()
-    }
-
-
 def process_loads(
     store: Store,
     rows: DataFrame,
@@ -164,19 +208,28 @@ def process_loads(
 
     Re-processing a load (a retry, or more rows of it arriving later) replaces
     that run's partitions, so the outcome does not depend on how often or in
-    which order loads are processed.  Returns the published snapshot id.
+    which order loads are processed.  Every run is logged when it starts and
+    when it ends, also if it fails.  Returns the published snapshot id.
     """
-    import uuid
+    run_ids = write_and_read(
+        rows.select(*LOAD)
+        .distinct()
+        .select(load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")).alias("run_id")),
+        "runs",
+    )
+    with audited(store, run_ids, pipeline) as start:
+        return _process_loads(store, rows, run_ids, as_of, pipeline, start, created_at or start)
+
 
-    spark = store.spark
-    created_at = created_at or datetime.now(UTC)
+def _process_loads(
+    store: Store, rows: DataFrame, run_ids: DataFrame, as_of, pipeline: str, start: datetime, created_at: datetime
+) -> str:
     masters = Masters(
         store.raw("raw_customers"),
         store.raw("raw_accounts"),
         store.raw("raw_merchants"),
         store.raw("raw_channels"),
     )
-    start = datetime.now(UTC)
     scored = score_loads(rows, masters, as_of, pipeline)
     staged = to_staging(
         scored,
@@ -192,9 +245,6 @@ def process_loads(
     # One writer task per run partition where possible; adaptive execution
     # splits a skewed (very large) run and merges small ones.
     store.replace_run("stg_transactions", staged.hint("rebalance", "run_id"))
-    run_ids = rows.select(*LOAD).distinct().select(
-        load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")).alias("run_id")
-    )
     runs = store.table("stg_transactions").join(run_ids, "run_id", "left_semi")
     reason = F.element_at(
         F.create_map(*[x for r, n in q.RULES for x in (F.lit(r), F.lit(n))]), F.col("rule_id")
@@ -214,7 +264,7 @@ def process_loads(
     )
 
     published = store.published_snapshot()
-    snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    snapshot = new_snapshot(created_at)
     dims = write_dimensions(store, masters, rows, created_at, published, snapshot)
 
     # Every key of these loads, also one that no longer passes: its old fact row
@@ -235,24 +285,7 @@ def process_loads(
         F.count_if(F.col("fail_mask") != 0).alias("rows_quarantine"),
         F.max("txn_time").alias("watermark_end"),
     )
-    end = datetime.now(UTC)
-    store.append_log_rows(log.select(
-        "run_id",
-        F.lit(pipeline).alias("pipeline_name"),
-        F.lit(start).cast("timestamp").alias("start_time"),
-        F.lit(end).cast("timestamp").alias("end_time"),
-        F.lit("success").alias("status"),
-        F.lit(None).cast("timestamp").alias("watermark_start"),
-        "watermark_end",
-        F.col("rows_raw").cast("long"),
-        F.col("rows_raw").cast("long").alias("rows_stg"),
-        (F.col("rows_raw") - F.col("rows_quarantine")).cast("long").alias("rows_mart"),
-        F.col("rows_quarantine").cast("long"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit(start).cast("timestamp").alias("created_at"),
-        F.lit(next_seq()).cast("long").alias("seq"),
-        F.lit(snapshot).alias("mart_snapshot"),
-    ))
+    log_success(store, log.withColumn("watermark_start", F.lit(None).cast("timestamp")), pipeline, start, snapshot)
     return snapshot
 
 
@@ -293,21 +326,17 @@ def _last_read(rows: DataFrame, hist: DataFrame) -> DataFrame:
 
 
 def _cursor_job(
-    raw: DataFrame, masters: Masters, clamped: bool, pipeline: str
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The scheduled job as sets: (rows read with v and K, passing rows, cursor history, loads).
+    raw: DataFrame, loads: DataFrame, masters: Masters, clamped: bool, pipeline: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The scheduled job as sets: (rows read with v and K, passing rows, cursor history).
 
     A row is read by runs v..K (v: first run that sees it, K: last run whose
     cursor is below its time); it can pass only in run K.
     """
-    # The per-load tables are small and used several times: cut their lineage once
-    # (reliable checkpoints in the session's shared checkpoint folder).
-    checkpoint_root(raw.sparkSession)
-    loads = loads_table(raw).checkpoint()
     rows = _with_first_visible(
         extract_full(raw).withColumnRenamed("run_id", "__load_id"), loads.withColumnRenamed("run_id", "__lid")
     )
-    hist = cursor_history(rows, loads, clamped).checkpoint()
+    hist = write_and_read(cursor_history(rows, loads, clamped), "cursors")
     read = _last_read(rows, hist).where(F.col("K") >= F.col("v"))
     at = hist.select(
         F.col("k").alias("K"),
@@ -344,28 +373,58 @@ def _cursor_job(
     passing = scored.where(q.passed_all()).withColumn(
         "__run", load_run_id(pipeline, F.col("__as_of"), F.col("__batch_load"))
     )
-    return read, passing, hist, loads
+    return read, passing, hist
 
 
-def cursor_sequence_fact(
-    raw: DataFrame, masters: Masters, clamped: bool, pipeline: str, created_at
-) -> tuple[DataFrame, DataFrame]:
-    """The final fact of the scheduled incremental job, and the per-load cursor history."""
-    read, passing, hist, _loads = _cursor_job(raw, masters, clamped, pipeline)
-    last = latest_passing(passing, [F.col("K").desc()])
-    seen = read.select(*[c for c in read.columns if c not in ("K", "v")])
-    dims = _dims_for(raw.sparkSession, masters, seen, created_at)
-    return dm.fact_rows(last, dims, F.col("__run"), created_at), hist
+def run_cursor_sequence(store: Store, clamped: bool, pipeline: str = PIPELINE) -> str:
+    """The scheduled incremental job after every load, from no cursor and an empty mart.
 
+    Writes what one run per load leaves behind: a log row per run with its
+    counts and cursors, a stored cursor per run that read rows, the dimensions
+    and the final fact.  Returns the published snapshot id.
+    """
+    raw = store.raw("raw_transactions")
+    masters = Masters(
+        store.raw("raw_customers"), store.raw("raw_accounts"), store.raw("raw_merchants"), store.raw("raw_channels")
+    )
+    loads = write_and_read(loads_table(raw), "loads")
+    own_id = load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")).alias("run_id")
+    with audited(store, loads.select(own_id), pipeline) as start:
+        read, passing, hist = _cursor_job(raw, loads, masters, clamped, pipeline)
+        passing = write_and_read(passing, "passing")
+        snapshot = new_snapshot(start)
+        dims = write_dimensions(store, masters, read.drop("K", "v"), start, None, snapshot)
+        last = latest_passing(passing, [F.col("K").desc()])
+        store.write_mart("fact_transactions", snapshot, dm.fact_rows(last, dims, F.col("__run"), start))
+
+        runs = write_and_read(run_counts(read, passing, hist), "run-counts")
+        cursors = runs.where("rows_read > 0 AND cursor_after IS NOT NULL").select(
+            F.lit(pipeline).alias("pipeline_name"),
+            F.col("cursor_after").alias("last_watermark"),
+            F.lit(datetime.now(UTC)).cast("timestamp").alias("updated_at"),
+            (F.lit(next_seq()) + F.col("k")).alias("seq"),
+            own_id,
+            F.lit(False).alias("is_reset"),
+        )
+        done = runs.select(
+            own_id,
+            F.col("cursor_before").alias("watermark_start"),
+            F.col("cursor_after").alias("watermark_end"),
+            F.col("rows_read").alias("rows_raw"),
+            (F.col("rows_read") - F.col("rows_loaded")).alias("rows_quarantine"),
+        )
+        log_success(store, done, pipeline, start, snapshot)
+        store.append_cursor_rows(cursors)
+    return snapshot
 
-def cursor_sequence_audit(raw: DataFrame, masters: Masters, clamped: bool, pipeline: str) -> DataFrame:
-    """The run log of the scheduled job: per load, rows read, quarantined, loaded, cursors.
+
+def run_counts(read: DataFrame, passing: DataFrame, hist: DataFrame) -> DataFrame:
+    """The cursor history with ``rows_read`` and ``rows_loaded`` of every run.
 
     Rows read by run k are those with v <= k <= K, counted by a running sum of
     +1 at v and -1 at K+1 over the (small) sequence of runs; re-read rows
     count in every run that reads them.
     """
-    read, passing, hist, loads = _cursor_job(raw, masters, clamped, pipeline)
     deltas = (
         read.select(F.col("v").cast("long").alias("k"), F.lit(1).alias("d"))
         .unionByName(read.select((F.col("K") + 1).alias("k"), F.lit(-1).alias("d")))
@@ -374,13 +433,19 @@ def cursor_sequence_audit(raw: DataFrame, masters: Masters, clamped: bool, pipel
     )
     loaded = passing.groupBy(F.col("K").alias("k")).agg(F.count(F.lit(1)).alias("rows_loaded"))
     upto = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    per_run = (
+    return (
         hist.join(deltas, "k", "left")
         .join(loaded, "k", "left")
         .withColumn("rows_read", F.sum(F.coalesce(F.col("d"), F.lit(0))).over(upto).cast("long"))
         .withColumn("rows_loaded", F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long"))
+        .drop("d")
     )
-    return per_run.select(
+
+
+def cursor_sequence_audit(raw: DataFrame, masters: Masters, clamped: bool, pipeline: str) -> DataFrame:
+    """What each run of the scheduled job did: rows read, quarantined and loaded, and its cursors."""
+    loads = write_and_read(loads_table(raw), "loads")
+    return run_counts(*_cursor_job(raw, loads, masters, clamped, pipeline)).select(
         "run_id",
         "ingestion_time",
         "rows_read",
@@ -393,13 +458,12 @@ def cursor_sequence_audit(raw: DataFrame, masters: Masters, clamped: bool, pipel
 
 def missed_rows(raw: DataFrame, clamped: bool = True) -> DataFrame:
     """Per load: rows the scheduled job never reads (time at or before the cursor, or NULL)."""
-    checkpoint_root(raw.sparkSession)
-    loads = loads_table(raw).checkpoint()
+    loads = write_and_read(loads_table(raw), "loads")
     rows = _with_first_visible(
         raw.select("txn_time", "ingestion_time", F.col("run_id").alias("__load_id")),
         loads.withColumnRenamed("run_id", "__lid"),
     )
-    hist = cursor_history(rows, loads, clamped)
+    hist = write_and_read(cursor_history(rows, loads, clamped), "cursors")
     per = raw.join(
         hist.select("ingestion_time", "run_id", "cursor_before"), list(LOAD), "inner"
     )
@@ -412,6 +476,48 @@ def missed_rows(raw: DataFrame, clamped: bool = True) -> DataFrame:
     ).select("run_id", "ingestion_time", "rows", "missed_rows", "cursor_before")
 
 
+def trace_keys(raw: DataFrame, masters: Masters, as_of, pipeline: str) -> DataFrame:
+    """What the load-by-load job made of every delivered (txn_id, source_system).
+
+    A first count per key and load shrinks repeated and NULL keys before the
+    loads of a key are brought together.
+    """
+    passed = q.passed_all()
+    load = F.struct(*LOAD)
+    per_load = (
+        score_loads(extract_full(raw), masters, as_of, pipeline)
+        .groupBy(*q.TXN_KEY, *LOAD)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~passed).alias("rejected"),
+            F.min(F.when(~passed, F.col("rule_id"))).alias("rule"),
+        )
+    )
+    traced = per_load.groupBy(*q.TXN_KEY).agg(
+        F.sum("rows").alias("deliveries"),
+        F.count(F.lit(1)).alias("loads"),
+        F.sum("rejected").alias("rejected"),
+        F.max_by("rule", F.when(F.col("rejected") > 0, load)).alias("last_rule"),
+        F.max(F.when(F.col("rejected") < F.col("rows"), load)).alias("fact_load"),
+        F.max(load).alias("last_load"),
+    )
+    outcome = (
+        F.when(F.col("fact_load").isNull(), "rejected")
+        .when(F.col("fact_load") == F.col("last_load"), "loaded")
+        .otherwise("outdated")
+    )
+    return traced.select(
+        *q.TXN_KEY,
+        "deliveries",
+        "loads",
+        "rejected",
+        "last_rule",
+        F.col("fact_load.run_id").alias("fact_load_run_id"),
+        F.col("fact_load.ingestion_time").alias("fact_ingestion_time"),
+        outcome.alias("outcome"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over delivered tables
 
 
@@ -463,16 +569,18 @@ def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def cursor_sequence_run(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled clamped incremental job after every load; returns the final fact."""
-    raw, masters = _inputs(spark, folder)
-    fact, _hist = cursor_sequence_fact(raw, masters, True, PIPELINE, datetime.now(UTC))
-    return fact
+    use_utc(spark)
+    store = Store(spark, new_work_dir(spark, "cursor-sequence"), raw_source=folder)
+    run_cursor_sequence(store, clamped=True)
+    return store.fact()
 
 
 def default_cursor_sequence_run(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled job with the unclamped cursor after every load; returns the final fact."""
-    raw, masters = _inputs(spark, folder)
-    fact, _hist = cursor_sequence_fact(raw, masters, False, PIPELINE, datetime.now(UTC))
-    return fact
+    use_utc(spark)
+    store = Store(spark, new_work_dir(spark, "default-cursor-sequence"), raw_source=folder)
+    run_cursor_sequence(store, clamped=False)
+    return store.fact()
 
 
 def cursor_sequence_audit_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,3 +593,9 @@ def late_rows_missed(spark: SparkSession, folder: str) -> DataFrame:
     """Per load: rows the scheduled clamped job never reads."""
     raw, _masters = _inputs(spark, folder)
     return missed_rows(raw, clamped=True)
+
+
+def transaction_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered transaction key: its deliveries, its rejections, and the load the fact took it from."""
+    raw, masters = _inputs(spark, folder)
+    return trace_keys(raw, masters, AS_OF, PIPELINE)

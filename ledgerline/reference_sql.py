@@ -484,6 +484,24 @@ SELECT run_id, CAST(ingestion_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS ingestion
 FROM r GROUP BY run_id, ingestion_time
 """
 
+TRANSACTION_TRACE = f"""
+WITH {_PER_LOAD},
+g AS (SELECT txn_id, source_system, ingestion_time, run_id, {{'t': ingestion_time, 'id': run_id}} AS load,
+             rule_id, ok FROM r),
+k AS (
+  SELECT txn_id, source_system, count(*) AS deliveries, count(DISTINCT load) AS loads,
+         count(*) FILTER (WHERE NOT ok) AS rejected,
+         max(load) FILTER (WHERE NOT ok) AS rejecting, max(load) FILTER (WHERE ok) AS kept, max(load) AS last
+  FROM g GROUP BY txn_id, source_system)
+SELECT k.txn_id, k.source_system, CAST(deliveries AS BIGINT) AS deliveries, CAST(loads AS BIGINT) AS loads,
+       CAST(rejected AS BIGINT) AS rejected,
+       (SELECT min(g.rule_id) FROM g WHERE g.txn_id IS NOT DISTINCT FROM k.txn_id
+          AND g.source_system IS NOT DISTINCT FROM k.source_system AND g.load = k.rejecting) AS last_rule,
+       kept.id AS fact_load_run_id, CAST(kept.t AT TIME ZONE 'UTC' AS TIMESTAMP) AS fact_ingestion_time,
+       CASE WHEN kept IS NULL THEN 'rejected' WHEN kept = last THEN 'loaded' ELSE 'outdated' END AS outcome
+FROM k
+"""
+
 # The scheduled clamped job: after run k the cursor is the greatest event time
 # visible at load k that is not after load k's time.
 LATE_ROWS_MISSED = """
@@ -677,4 +695,5 @@ BY_SEQUENCE_JOB = {
     "stream_dq_results": LOAD_RULE_RESULTS,
     "run_reconciliation": LOAD_RECONCILIATION,
     "late_rows_missed": LATE_ROWS_MISSED,
+    "transaction_trace": TRANSACTION_TRACE,
 }

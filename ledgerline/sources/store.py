@@ -234,6 +234,10 @@ class Store:
         """Appends run-log change rows computed as a DataFrame (no driver round trip)."""
         self._insert("run_log", RUN_LOG_STORED, rows, overwrite=False)
 
+    def append_cursor_rows(self, rows: DataFrame) -> None:
+        """Appends cursor change rows computed as a DataFrame."""
+        self._insert("etl_state", STATE_STORED, rows, overwrite=False)
+
     def run_log_events(self) -> DataFrame:
         return self.table("run_log")
 

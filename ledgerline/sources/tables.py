@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
+from ledgerline.session import new_work_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,6 +44,17 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schemas.loose(schema))
 
 
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
+
+    Later plans start from the files.  They also know their size, so a small
+    table is broadcast from the start instead of meeting shuffled rows.
+    """
+    path = new_work_dir(df.sparkSession, purpose) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan(
     spark: SparkSession,
     folder: str,

@@ -27,6 +27,7 @@ SEQUENCE_JOBS = {
     "stream_dq_results": ("ledgerline.streaming.ingest", "stream_dq_results"),
     "run_reconciliation": ("ledgerline.plans.sequences", "run_reconciliation"),
     "late_rows_missed": ("ledgerline.plans.sequences", "late_rows_missed"),
+    "transaction_trace": ("ledgerline.plans.sequences", "transaction_trace"),
 }
 
 

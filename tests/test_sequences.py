@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from ledgerline.plans import sequences
+from ledgerline.session import new_work_dir
+from ledgerline.sources.store import Store
 from tests.brute import simulate
 from tests.conftest import data_dir
 
@@ -72,3 +74,32 @@ def test_cursor_audit_matches_simulation(spark, scale):
         for lid, ing, n, loaded, b, a in audit
     }
     assert got == want
+
+
+def test_cursor_job_logs_each_run_and_stores_its_cursors(spark, small):
+    store = Store(spark, new_work_dir(spark, "audited"), raw_source=small)
+    sequences.run_cursor_sequence(store, clamped=True)
+    wanted = sequences.cursor_sequence_audit_job(spark, small).orderBy("ingestion_time", "run_id").collect()
+    events = store.run_log_events()
+    assert events.where("status = 'running'").count() == len(wanted)
+    log = store.run_log()
+    assert log.where("status <> 'success'").isEmpty()
+    assert sorted((r.rows_raw, r.rows_quarantine, r.rows_mart) for r in log.collect()) == sorted(
+        (r.rows_read, r.rows_quarantine, r.rows_loaded) for r in wanted
+    )
+    assert [r.last_watermark for r in store.etl_state().collect()] == [wanted[-1].cursor_after]
+    assert store.state_events().count() == sum(r.rows_read > 0 for r in wanted)
+
+
+def test_failed_backfill_is_logged_and_publishes_nothing(spark, small, monkeypatch):
+    store = Store(spark, new_work_dir(spark, "failing"), raw_source=small)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("no dimensions today")
+
+    monkeypatch.setattr(sequences, "write_dimensions", broken)
+    with pytest.raises(RuntimeError):
+        sequences.process_loads(store, store.raw("raw_transactions"), as_of=sequences.AS_OF)
+    outcomes = {(r.status, r.error_message, r.rows_raw) for r in store.run_log().collect()}
+    assert outcomes == {("failed", "no dimensions today", 0)}
+    assert store.published_snapshot() is None
