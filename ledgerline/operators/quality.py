@@ -128,14 +128,15 @@ def _not_future_ok(as_of: Column) -> Column:
     return F.coalesce(F.col("txn_time") <= as_of, F.lit(False))
 
 
-def _needs_merchant() -> Column:
+def needs_merchant() -> Column:
+    """True for card and purchase rows, which must name a known merchant."""
     return F.col("source_system").eqNullSafe(F.lit("CC")) | F.col("txn_type").eqNullSafe(
         F.lit("purchase")
     )
 
 
 def _merchant_ok() -> Column:
-    return ~_needs_merchant() | F.col("__merchant_ok")
+    return ~needs_merchant() | F.col("__merchant_ok")
 
 
 def _as_of_col(as_of) -> Column:
@@ -243,7 +244,7 @@ def failing_rows(batch: DataFrame, keys: MasterKeys, as_of, rule_id: str) -> Dat
         known, key = (keys.accounts, "account_id") if rule_id == "R005" else (keys.channels, "channel_id")
         return staged.join(known, key, "left_anti")
     if rule_id == "R007":
-        return staged.where(_needs_merchant()).join(keys.merchants, "merchant_id", "left_anti")
+        return staged.where(needs_merchant()).join(keys.merchants, "merchant_id", "left_anti")
     checks = {
         "R001": _required_ok(),
         "R002": _amount_ok(),

@@ -476,7 +476,7 @@ def missed_rows(raw: DataFrame, clamped: bool = True) -> DataFrame:
     ).select("run_id", "ingestion_time", "rows", "missed_rows", "cursor_before")
 
 
-def trace_keys(raw: DataFrame, masters: Masters, as_of, pipeline: str) -> DataFrame:
+def trace_keys(raw: DataFrame, masters: Masters, as_of) -> DataFrame:
     """What the load-by-load job made of every delivered (txn_id, source_system).
 
     A first count per key and load shrinks repeated and NULL keys before the
@@ -485,7 +485,7 @@ def trace_keys(raw: DataFrame, masters: Masters, as_of, pipeline: str) -> DataFr
     passed = q.passed_all()
     load = F.struct(*LOAD)
     per_load = (
-        score_loads(extract_full(raw), masters, as_of, pipeline)
+        q.score(extract_full(raw), masters.keys(), as_of, scope=LOAD)
         .groupBy(*q.TXN_KEY, *LOAD)
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -518,6 +518,47 @@ def trace_keys(raw: DataFrame, masters: Masters, as_of, pipeline: str) -> DataFr
     )
 
 
+def masters_in_time(passing: DataFrame, masters: Masters) -> DataFrame:
+    """The passing rows whose masters had been delivered when their run took place (``__as_of``)."""
+    for master, key, needed in (
+        (masters.accounts, "account_id", F.lit(True)),
+        (masters.channels, "channel_id", F.lit(True)),
+        (masters.merchants, "merchant_id", q.needs_merchant()),
+    ):
+        since = master.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("ingestion_time").alias("__since"))
+        in_time = F.coalesce(F.col("__since") <= F.col("__as_of"), F.lit(False))
+        passing = passing.join(since, key, "left").where(~needed | in_time).drop("__since")
+    return passing
+
+
+def compare_facts(raw: DataFrame, masters: Masters, as_of) -> DataFrame:
+    """Transactions in which the scheduled clamped job's fact differs from the load-by-load backfill's.
+
+    A scheduled run knows only the masters delivered by then, the backfill knows all.
+    """
+    loads = write_and_read(loads_table(raw), "loads")
+    _, passing, _ = _cursor_job(raw, loads, masters, True, PIPELINE)
+    scheduled = latest_passing(masters_in_time(passing, masters), [F.col("K").desc()])
+    complete = q.score(extract_full(raw), masters.keys(), as_of, scope=LOAD).where(q.passed_all())
+    backfill = latest_passing(complete, [F.col("ingestion_time").desc(), F.col("run_id").desc()])
+
+    values = F.struct("txn_time", "amount", "currency_std", "txn_type", "status")
+    both = scheduled.select(*q.TXN_KEY, values.alias("s")).join(
+        backfill.select(*q.TXN_KEY, values.alias("b")), list(q.TXN_KEY), "full"
+    )
+    difference = F.when(F.col("s").isNull(), "missing").when(F.col("b").isNull(), "extra").otherwise("changed")
+    return both.where(~F.col("s").eqNullSafe(F.col("b"))).select(
+        *q.TXN_KEY,
+        difference.alias("difference"),
+        F.col("s.txn_time").alias("scheduled_time"),
+        F.col("b.txn_time").alias("backfill_time"),
+        F.col("s.amount").alias("scheduled_amount"),
+        F.col("b.amount").alias("backfill_amount"),
+        F.col("s.status").alias("scheduled_status"),
+        F.col("b.status").alias("backfill_status"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over delivered tables
 
 
@@ -598,4 +639,10 @@ def late_rows_missed(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered transaction key: its deliveries, its rejections, and the load the fact took it from."""
     raw, masters = _inputs(spark, folder)
-    return trace_keys(raw, masters, AS_OF, PIPELINE)
+    return trace_keys(raw, masters, AS_OF)
+
+
+def mart_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and corrections that the scheduled job lost, against the load-by-load backfill."""
+    raw, masters = _inputs(spark, folder)
+    return compare_facts(raw, masters, AS_OF)

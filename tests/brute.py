@@ -50,8 +50,10 @@ def simulate(raw: pd.DataFrame, accounts, channels, merchants, mode: str, audit:
 
     mode: 'loads' (each load is a batch), 'clamped' or 'default' (cursor job).
     ``audit``, when given, receives one (load run_id, ingestion_time, rows read,
-    rows loaded, cursor before, cursor after) tuple per run.
+    rows loaded, cursor before, cursor after) tuple per run.  The master keys are
+    sets, or dicts from key to first delivery, which a run knows from then on.
     """
+    masters = (accounts, channels, merchants)
     loads = raw[["ingestion_time", "run_id"]].drop_duplicates().sort_values(["ingestion_time", "run_id"])
     fact = {}
     cursor = None
@@ -63,12 +65,13 @@ def simulate(raw: pd.DataFrame, accounts, channels, merchants, mode: str, audit:
             visible = raw[raw.ingestion_time <= ing]
             batch = visible if cursor is None else visible[visible.txn_time > cursor]
             as_of = ing
+        known = [{m for m, t in keys.items() if t <= ing} if isinstance(keys, dict) else keys for keys in masters]
         before = cursor
         loaded = 0
         keys = [(_none(a), _none(b)) for a, b in zip(batch.txn_id, batch.source_system)]
         key_count = pd.Series(keys, dtype=object).value_counts().to_dict() if keys else {}
         for row in batch.to_dict("records"):
-            if passes(row, as_of, accounts, channels, merchants, key_count):
+            if passes(row, as_of, *known, key_count):
                 loaded += 1
                 fact[(row["txn_id"], row["source_system"])] = (
                     row["txn_time"],

@@ -103,3 +103,34 @@ def test_failed_backfill_is_logged_and_publishes_nothing(spark, small, monkeypat
     outcomes = {(r.status, r.error_message, r.rows_raw) for r in store.run_log().collect()}
     assert outcomes == {("failed", "no dimensions today", 0)}
     assert store.published_snapshot() is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_drift_is_the_difference_of_both_simulations(spark, scale):
+    folder = data_dir(scale)
+    raw = pd.read_parquet(f"{folder}/raw_transactions.parquet")
+
+    def first_seen(name, col):
+        master = pd.read_parquet(f"{folder}/{name}.parquet", columns=[col, "ingestion_time"])
+        return master.dropna(subset=[col]).groupby(col).ingestion_time.min().to_dict()
+
+    since = [
+        first_seen(*m)
+        for m in (("raw_accounts", "account_id"), ("raw_channels", "channel_id"), ("raw_merchants", "merchant_id"))
+    ]
+    scheduled = simulate(raw, *since, "clamped")
+    backfill = simulate(raw, *_masters(folder), "loads")
+    expected = {}
+    for key in scheduled.keys() | backfill.keys():
+        s, b = scheduled.get(key), backfill.get(key)
+        if s is None or b is None or s[:5] != b[:5]:
+            kind = "missing" if s is None else "extra" if b is None else "changed"
+            expected[key] = (kind, s and s[1], b and b[1], s and s[4], b and b[4])
+    drift = sequences.mart_drift(spark, folder).collect()
+    assert expected and len(drift) == len(expected)
+    assert {
+        (r.txn_id, r.source_system): (
+            r.difference, r.scheduled_amount, r.backfill_amount, r.scheduled_status, r.backfill_status
+        )
+        for r in drift
+    } == expected
