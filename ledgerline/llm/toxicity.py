@@ -28,8 +28,8 @@ TEXTS_PER_CLASS = 8_000
 FACTORS = 8
 PASSES = 12
 BATCH = 256
-#: Terms count if so many fitted texts have them, and if these are toxic so many
-#: times as often as all texts, by at least so many standard deviations.
+#: Terms count if so many fitted texts have them, and if toxic texts have them so many
+#: times as often as clean ones, by at least so many standard deviations.
 LEAST_TEXTS = 4
 LEAST_LIFT = 5.0
 LEAST_DEVIATION = 4.0
@@ -72,7 +72,9 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, seed: in
     among = toxic.mean() if len(toxic) else 0.0
     bad = np.bincount(np.concatenate([*[t for t, y in zip(texts, toxic) if y], np.zeros(0, np.int32)]), minlength=size)
     spread = np.sqrt(seen * among * (1 - among)) + 1e-9
-    known = (seen >= LEAST_TEXTS) & (bad - seen * among >= LEAST_DEVIATION * spread) & (bad >= LEAST_LIFT * among * seen)
+    # Rates within each class do not depend on how many texts of each were drawn.
+    lifted = bad * (1 - among) >= LEAST_LIFT * (seen - bad) * among
+    known = (seen >= LEAST_TEXTS) & (bad - seen * among >= LEAST_DEVIATION * spread) & lifted
     machine = FactorizationMachine(
         float(np.log((share + 1e-3) / (1 - share + 1e-3))),
         np.zeros(size, np.float32),

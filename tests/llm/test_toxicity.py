@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm.language import held_out
-from ledgerline.llm.toxicity import FactorizationMachine, learn_toxicity, terms, toxicity_of
+from ledgerline.llm.toxicity import FactorizationMachine, fit, learn_toxicity, terms, toxicity_of
 from tests.conftest import data_dir
 
 
@@ -17,6 +17,20 @@ def test_value_is_the_sum_over_pairs():
         assert np.isclose(value, 0.3 + machine.weights[features].sum() + pairs)
 
 
+def made_up(rng, marks: list[str]) -> list[np.ndarray]:
+    """Terms of made-up texts, each of 12 ordinary words and one of ``marks``."""
+    return [terms(" ".join([*(f"word{k}" for k in rng.integers(0, 300, 12)), mark])) for mark in marks]
+
+
+def test_as_many_toxic_as_clean_texts():
+    rng = np.random.default_rng(3)
+    toxic = np.arange(16_000) % 2
+    texts = made_up(rng, [f"insult{i % 7}" if y else f"other{i % 7}" for i, y in enumerate(toxic)])
+    machine = fit(texts, toxic.astype(float), np.ones(len(texts)))
+    assert min(machine.score(t) for t in made_up(rng, ["insult3"] * 100)) > 0.5
+    assert max(machine.score(t) for t in made_up(rng, ["other3"] * 100)) <= 0.5
+
+
 def test_held_out_documents(spark):
     large = data_dir("sf0.1")
     docs = spark.read.parquet(f"{large}/documents.parquet")
