@@ -26,13 +26,15 @@ STEMS = (4, 5)
 #: Labelled texts of each class that the machine is fitted on, at most.
 TEXTS_PER_CLASS = 8_000
 FACTORS = 8
-PASSES = 12
+#: Passes over the texts that fit weights alone, then weights and vectors.
+WEIGHT_PASSES = 12
+VECTOR_PASSES = 6
 BATCH = 256
-#: Terms count if so many fitted texts have them, and if toxic texts have them so many
-#: times as often as clean ones, by at least so many standard deviations.
+#: Terms count if so many fitted texts have them.
 LEAST_TEXTS = 4
-LEAST_LIFT = 5.0
-LEAST_DEVIATION = 4.0
+#: A weight or vector leaves zero if its pull exceeds so many standard deviations of chance.
+WEIGHT_DEVIATIONS = 2.0
+VECTOR_DEVIATIONS = 4.0
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -63,27 +65,34 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
+def _shrunk(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """``values`` moved towards zero, and no further."""
+    return np.sign(values) * np.maximum(np.abs(values) - by, 0)
+
+
 def fit(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fits the machine to the features and labels of texts by AdaGrad steps on the log-loss."""
+    """Fits the machine to the features and labels of texts by AdaGrad steps on the log-loss.
+
+    Every term that is frequent enough takes part, as words that say nothing by
+    themselves can tell much together.  What chance alone would pull a term by
+    is held against it at each step, so that only telling terms and pairs stay.
+    """
     size = 1 << TERM_BITS
     rng = np.random.default_rng(seed)
     seen = np.bincount(np.concatenate([*texts, np.zeros(0, np.int32)]), minlength=size)
     share = np.average(toxic, weights=weight) if len(toxic) else 0.0
-    among = toxic.mean() if len(toxic) else 0.0
-    bad = np.bincount(np.concatenate([*[t for t, y in zip(texts, toxic) if y], np.zeros(0, np.int32)]), minlength=size)
-    spread = np.sqrt(seen * among * (1 - among)) + 1e-9
-    # Rates within each class do not depend on how many texts of each were drawn.
-    lifted = bad * (1 - among) >= LEAST_LIFT * (seen - bad) * among
-    known = (seen >= LEAST_TEXTS) & (bad - seen * among >= LEAST_DEVIATION * spread) & lifted
-    machine = FactorizationMachine(
-        float(np.log((share + 1e-3) / (1 - share + 1e-3))),
-        np.zeros(size, np.float32),
-        (rng.normal(0, 0.02, (size, FACTORS)) * known[:, None]).astype(np.float32),
-    )
+    spread = np.sqrt(np.mean((weight * (toxic - share)) ** 2)) if len(toxic) else 0.0
+    chance = spread / np.sqrt(np.maximum(seen, 1))
+    known = seen >= LEAST_TEXTS
+    vectors = (rng.normal(0, 0.02, (size, FACTORS)) * known[:, None]).astype(np.float32)
+    bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+    machine = FactorizationMachine(bias, np.zeros(size, np.float32), np.zeros_like(vectors))
     texts = [t[known[t]] for t in texts]
     use = np.array([i for i, t in enumerate(texts) if len(t)], np.int64)
-    steps, turns = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
-    for _ in range(PASSES):
+    steps, turns = np.ones(size), np.ones((size, FACTORS))
+    for turn in range(WEIGHT_PASSES + VECTOR_PASSES):
+        if turn == WEIGHT_PASSES:
+            machine.vectors = vectors
         rng.shuffle(use)
         for at in range(0, len(use), BATCH):
             rows = use[at : at + BATCH]
@@ -92,16 +101,24 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, seed: in
             margin = machine.margins(features, first)
             slope = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[rows]) * weight[rows]
             each = np.repeat(slope, sizes)
-            touched, spot = np.unique(features, return_inverse=True)
-            slopes = np.bincount(spot, each, len(touched)) + 2e-3 * machine.weights[touched]
+            touched, spot, times = np.unique(features, return_inverse=True, return_counts=True)
+            by_chance = chance[touched] * times
+            slopes = np.bincount(spot, each, len(touched))
             steps[touched] += slopes**2
-            machine.weights[touched] -= 0.1 * slopes / np.sqrt(steps[touched])
+            rate = 0.1 / np.sqrt(steps[touched])
+            machine.weights[touched] = _shrunk(machine.weights[touched] - rate * slopes, rate * WEIGHT_DEVIATIONS * by_chance)
+            if turn < WEIGHT_PASSES:
+                continue
             own = machine.vectors[features]
             others = np.repeat(np.add.reduceat(own, first), sizes, axis=0) - own
+            usual = np.sqrt((others**2).mean(0))
             for f in range(FACTORS):
-                turn = np.bincount(spot, each * others[:, f], len(touched)) + 2e-3 * machine.vectors[touched, f]
-                turns[touched, f] += turn**2
-                machine.vectors[touched, f] -= 0.02 * turn / np.sqrt(turns[touched, f])
+                slopes = np.bincount(spot, each * others[:, f], len(touched))
+                turns[touched, f] += slopes**2
+                rate = 0.05 / np.sqrt(turns[touched, f])
+                machine.vectors[touched, f] = _shrunk(
+                    machine.vectors[touched, f] - rate * slopes, rate * VECTOR_DEVIATIONS * usual[f] * by_chance
+                )
     return machine
 
 

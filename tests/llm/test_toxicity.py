@@ -28,7 +28,17 @@ def test_as_many_toxic_as_clean_texts():
     texts = made_up(rng, [f"insult{i % 7}" if y else f"other{i % 7}" for i, y in enumerate(toxic)])
     machine = fit(texts, toxic.astype(float), np.ones(len(texts)))
     assert min(machine.score(t) for t in made_up(rng, ["insult3"] * 100)) > 0.5
-    assert max(machine.score(t) for t in made_up(rng, ["other3"] * 100)) <= 0.5
+    assert max(machine.score(t) for t in made_up(rng, ["other3"] * 100)) < 0.5
+
+
+def test_only_a_pair_of_ordinary_words_tells():
+    """Each of the four words is as common in clean texts as in toxic ones."""
+    rng = np.random.default_rng(4)
+    toxic, clean = ["those people", "these things"], ["those things", "these people"]
+    texts = made_up(rng, (toxic + clean) * 750)
+    machine = fit(texts, np.array([1.0, 1.0, 0.0, 0.0] * 750), np.ones(len(texts)))
+    assert np.mean([machine.score(t) > 0.5 for t in made_up(rng, toxic * 100)]) > 0.95
+    assert np.mean([machine.score(t) > 0.5 for t in made_up(rng, clean * 100)]) < 0.05
 
 
 def test_held_out_documents(spark):
