@@ -108,6 +108,11 @@ def _hashes(keys: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64)[::2].copy()
 
 
+def _filter(stored: pd.DataFrame) -> CuckooFilter:
+    """The filter in the only row of ``stored``."""
+    return CuckooFilter(np.frombuffer(stored["filter"].iloc[0], np.uint16).reshape(-1, CuckooFilter.SLOTS).copy())
+
+
 @dataclass
 class LineIndex:
     """Which document holds which line: ``references(shard, key, doc_id)`` and ``filters(shard, filter)``.
@@ -139,37 +144,38 @@ class LineIndex:
         rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(keys(F.col("text"))).alias("key"))
         return rows.select(F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard"), "key", "doc_id").distinct()
 
+    def _known(self, keys: DataFrame) -> DataFrame:
+        """Those of the distinct ``keys(shard, key)`` that the filters may hold."""
+
+        def ask(new: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
+            if not len(new) or not len(old):
+                return new[:0]
+            return new[_filter(old).has(_hashes(new["key"]))]
+
+        return keys.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(ask, "shard int, key binary")
+
     def _update(self, keys: DataFrame, forget: bool) -> DataFrame:
-        """Applies distinct ``keys(shard, key)`` to the filters: ``shard, key, known, filter``.
+        """The filters with distinct ``keys(shard, key)`` added or forgotten; one that ran full is empty.
 
-        ``known`` tells which keys the old filter may hold.  The new filter
-        stands in one more row per shard, without a key.
+        Filters only forget rightly what was added once.  So keys to add must be
+        in no reference yet, and are added even if the filter says it has them.
         """
 
         def change(new: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
             shard = (new if len(new) else old)["shard"].iloc[0]
             hashes = _hashes(new["key"])
-            filter_ = CuckooFilter(np.zeros((1, CuckooFilter.SLOTS), np.uint16))
-            if len(old):
-                filter_.buckets = np.frombuffer(old["filter"].iloc[0], np.uint16).reshape(-1, CuckooFilter.SLOTS).copy()
-            known = filter_.has(hashes)
-            state = None
-            if forget:
-                filter_.remove(hashes)
-            elif not len(old):
+            fits = True
+            if not len(old):
                 filter_ = CuckooFilter.of(hashes)
-            elif not filter_.add(hashes[~known]):
-                # Full: readers rebuild it from the exact references.
-                state = b""
-            state = filter_.buckets.tobytes() if state is None else state
-            rows = pd.DataFrame({"shard": shard, "key": new["key"], "known": known, "filter": None})
-            return pd.concat([rows, pd.DataFrame({"shard": [shard], "key": [None], "known": [False], "filter": [state]})])
-
-        return (
-            keys.groupBy("shard")
-            .cogroup(self.filters.groupBy("shard"))
-            .applyInPandas(change, "shard int, key binary, known boolean, filter binary")
-        )
+            else:
+                filter_ = _filter(old)
+                if forget:
+                    filter_.remove(hashes)
+                else:
+                    fits = filter_.add(hashes)
+            return pd.DataFrame({"shard": [shard], "filter": [filter_.buckets.tobytes() if fits else b""]})
+
+        return keys.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(change, "shard int, filter binary")
 
     def add(self, docs: DataFrame) -> tuple[LineIndex, DataFrame]:
         """The index with ``docs`` added, and ``key, n_docs, last_doc`` of every key in them.
@@ -177,29 +183,30 @@ class LineIndex:
         Counts cover old and new documents.  Adding a document again changes nothing.
         """
         new = settle(self.references_of(docs), "line-references")
-        keys = new.groupBy("shard", "key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        asked = settle(self._update(keys.select("shard", "key"), forget=False), "line-filters")
-        known = asked.where("known").select("shard", "key")
-        old = self.references.join(known, ["shard", "key"], "left_semi")
-        both = new.union(old).distinct() if not self.is_empty() else new
+        keys = new.select("shard", "key").distinct()
+        both = references = new
+        if not self.is_empty():
+            old = settle(self.references.join(self._known(keys), ["shard", "key"], "left_semi"), "line-references")
+            keys = keys.join(old, ["shard", "key"], "left_anti")
+            both = new.union(old).distinct()
+            references = settle(self.references.union(new).distinct(), "line-references")
         counts = both.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        references = new if self.is_empty() else settle(self.references.union(new).distinct(), "line-references")
-        return LineIndex(references, self._filters(asked, references), self.shards), counts
+        made = settle(self._update(keys, forget=False), "line-filters")
+        return LineIndex(references, self._filters(made, references), self.shards), counts
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:
         """The index without the documents in ``doc_ids(doc_id)``."""
         gone = self.references.join(doc_ids, "doc_id", "left_semi").select("shard", "key").distinct()
         references = settle(self.references.join(doc_ids, "doc_id", "left_anti").select("shard", "key", "doc_id"), "line-references")
         lost = gone.join(references, ["shard", "key"], "left_anti")
-        asked = settle(self._update(lost, forget=True), "line-filters")
-        return LineIndex(references, self._filters(asked, references), self.shards)
+        made = settle(self._update(lost, forget=True), "line-filters")
+        return LineIndex(references, self._filters(made, references), self.shards)
 
     def is_empty(self) -> bool:
         return self.references.isEmpty()
 
-    def _filters(self, asked: DataFrame, references: DataFrame) -> DataFrame:
+    def _filters(self, made: DataFrame, references: DataFrame) -> DataFrame:
         """The new filter of every shard; one that ran full is built anew from its references."""
-        made = asked.where("filter IS NOT NULL").select("shard", "filter")
         full = made.where(F.length("filter") == 0).select("shard")
         if full.isEmpty():
             return made

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from ledgerline.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines
+from ledgerline.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines, line_keys
 
 
 def plain(docs: dict[int, str | None], stored: dict[int, str | None] | None = None) -> dict:
@@ -70,6 +70,25 @@ def test_additions_and_deletions(spark):
     assert result(drop_repeated_lines(frame(spark, third), index)[1]) == plain(third, stored)
 
 
+def test_lines_with_equal_marks(spark):
+    """Forgetting a line leaves another one known that has the same mark in the filter."""
+    seen: dict[int, str] = {}
+    for i in range(100_000):
+        line = f"a line of some length, number {i}"
+        mark = int.from_bytes(line_keys([line])[0][6:8], "little") | 1
+        if mark in seen:
+            break
+        seen[mark] = line
+    first, second = seen[mark], line
+    index, _ = drop_repeated_lines(frame(spark, {1: first, 2: first}), LineIndex.empty(spark, shards=1))
+    index, _ = drop_repeated_lines(frame(spark, {3: second}), index)
+    index = index.remove(spark.createDataFrame([(3,)], "doc_id long"))
+    _, got = drop_repeated_lines(frame(spark, {4: first, 5: "another"}), index)
+    assert result(got) == plain({4: first, 5: "another"}, {1: first, 2: first})
+    _, got = drop_repeated_lines(frame(spark, {4: first, 5: first}), index)
+    assert result(got) == plain({4: first, 5: first}, {1: first, 2: first})
+
+
 def test_odd_rows(spark):
     line = "a line that three documents hold"
     rows = [(1, line), (1, line), (2, line), (None, line), (None, None), (3, line + "\n" + line)]
