@@ -32,6 +32,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that no reader sees.
 UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas svg math datalist select".split())
+#: Elements that may stand in a head; any other, and text, ends one that is still open.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements on lines of their own; those of the second set also stand between blank lines.
 BLOCK = frozenset(
     "address article aside body center details dd dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -153,6 +155,8 @@ class Page:
         self.open = [Element("", False, False, self.top)]
 
     def start(self, name: str, rest: str) -> None:
+        if self.open[-1].name == "head" and name not in HEAD_PARTS:
+            self._pop()
         if name in IMPLIED_ENDS:
             ends, until = IMPLIED_ENDS[name]
             self._close_among(ends, until)
@@ -196,6 +200,8 @@ class Page:
                 return
 
     def text(self, words: str) -> None:
+        if self.open[-1].name == "head" and words.strip(" \t\n\r\f"):
+            self._pop()
         if not self.open[-1].hidden:
             self.open[-1].layout.text(words, self.open[-1].exact)
 

@@ -26,6 +26,9 @@ from ledgerline.llm.markup import render, visible_text
         ("<script>if (a<b) '</p>'</script><style>p{}</style><!-- <p>no -->yes<title>no</title>", "yes"),
         ("<a title='x > y'>link</a> 1 < 2 </b></div>", "link 1 < 2"),
         ("<script>never closed <p>no", ""),
+        ("<head><title>T</title><p>Text", "Text"),
+        ("<html><head>\n<meta name=a><style>p{}</style>\nBare <b>text</b></html>", "Bare text"),
+        ("<head><noscript><p>no</p></noscript><title>T</title></head><body>Text", "Text"),
         ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
     ],
 )
