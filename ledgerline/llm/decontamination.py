@@ -12,6 +12,9 @@ edits per item word of it.  Three steps lead there:
   the walks are repeated until ``recall`` is reached.
 * The exact edit distance decides on every pair that met.
 
+Items of a few words are found only word for word.  In scripts written without
+blanks between words, every character counts as a word.
+
 Benchmark items are searched in blocks of bounded size, each against all texts.
 """
 
@@ -32,7 +35,15 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 
 WORD = re.compile(r"\w+")
-#: Items with fewer words say too little to identify a text.
+#: Letters of scripts without blanks: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ebd\u0ec0-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af"
+)
+UNSPACED_LETTER = re.compile(f"[{UNSPACED}]")
+MIXED_WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+#: Items with fewer words are found only word for word.
 LEAST_WORDS = 5
 #: Characters of benchmark text searched in one pass; bounds what is sent to executors.
 BLOCK_CHARS = 4_000_000
@@ -46,11 +57,31 @@ PIECE_CHARS = 1 << 22
 WINDOWS_AT_ONCE = 1 << 15
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case words of ``text``; single characters in scripts without blanks."""
+    text = text.lower()
+    return (MIXED_WORD if not text.isascii() and UNSPACED_LETTER.search(text) else WORD).findall(text)
+
+
+def runs_of(ids: np.ndarray, words: int) -> np.ndarray:
+    """A number for every so many words in a row."""
+    out = np.zeros(max(0, len(ids) - words + 1), np.uint64)
+    for k in range(words):
+        out = (out ^ ids[k : k + len(out)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
+
 def allowed_edits(words: int, similarity: float) -> int:
     """Word edits that an item of so many words may have; none in the shortest items."""
     return int(words * (1 - similarity) + 1e-9) if words > LEAST_WORDS else 0
 
 
+def _cuts_word(text: str, at: int) -> bool:
+    """Whether a cut before character ``at`` goes through a word."""
+    return at < len(text) and WORD.fullmatch(text, at - 1, at + 1) is not None
+
+
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
     """The fewest word edits between ``item`` and any part of ``text``."""
     steps = np.arange(len(text) + 1)
@@ -79,13 +110,18 @@ class ItemIndex:
     def __post_init__(self) -> None:
         self.items = []
         for text in self.texts:
-            found = WORD.findall((text or "").lower())
+            found = words_of(text or "")
             self.items.append(np.array([self.words.setdefault(w, len(self.words) + 1) for w in found], np.int64))
-        keep = [i for i, item in enumerate(self.items) if len(item) >= LEAST_WORDS]
+        keep = [i for i, item in enumerate(self.items) if len(item)]
         self.ids, self.items = [self.ids[i] for i in keep], [self.items[i] for i in keep]
         self.walks = math.ceil(math.log(1 - self.recall) / math.log(1 - AGREEING**SAMPLED))
         self.longest = max((len(t or "") for t in self.texts), default=0)
-        triples = [self._triples(item) for item in self.items]
+        #: Items of a few words: by their number of words and :func:`runs_of` them.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, item in enumerate(self.items):
+            if len(item) < LEAST_WORDS:
+                self.short.setdefault(len(item), {}).setdefault(int(runs_of(item, len(item))[0]), []).append(i)
+        triples = [self._triples(item) for item in self.items if len(item) >= LEAST_WORDS]
         self.triples = np.unique(np.concatenate(triples)) if triples else np.zeros(1, np.int64)
         #: Items of similar length form a class: shortest length, walk steps, and least shared triples.
         self.classes = []
@@ -141,7 +177,13 @@ class ItemIndex:
         for i, text in enumerate(texts):
             text = text or ""
             for at in range(0, len(text), PIECE_CHARS):
-                ids, starts = self._windows(text[at : at + PIECE_CHARS + 2 * self.longest])
+                end = at + PIECE_CHARS + 2 * self.longest
+                ids = np.fromiter(map(self.words.get, words_of(text[at:end]), repeat(0)), np.int64)
+                # Words cut at an end of the piece stand whole in the next one or the last.
+                ids = ids[int(at > 0 and _cuts_word(text, at)) : len(ids) - int(_cuts_word(text, end))]
+                for item in self._short_items(ids):
+                    found[i][item] = 0
+                starts = self._windows(ids)
                 if any(map(len, starts)):
                     waiting.append((i, ids, starts))
                     windows += sum(map(len, starts))
@@ -151,16 +193,24 @@ class ItemIndex:
         self._decide(waiting, found)
         return found
 
-    def _windows(self, text: str) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The numbered words of ``text``, and per class where windows with enough shared triples start."""
-        ids = np.fromiter(map(self.words.get, WORD.findall(text.lower()), repeat(0)), np.int64)
+    def _short_items(self, ids: np.ndarray) -> list[int]:
+        """The items of a few words that stand in the numbered words of a text."""
+        found = []
+        for words, items in self.short.items():
+            runs = runs_of(ids, words)
+            for run in np.unique(runs[np.isin(runs, np.fromiter(items, np.uint64, len(items)))]).tolist():
+                found += items[run]
+        return found
+
+    def _windows(self, ids: np.ndarray) -> list[np.ndarray]:
+        """Per class, where windows with enough shared triples start in the numbered words of a text."""
         triples = self._triples(ids)
         live = np.flatnonzero(triples >= 0)
         if len(live):
             there = np.minimum(np.searchsorted(self.triples, triples[live]), len(self.triples) - 1)
             live = live[self.triples[there] == triples[live]]
         if not len(live):
-            return ids, []
+            return []
         hits = np.zeros(len(ids) + 1, np.int64)
         hits[live + 1] = 1
         hits = np.cumsum(hits)
@@ -174,7 +224,7 @@ class ItemIndex:
             first = np.flatnonzero((np.cumsum(reach)[:-1] > 0) & (ids > 0))
             until = np.minimum(first + high, len(ids))
             starts.append(first[hits[until] - hits[first] >= shared])
-        return ids, starts
+        return starts
 
     def _decide(self, waiting: list, found: list[dict[int, int]]) -> None:
         """Embeds the waiting windows, and checks each text against the items its windows meet."""

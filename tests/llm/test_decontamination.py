@@ -56,6 +56,13 @@ def test_finds_what_brute_force_finds():
     assert {k for k, e in near.items() if e == 0} <= set(found)
 
 
+def test_items_without_blanks_and_short_items():
+    chinese = "水在标准大气压下的沸点是多少摄氏度，请选择正确的答案"
+    index = ItemIndex([0, 1, 2], [chinese, "Who wrote Hamlet?", "沸点"])
+    texts = ["问题：" + chinese + "。", chinese.replace("多少", "几"), "who wrote  HAMLET", "who wrote Hamlets", "who never wrote Hamlet", "沸水"]
+    assert index.search(texts) == [{0: 0, 2: 0}, {0: 2, 2: 0}, {1: 0}, {}, {}, {}]
+
+
 def test_rows(spark):
     rng = random.Random(2)
     items = [" ".join(sentence(rng, 30)) for _ in range(4)]
@@ -70,11 +77,11 @@ def test_rows(spark):
     for size in (4_000_000, 100):
         got = find_items(docs, benchmark, block_chars=size).collect()
         assert sorted(map(tuple, got), key=str) == sorted(
-            [(1, 0, 0), (1, 7, 0), (1, 0, 0), (1, 7, 0), (5, 2, 0), (None, 1, 0), (None, None, 0)], key=str
+            [(1, 0, 0), (1, 7, 0), (1, 0, 0), (1, 7, 0), (4, 10, 0), (5, 2, 0), (None, 1, 0), (None, None, 0)], key=str
         )
         clean = without_items(docs, benchmark, block_chars=size)
         assert clean.columns == docs.columns
-        assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 6]
+        assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 6]
     assert find_items(docs, benchmark.limit(0)).count() == 0
     assert find_items(docs.limit(0), benchmark).count() == 0
     assert WORD.findall("a-b") == ["a", "b"]
