@@ -5,10 +5,12 @@ Each job takes ``(spark, folder)`` for a folder of ``<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, lines, markup, mixing, passages, quality, sharding, simhash, toxicity
+from ledgerline.llm import bpe, decontamination, language, lines, markup, mixing, passages, quality, sharding, simhash, toxicity
 from ledgerline.llm.common import read_corpus
 
 SHARDS = 24
@@ -104,3 +106,19 @@ def passage_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once strings of 400 bytes that stand elsewhere too are removed."""
     kept = passages.drop_repeated_passages(read_corpus(spark, folder, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("sha256").alias("kept_sha256"))
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the text they decode to.
+
+    ``vocabulary`` is a byte-level BPE file; by default that of ``TOKENIZER_DIR``.
+    """
+    words = bpe.Vocabulary.read(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text")
+    encoded = docs.select("doc_id", bpe.token_ids(F.col("text"), words).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.text_of(F.col("ids"), words), 256).alias("decoded_sha256"),
+    )
