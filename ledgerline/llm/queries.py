@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, language, lines, markup, mixing, passages, quality, sharding, simhash, toxicity
+from ledgerline.llm import bpe, decontamination, language, lines, markup, mixing, passages, quality, sharding, simhash, toxicity, whitening
 from ledgerline.llm.common import read_corpus
 
 SHARDS = 24
@@ -122,3 +122,21 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(bpe.text_of(F.col("ids"), words), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """The strongest components of every embedding, one row each, uncorrelated and of variance one."""
+    stored = read_corpus(spark, folder, "embeddings", "vec_id", "embedding").where(whitening.is_finite(F.col("embedding")))
+    vectors = stored.select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    learned = whitening.learn_whitening(vectors.select("x"), components)
+    explained = F.array(*[F.lit(share) for share in learned.explained])
+    found = vectors.select("vec_id", whitening.whitened(F.col("x"), learned).alias("found"))
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(learned.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).cast("double").alias("explained"),
+        F.lit(whitening.identity_error(vectors.select("x"), learned)).alias("identity_error"),
+    )
