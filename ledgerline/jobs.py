@@ -14,7 +14,7 @@ The parameters below are the ones the delivered tables are stated against.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -665,6 +665,30 @@ def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.fact()
 
 
+def quarantine_retry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run, and two weeks later a retry of the rows it quarantined; returns those with both outcomes."""
+    from ledgerline.plans.runs import retry_quarantine, run
+
+    store = _store(spark, folder, "quarantine-retry")
+    first = run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF)
+    _, tested = retry_quarantine(store, first.run_id, AS_OF + timedelta(days=14), PIPELINE)
+    return tested.select(
+        "txn_id",
+        "source_system",
+        "txn_time",
+        "amount",
+        "currency",
+        "account_id",
+        "customer_id",
+        "channel_id",
+        "merchant_id",
+        "txn_type",
+        "status",
+        "rule_before",
+        "rule_after",
+    )
+
+
 # ---------------------------------------------------------------- sinks and layers
 
 

@@ -108,19 +108,22 @@ def fk_exists(batch: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _required_ok() -> Column:
+def required_ok() -> Column:
+    """True where no required field is NULL."""
     ok = F.lit(True)
     for c in REQUIRED:
         ok = ok & F.col(c).isNotNull()
     return ok
 
 
-def _amount_ok() -> Column:
+def amount_ok() -> Column:
+    """True for amounts inside the valid range."""
     a = F.col("amount")
     return F.coalesce((a > F.lit(AMOUNT_LOWER)) & (a < F.lit(AMOUNT_UPPER)), F.lit(False))
 
 
-def _currency_ok() -> Column:
+def currency_ok() -> Column:
+    """True for allowed currencies, by ``currency_std``."""
     return F.coalesce(F.col("currency_std").isin(CURRENCY_ALLOWLIST), F.lit(False))
 
 
@@ -171,9 +174,9 @@ def rule_flags(
     flagged = _mark_in(flagged, keys.channels, "channel_id", "__channel_ok")
     flagged = _mark_in(flagged, keys.merchants, "merchant_id", "__merchant_ok")
     checks = {
-        "ok_R001": _required_ok(),
-        "ok_R002": _amount_ok(),
-        "ok_R003": _currency_ok(),
+        "ok_R001": required_ok(),
+        "ok_R002": amount_ok(),
+        "ok_R003": currency_ok(),
         "ok_R004": _not_future_ok(_as_of_col(as_of)),
         "ok_R005": F.col("__account_ok"),
         "ok_R006": F.col("__channel_ok"),
@@ -246,9 +249,9 @@ def failing_rows(batch: DataFrame, keys: MasterKeys, as_of, rule_id: str) -> Dat
     if rule_id == "R007":
         return staged.where(needs_merchant()).join(keys.merchants, "merchant_id", "left_anti")
     checks = {
-        "R001": _required_ok(),
-        "R002": _amount_ok(),
-        "R003": _currency_ok(),
+        "R001": required_ok(),
+        "R002": amount_ok(),
+        "R003": currency_ok(),
         "R004": _not_future_ok(_as_of_col(as_of)),
     }
     return staged.where(~checks[rule_id])

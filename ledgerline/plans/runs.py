@@ -35,6 +35,7 @@ from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
 from ledgerline.sources.store import Store, next_seq
+from ledgerline.sources.tables import write_and_read
 
 UTC = timezone.utc
 ERROR_LIMIT = 4000
@@ -380,3 +381,21 @@ def _publish(
     new_rows = dm.fact_rows(stg_scored.where(q.passed_all()), dims, run_id, created_at)
     store.write_mart("fact_transactions", snapshot, dm.fact_upsert(fact_before, new_rows))
     return snapshot
+
+
+def retry_quarantine(store: Store, run_id: str, as_of: datetime, pipeline: str = "transactions") -> tuple[RunResult, DataFrame]:
+    """Tests the rows that run ``run_id`` quarantined once more, as a run of its own.
+
+    Rows that pass by now go into the fact.  The others are quarantined under the
+    new run with their present reason, and the old run's entries are removed
+    last, so that a retry that fails loses nothing.  Returns the new run and its
+    rows, each with the first rule it failed before and now (``rule_before``,
+    ``rule_after``).
+    """
+    masters = Masters(*[store.raw(f"raw_{name}") for name in ("customers", "accounts", "merchants", "channels")])
+    held = store.run_rows("quarantine_transactions", run_id).withColumnRenamed("rule_id", "rule_before").drop("fail_reason")
+    scored = q.score(held, masters.keys(), as_of).withColumnRenamed("rule_id", "rule_after")
+    tested = write_and_read(scored.drop("fail_mask", "fail_reason", "currency_std"), "retried")
+    done = run(store, pipeline=pipeline, mode="full", as_of=as_of, batch=extract_full(tested))
+    store.purge_run("quarantine_transactions", run_id)
+    return done, tested

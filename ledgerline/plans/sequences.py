@@ -38,7 +38,7 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
-from ledgerline.plans.runs import ERROR_LIMIT, replace_runs, write_dimensions
+from ledgerline.plans.runs import ERROR_LIMIT, InjectedFailure, replace_runs, write_dimensions
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, next_seq
 from ledgerline.sources.tables import read_raw, write_and_read
@@ -46,15 +46,22 @@ from ledgerline.sources.tables import read_raw, write_and_read
 UTC = timezone.utc
 AS_OF = datetime(2026, 3, 2, tzinfo=UTC)
 PIPELINE = "transactions"
+#: From here on the recovery job lets its next load fail.
+FAILING_SINCE = datetime(2025, 9, 1, tzinfo=UTC)
 LOAD = ("ingestion_time", "run_id")
+RUN_OF_LOAD = ("run_id", "load_time", "load_id", "attempt")
 
 
 # ---------------------------------------------------------------- loads
 
 
-def load_run_id(pipeline: str, load_time: Column, load_id: Column) -> Column:
-    """A deterministic run id (uuid-shaped) for the run that processes one load."""
-    h = F.md5(F.concat_ws("|", F.lit(pipeline), load_id, F.unix_micros(load_time).cast("string")))
+def load_run_id(pipeline: str, load_time: Column, load_id: Column, attempt: int = 1) -> Column:
+    """A deterministic run id (uuid-shaped) for the run that processes one load.
+
+    A new attempt at a load that failed has an id of its own.
+    """
+    again = [F.lit(str(attempt))] if attempt > 1 else []
+    h = F.md5(F.concat_ws("|", F.lit(pipeline), load_id, F.unix_micros(load_time).cast("string"), *again))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),
@@ -79,14 +86,17 @@ def loads_table(raw: DataFrame) -> DataFrame:
 
 @contextmanager
 def audited(store: Store, runs: DataFrame, pipeline: str) -> Iterator[datetime]:
-    """Logs every run of ``runs`` (``run_id``) as running, and as failed if the block raises.
+    """Logs every run of ``runs`` as running, and as failed if the block raises.
 
-    Gives the start time.  The block logs the runs' success itself, with counts.
+    ``runs`` has ``run_id`` and may name the load of each run.  Gives the start time.  The block logs the runs' success itself, with counts.
     """
     start = datetime.now(UTC)
     stamp = F.lit(start).cast("timestamp")
     base = runs.select(
-        "run_id", F.lit(pipeline).alias("pipeline_name"), stamp.alias("start_time"), stamp.alias("created_at")
+        *[c for c in RUN_OF_LOAD if c in runs.columns],
+        F.lit(pipeline).alias("pipeline_name"),
+        stamp.alias("start_time"),
+        stamp.alias("created_at"),
     )
 
     def log(**more) -> None:
@@ -106,7 +116,7 @@ def log_success(store: Store, runs: DataFrame, pipeline: str, start: datetime, s
     """Logs finished runs: ``run_id``, ``watermark_start``, ``watermark_end``, ``rows_raw``, ``rows_quarantine``."""
     store.append_log_rows(
         runs.select(
-            "run_id",
+            *[c for c in RUN_OF_LOAD if c in runs.columns],
             F.lit(pipeline).alias("pipeline_name"),
             F.lit(start).cast("timestamp").alias("start_time"),
             F.lit(datetime.now(UTC)).cast("timestamp").alias("end_time"),
@@ -184,10 +194,10 @@ def count_below(rows: DataFrame, t: str, bounds: DataFrame, b: str, out: str) ->
 # ---------------------------------------------------------------- load-by-load backfill
 
 
-def score_loads(rows: DataFrame, masters: Masters, as_of, pipeline: str) -> DataFrame:
+def score_loads(rows: DataFrame, masters: Masters, as_of, pipeline: str, attempt: int = 1) -> DataFrame:
     """Scores raw rows with every load as its own batch (R008 and suspects per load)."""
     scored = q.score(rows, masters.keys(), as_of, scope=LOAD, suspects=True)
-    return scored.withColumn("__run", load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")))
+    return scored.withColumn("__run", load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id"), attempt))
 
 
 def latest_passing(candidates: DataFrame, order: list[Column]) -> DataFrame:
@@ -203,26 +213,72 @@ def process_loads(
     as_of,
     pipeline: str = PIPELINE,
     created_at: datetime | None = None,
+    attempt: int = 1,
+    fail_after_staging: str | None = None,
 ) -> str:
     """Runs every load in ``rows`` as its own audited run and publishes the mart.
 
     Re-processing a load (a retry, or more rows of it arriving later) replaces
     that run's partitions, so the outcome does not depend on how often or in
     which order loads are processed.  Every run is logged when it starts and
-    when it ends, also if it fails.  Returns the published snapshot id.
+    when it ends, also if it fails.  ``attempt`` numbers the runs for these loads;
+    ``fail_after_staging`` raises that message once the rows are staged, which
+    exercises the failure path.  Returns the published snapshot id.
     """
-    run_ids = write_and_read(
+    own_id = load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id"), attempt)
+    runs = write_and_read(
         rows.select(*LOAD)
         .distinct()
-        .select(load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id")).alias("run_id")),
+        .select(
+            own_id.alias("run_id"),
+            F.col("ingestion_time").alias("load_time"),
+            F.col("run_id").alias("load_id"),
+            F.lit(attempt).alias("attempt"),
+        ),
         "runs",
     )
-    with audited(store, run_ids, pipeline) as start:
-        return _process_loads(store, rows, run_ids, as_of, pipeline, start, created_at or start)
+    with audited(store, runs, pipeline) as start:
+        return _process_loads(
+            store, rows, runs, as_of, pipeline, start, created_at or start, attempt, fail_after_staging
+        )
+
+
+def resume_loads(store: Store, rows: DataFrame, *, as_of, pipeline: str = PIPELINE) -> int:
+    """Processes the loads in ``rows`` that no logged run has finished; returns how many attempts that took.
+
+    A load whose run failed, or never ended, is run again under a new id, and
+    loads that were never tried follow.  Finished loads are left alone.
+    """
+    log = store.run_log("load_time", "load_id", "attempt").where(F.col("pipeline_name") == pipeline)
+    tried = log.where("load_id IS NOT NULL").groupBy("load_time", "load_id").agg(
+        F.max("attempt").alias("tried"), F.bool_or(F.col("status") == "success").alias("done")
+    )
+    loads = rows.select(*LOAD).distinct()
+    found = loads.join(
+        tried, loads["ingestion_time"].eqNullSafe(tried["load_time"]) & loads["run_id"].eqNullSafe(tried["load_id"]), "left"
+    )
+    open_loads = write_and_read(
+        found.where("NOT coalesce(done, false)").select(*LOAD, F.coalesce("tried", F.lit(0)).alias("tried")), "open-loads"
+    )
+    attempts = sorted((r[0] for r in open_loads.select("tried").distinct().collect()), reverse=True)
+    for before in attempts:
+        again = open_loads.where(F.col("tried") == before).select(*LOAD)
+        process_loads(
+            store, rows.join(again, list(LOAD), "left_semi"), as_of=as_of, pipeline=pipeline, attempt=before + 1
+        )
+    return len(attempts)
 
 
 def _process_loads(
-    store: Store, rows: DataFrame, run_ids: DataFrame, as_of, pipeline: str, start: datetime, created_at: datetime
+    store: Store,
+    rows: DataFrame,
+    run_ids: DataFrame,
+    as_of,
+    pipeline: str,
+    start: datetime,
+    created_at: datetime,
+    attempt: int,
+    fail_after_staging: str | None,
 ) -> str:
     masters = Masters(
         store.raw("raw_customers"),
@@ -230,7 +286,7 @@ def _process_loads(
         store.raw("raw_merchants"),
         store.raw("raw_channels"),
     )
-    scored = score_loads(rows, masters, as_of, pipeline)
+    scored = score_loads(rows, masters, as_of, pipeline, attempt)
     staged = to_staging(
         scored,
         F.col("__run"),
@@ -245,6 +301,8 @@ def _process_loads(
     # One writer task per run partition where possible; adaptive execution
     # splits a skewed (very large) run and merges small ones.
     store.replace_run("stg_transactions", staged.hint("rebalance", "run_id"))
+    if fail_after_staging:
+        raise InjectedFailure(fail_after_staging)
     runs = store.table("stg_transactions").join(run_ids, "run_id", "left_semi")
     reason = F.element_at(
         F.create_map(*[x for r, n in q.RULES for x in (F.lit(r), F.lit(n))]), F.col("rule_id")
@@ -270,8 +328,12 @@ def _process_loads(
     # Every key of these loads, also one that no longer passes: its old fact row
     # gives way to the latest load in which it does.
     touched = runs.select(*q.TXN_KEY).distinct()
-    history = store.table("stg_transactions").where(F.col("fail_mask") == 0).join(
-        touched, list(q.TXN_KEY), "left_semi"
+    finished = store.run_log().where("status = 'success'").select("run_id").union(run_ids.select("run_id"))
+    history = (
+        store.table("stg_transactions")
+        .where(F.col("fail_mask") == 0)
+        .join(finished, "run_id", "left_semi")
+        .join(touched, list(q.TXN_KEY), "left_semi")
     )
     last = latest_passing(
         history, [F.col("load_time").desc_nulls_last(), F.col("load_id").desc_nulls_last()]
@@ -285,7 +347,8 @@ def _process_loads(
         F.count_if(F.col("fail_mask") != 0).alias("rows_quarantine"),
         F.max("txn_time").alias("watermark_end"),
     )
-    log_success(store, log.withColumn("watermark_start", F.lit(None).cast("timestamp")), pipeline, start, snapshot)
+    log = log.withColumns({"watermark_start": F.lit(None).cast("timestamp"), "attempt": F.lit(attempt)})
+    log_success(store, log, pipeline, start, snapshot)
     return snapshot
 
 
@@ -325,6 +388,15 @@ def _last_read(rows: DataFrame, hist: DataFrame) -> DataFrame:
     return with_k
 
 
+def rows_read(raw: DataFrame, loads: DataFrame, clamped: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows that the scheduled job reads, each by runs ``v`` to ``K``, and its cursor history."""
+    rows = _with_first_visible(
+        extract_full(raw).withColumnRenamed("run_id", "__load_id"), loads.withColumnRenamed("run_id", "__lid")
+    )
+    hist = write_and_read(cursor_history(rows, loads, clamped), "cursors")
+    return _last_read(rows, hist).where(F.col("K") >= F.col("v")), hist
+
+
 def _cursor_job(
     raw: DataFrame, loads: DataFrame, masters: Masters, clamped: bool, pipeline: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -333,11 +405,7 @@ def _cursor_job(
     A row is read by runs v..K (v: first run that sees it, K: last run whose
     cursor is below its time); it can pass only in run K.
     """
-    rows = _with_first_visible(
-        extract_full(raw).withColumnRenamed("run_id", "__load_id"), loads.withColumnRenamed("run_id", "__lid")
-    )
-    hist = write_and_read(cursor_history(rows, loads, clamped), "cursors")
-    read = _last_read(rows, hist).where(F.col("K") >= F.col("v"))
+    read, hist = rows_read(raw, loads, clamped)
     at = hist.select(
         F.col("k").alias("K"),
         F.col("ingestion_time").alias("__as_of"),
@@ -574,6 +642,42 @@ def load_sequence_run(spark: SparkSession, folder: str) -> DataFrame:
     return store.fact()
 
 
+def load_sequence_recovery(spark: SparkSession, folder: str, failing_since: datetime = FAILING_SINCE) -> DataFrame:
+    """The backfill fails at the first load since a given time and is started again; returns every attempt."""
+    store = Store(spark, new_work_dir(spark, "load-recovery"), raw_source=folder)
+    recover_loads(store, failing_since)
+    return store.run_log("load_time", "load_id", "attempt").select(
+        "run_id",
+        F.col("load_id").alias("load_run_id"),
+        F.col("load_time").alias("ingestion_time"),
+        "attempt",
+        "status",
+        "watermark_end",
+        "rows_raw",
+        "rows_stg",
+        "rows_quarantine",
+        "rows_mart",
+        "error_message",
+    )
+
+
+def recover_loads(store: Store, failing_since: datetime) -> None:
+    """Runs the backfill up to a load that fails after staging, then starts it again."""
+    raw = extract_full(store.raw("raw_transactions"))
+    late = raw.where(F.col("ingestion_time") >= F.lit(failing_since)).select(F.min(F.struct(*LOAD)).alias("load")).select("load.*")
+    failing = write_and_read(late.where("run_id IS NOT NULL"), "failing-load")
+    if not failing.isEmpty():
+        first = failing.select(F.struct(*LOAD)).scalar()
+        before = raw.where(F.struct(*LOAD) < first)
+        if not before.isEmpty():
+            process_loads(store, before, as_of=AS_OF)
+        try:
+            process_loads(store, raw.join(failing, list(LOAD), "left_semi"), as_of=AS_OF, fail_after_staging="the job was stopped")
+        except InjectedFailure:
+            pass
+    resume_loads(store, raw, as_of=AS_OF)
+
+
 def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per load of the load-by-load backfill: rows delivered, quarantined and loaded.
 

@@ -66,6 +66,10 @@ RUN_LOG_STORED = T.StructType(
         T.StructField("seq", T.LongType(), True),
         T.StructField("mart_snapshot", T.StringType(), True),
         T.StructField("read_until", T.TimestampType(), True),
+        # The delivered load that a run processed, and the how manieth run for it this is.
+        T.StructField("load_time", T.TimestampType(), True),
+        T.StructField("load_id", T.StringType(), True),
+        T.StructField("attempt", T.IntegerType(), True),
     ]
 )
 
@@ -244,14 +248,14 @@ class Store:
     def state_events(self) -> DataFrame:
         return self.table("etl_state")
 
-    def run_log(self) -> DataFrame:
-        """The audit log as it stands: the latest change row of every run."""
+    def run_log(self, *more: str) -> DataFrame:
+        """The audit log as it stands: the latest change row of every run, with ``more`` stored columns."""
         w = Window.partitionBy("run_id").orderBy(F.col("seq").desc())
         return (
             self.run_log_events()
             .withColumn("__rn", F.row_number().over(w))
             .where("__rn = 1")
-            .select(*schemas.ETL_RUN_LOG.fieldNames())
+            .select(*schemas.ETL_RUN_LOG.fieldNames(), *more)
         )
 
     def etl_state(self) -> DataFrame:
@@ -291,5 +295,11 @@ class Store:
         cols = MART[name].fieldNames()
         rows.select(*cols).write.mode("errorifexists").parquet(self.path("mart", name, snapshot))
 
+    def write_history(self, name: str, snapshot: str, rows: DataFrame) -> DataFrame:
+        """Writes a table that keeps history beside a mart snapshot, and reads it back."""
+        path = self.path("history", name, snapshot)
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(schemas.loose(rows.schema)).parquet(path)
+
     def fact(self) -> DataFrame:
         return self.mart("fact_transactions")
