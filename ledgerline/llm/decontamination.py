@@ -12,7 +12,9 @@ edits per item word of it.  Three steps lead there:
   the walks are repeated until ``recall`` is reached.
 * The exact edit distance decides on every pair that met.
 
-Items of a few words are found only word for word.  In scripts written without
+Of an item of five words an edit of the middle one leaves no three in a row, so
+such passages are looked up by the other four.  Items with fewer words are found
+only word for word.  In scripts written without
 blanks between words, every character counts as a word.
 
 Benchmark items are searched in blocks of bounded size, each against all texts.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import repeat
@@ -31,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql.functions import arrow_udf, udf
 from pyspark.sql.pandas.types import to_arrow_type
 
 WORD = re.compile(r"\w+")
@@ -63,10 +66,11 @@ def words_of(text: str) -> list[str]:
     return (MIXED_WORD if not text.isascii() and UNSPACED_LETTER.search(text) else WORD).findall(text)
 
 
-def runs_of(ids: np.ndarray, words: int) -> np.ndarray:
-    """A number for every so many words in a row."""
-    out = np.zeros(max(0, len(ids) - words + 1), np.uint64)
-    for k in range(words):
+def runs_of(ids: np.ndarray, places: Iterable[int]) -> np.ndarray:
+    """For every start a number drawn from the words at these places after it."""
+    places = list(places)
+    out = np.zeros(max(0, len(ids) - places[-1]), np.uint64)
+    for k in places:
         out = (out ^ ids[k : k + len(out)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
@@ -74,7 +78,7 @@ def runs_of(ids: np.ndarray, words: int) -> np.ndarray:
 
 def allowed_edits(words: int, similarity: float) -> int:
     """Word edits that an item of so many words may have; none in the shortest items."""
-    return int(words * (1 - similarity) + 1e-9) if words > LEAST_WORDS else 0
+    return int(words * (1 - similarity) + 1e-9) if words >= LEAST_WORDS else 0
 
 
 def _cuts_word(text: str, at: int) -> bool:
@@ -116,11 +120,16 @@ class ItemIndex:
         self.ids, self.items = [self.ids[i] for i in keep], [self.items[i] for i in keep]
         self.walks = math.ceil(math.log(1 - self.recall) / math.log(1 - AGREEING**SAMPLED))
         self.longest = max((len(t or "") for t in self.texts), default=0)
-        #: Items of a few words: by their number of words and :func:`runs_of` them.
-        self.short: dict[int, dict[int, list[int]]] = {}
+        #: Items of a few words: by the places of words in a text, and :func:`runs_of` the words, with the edits that makes.
+        self.short: dict[tuple[int, ...], dict[int, list[tuple[int, int]]]] = {}
         for i, item in enumerate(self.items):
             if len(item) < LEAST_WORDS:
-                self.short.setdefault(len(item), {}).setdefault(int(runs_of(item, len(item))[0]), []).append(i)
+                self._look_up(range(len(item)), item, i, 0)
+            elif len(item) == LEAST_WORDS == 5 and allowed_edits(5, self.similarity):
+                ends = item[[0, 1, 3, 4]]
+                # The middle word is left out, or another stands in its place.
+                self._look_up((0, 1, 2, 3), ends, i, 1)
+                self._look_up((0, 1, 3, 4), ends, i, 1)
         triples = [self._triples(item) for item in self.items if len(item) >= LEAST_WORDS]
         self.triples = np.unique(np.concatenate(triples)) if triples else np.zeros(1, np.int64)
         #: Items of similar length form a class: shortest length, walk steps, and least shared triples.
@@ -140,6 +149,10 @@ class ItemIndex:
                 self.classes.append((low, max(1, shared), keys.ravel()[order], of[order // self.walks]))
             low = high
 
+    def _look_up(self, places: Iterable[int], words: np.ndarray, item: int, edits: int) -> None:
+        run = int(runs_of(words, range(len(words)))[0])
+        self.short.setdefault(tuple(places), {}).setdefault(run, []).append((item, edits))
+
     def _triples(self, ids: np.ndarray) -> np.ndarray:
         """A number for every three words in a row; negative if one is in no item."""
         size = len(self.words) + 1
@@ -181,8 +194,8 @@ class ItemIndex:
                 ids = np.fromiter(map(self.words.get, words_of(text[at:end]), repeat(0)), np.int64)
                 # Words cut at an end of the piece stand whole in the next one or the last.
                 ids = ids[int(at > 0 and _cuts_word(text, at)) : len(ids) - int(_cuts_word(text, end))]
-                for item in self._short_items(ids):
-                    found[i][item] = 0
+                for item, edits in self._short_items(ids):
+                    found[i][item] = min(edits, found[i].get(item, edits))
                 starts = self._windows(ids)
                 if any(map(len, starts)):
                     waiting.append((i, ids, starts))
@@ -193,11 +206,11 @@ class ItemIndex:
         self._decide(waiting, found)
         return found
 
-    def _short_items(self, ids: np.ndarray) -> list[int]:
-        """The items of a few words that stand in the numbered words of a text."""
+    def _short_items(self, ids: np.ndarray) -> list[tuple[int, int]]:
+        """The items of a few words that stand in the numbered words of a text, with their edits."""
         found = []
-        for words, items in self.short.items():
-            runs = runs_of(ids, words)
+        for places, items in self.short.items():
+            runs = runs_of(ids, places)
             for run in np.unique(runs[np.isin(runs, np.fromiter(items, np.uint64, len(items)))]).tolist():
                 found += items[run]
         return found
@@ -307,9 +320,15 @@ def find_items(
 
 
 def without_items(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", **options
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", least_words: int = 1, **options
 ) -> DataFrame:
-    """``docs`` in whose text no benchmark item is found, with the same columns."""
+    """``docs`` in whose text no benchmark item is found, with the same columns.
+
+    Items of fewer than ``least_words`` words are no reason to drop a text: an
+    answer such as a city's name stands in many that have nothing to do with it.
+    """
+    long_enough = udf(lambda text: len(words_of(text or "")) >= least_words, "boolean")
+    benchmark = benchmark.where(long_enough("text"))
     id_type = benchmark.schema[item_col].dataType
     for index in item_blocks(benchmark, item_col, **options):
         docs = docs.where(F.size(items_in(F.col(text_col), index, id_type)) == 0)

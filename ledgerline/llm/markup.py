@@ -12,6 +12,9 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -56,14 +59,18 @@ IMPLIED_ENDS = {
 WALLS = frozenset("td th caption table".split())
 
 
+#: Columns that lines are indented by, and cells padded to, at most; what is longer stays whole but is not aligned.
+WIDEST = 120
+
+
 class Layout:
     """Lines under construction: runs of text, line ends, and blank lines between blocks."""
 
     def __init__(self) -> None:
         self.lines: list[str] = []
-        self.line = ""
+        self.parts: list[str] = []
         self.gap = False
-        self.indent = ""
+        self.indent = 0
         self.mark = ""
 
     def text(self, words: str, exact: bool) -> None:
@@ -71,31 +78,31 @@ class Layout:
             first, *more = words.split("\n")
             self._put(first)
             for line in more:
-                self._flush(keep=True)
+                self.line_end()
                 self._put(line)
             return
         words = BLANKS.sub(" ", words)
-        if not self.line or self.line.endswith(" "):
+        if not self.parts or self.parts[-1].endswith(" "):
             words = words.lstrip(" ")
         self._put(words)
 
     def _put(self, words: str) -> None:
         if words:
-            self.line += words
+            self.parts.append(words)
 
     def _flush(self, keep: bool = False) -> None:
-        line = self.line.rstrip(" ")
+        line = "".join(self.parts).rstrip(" ")
         if line or keep:
             if self.gap and self.lines:
                 self.lines.append("")
             self.gap = False
-            self.lines.append((self.indent + self.mark + line).rstrip(" "))
+            self.lines.append((" " * min(self.indent, WIDEST) + self.mark + line).rstrip(" "))
             if self.mark:
-                self.indent, self.mark = self.indent + " " * len(self.mark), ""
-        self.line = ""
+                self.indent, self.mark = self.indent + len(self.mark), ""
+        self.parts = []
 
     def line_end(self) -> None:
-        self._flush(keep=bool(self.line))
+        self._flush(keep=True)
 
     def block(self, spaced: bool) -> None:
         self._flush()
@@ -104,7 +111,7 @@ class Layout:
     def add(self, lines: list[str]) -> None:
         """Finished lines, such as a table's."""
         for line in lines:
-            self.line = line
+            self.parts = [line]
             self._flush(keep=True)
 
     def done(self) -> list[str]:
@@ -125,7 +132,7 @@ def table_lines(rows: list[list[list[str]]]) -> list[str]:
     wide = [0] * columns
     for row in rows:
         for i, cell in enumerate(row):
-            wide[i] = max([wide[i], *map(width, cell)])
+            wide[i] = max([wide[i], *(w for w in map(width, cell) if w <= WIDEST)])
     out = []
     for row in rows:
         for n in range(max(map(len, row), default=0)):
@@ -142,17 +149,18 @@ class Element:
     hidden: bool
     exact: bool
     layout: Layout
-    outer: tuple[str, str] = ("", "")
+    outer: tuple[int, str] = (0, "")
     items: int = 0
     rows: list[list[list[str]]] = field(default_factory=list)
 
 
 class Page:
-    """Reads tags in order and keeps the open elements."""
+    """Reads tags in order and keeps the open elements, and for every name where those stand."""
 
     def __init__(self) -> None:
         self.top = Layout()
         self.open = [Element("", False, False, self.top)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
 
     def start(self, name: str, rest: str) -> None:
         if self.open[-1].name == "head" and name not in HEAD_PARTS:
@@ -169,35 +177,32 @@ class Page:
             if hidden:
                 return
             if name == "br":
-                layout._flush(keep=True)
+                layout.line_end()
             elif name == "hr":
                 layout.block(spaced=True)
             return
         one = Element(name, hidden, parent.exact or name in ("pre", "textarea"), layout, (layout.indent, layout.mark))
         if not hidden:
             if name in BLOCK or name in SPACED:
-                layout.block(spaced=name in SPACED and not (name in LISTS and any(e.name == "li" for e in self.open)))
+                layout.block(spaced=name in SPACED and not (name in LISTS and self.places["li"]))
             if name == "li":
-                of = next((e for e in reversed(self.open) if e.name in LISTS), parent)
+                of = self.open[self._last(LISTS)] if self._last(LISTS) else parent
                 of.items += 1
                 layout.mark = f"{of.items}. " if of.name == "ol" else "- "
                 one.outer = (layout.indent, "")
             elif name in ("blockquote", "dd"):
-                layout.indent += "  "
+                layout.indent += 2
             elif name == "tr" and (table := self._table()):
                 table.rows.append([])
             elif name in ("td", "th") and self._table():
                 one.layout = Layout()
+        self.places[name].append(len(self.open))
         self.open.append(one)
 
     def end(self, name: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].name == name:
-                while len(self.open) > i:
-                    self._pop()
-                return
-            if self.open[i].name in WALLS and name not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return
+        place = self._last({name})
+        if place and (place >= self._last(WALLS) or name in ("table", "tr", "tbody", "thead", "tfoot")):
+            self._close(place)
 
     def text(self, words: str) -> None:
         if self.open[-1].name == "head" and words.strip(" \t\n\r\f"):
@@ -206,8 +211,7 @@ class Page:
             self.open[-1].layout.text(words, self.open[-1].exact)
 
     def done(self) -> str:
-        while len(self.open) > 1:
-            self._pop()
+        self._close(1)
         return "\n".join(self.top.done()).strip("\n")
 
     def _hides(self, rest: str) -> bool:
@@ -217,22 +221,27 @@ class Page:
         found = {a.lower(): b or c or d for a, b, c, d in ATTRIBUTE.findall(rest)}
         return "hidden" in found or found.get("aria-hidden") == "true" or found.get("type") == "hidden" or bool(HIDING.search(found.get("style", "")))
 
+    def _last(self, names: Iterable[str]) -> int:
+        """The place of the innermost open element of ``names``, 0 if there is none."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=0)
+
     def _table(self) -> Element | None:
-        return next((e for e in reversed(self.open) if e.name == "table"), None)
+        return self.open[self._last({"table"})] if self.places["table"] else None
 
     def _close_among(self, names: set[str], until: frozenset[str] | set[str]) -> None:
         """Closes the outermost open element of ``names`` that is nearer than any of ``until``."""
-        outermost = None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].name in names:
-                outermost = i
-            elif self.open[i].name in until:
-                break
-        while outermost is not None and len(self.open) > outermost:
+        wall = self._last(until)
+        inside = [at[bisect(at, wall)] for at in map(self.places.__getitem__, names) if at and at[-1] > wall]
+        if inside:
+            self._close(min(inside))
+
+    def _close(self, place: int) -> None:
+        while len(self.open) > place:
             self._pop()
 
     def _pop(self) -> None:
         one = self.open.pop()
+        self.places[one.name].pop()
         if one.hidden:
             return
         if one.name in ("td", "th") and (table := self._table()):
@@ -243,7 +252,7 @@ class Page:
         if one.name in BLOCK or one.name in SPACED:
             if one.name == "table":
                 one.layout.add(table_lines(one.rows))
-            spaced = one.name in SPACED and not (one.name in LISTS and any(e.name == "li" for e in self.open))
+            spaced = one.name in SPACED and not (one.name in LISTS and self.places["li"])
             one.layout.block(spaced)
         if one.name in ("li", "blockquote", "dd"):
             one.layout.indent, one.layout.mark = one.outer

@@ -223,6 +223,8 @@ def repeated_edges(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame
     bytes between them, and the outermost ones say all.
     """
     edges = spans.groupBy("name").agg(F.min("n").alias("fewest")).where("fewest = 1").select("name")
+    # Written first, so that Spark can split a very common name in the join.
+    edges = settle(edges, "passage-edges")
     wanted = (
         spans.join(edges, "name", "left_semi")
         .groupBy(F.col("one.key").alias("_key"))
@@ -258,7 +260,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # Rows with equal keys have equal texts, so they may share what is found.
-    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    # Two hashes make the key wide enough for any number of rows.
+    texts = texts.withColumn("key", F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")))
     names = texts.select("key", F.explode(name_positions(F.col("text"), length)).alias("p")).select("key", "p.*")
     names = settle(names, "passage-names")
     # Written first, so that Spark can split a very common name in the join.

@@ -9,11 +9,9 @@ key moves between old shards.  Nothing but the count is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import sum_before
-
 
 def jump_shard(key: Column, shards: int) -> Column:
     """The shard (0 to ``shards - 1``) of ``key``; a NULL key has a shard like any other.
@@ -42,22 +40,36 @@ def jump_shard(key: Column, shards: int) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, key: str = "doc_id", shards: int = 24, buckets: int = 256
+    docs: DataFrame, key: str = "doc_id", shards: int = 24, buckets: int = 256, rounds: int = 64
 ) -> DataFrame:
     """Adds ``shard`` and ``slot``, the place of the row in its shard (gapless from 0).
 
     Rows of a shard stand in an order drawn from their keys.  Rows with equal
-    keys share a shard and take neighbouring slots in any order.  Input columns
-    named ``shard`` or ``slot`` are replaced.  An empty input gives an empty
-    result.
+    keys share a shard and lie evenly apart in it, so that copies of a document
+    are not read one after another; more than ``rounds`` of them share places.
+    Input columns named ``shard`` or ``slot`` are replaced.  An empty input gives
+    an empty result.
     """
-    docs = docs.withColumn("shard", jump_shard(F.col(key), shards))
     draw = F.xxhash64(F.col(key), F.lit("slot"))
-    return sum_before(
-        docs,
-        group="shard",
-        bucket=F.pmod(draw, F.lit(buckets)).cast("int"),
-        order=[draw, F.col(key)],
-        weight=F.lit(1).cast("long"),
-        name="slot",
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """Adds the parts of a shard's order: a bucket, and which of its rows with equal keys stand there."""
+        drawn = rows.withColumn("shard", jump_shard(F.col(key), shards)).withColumn("_drawn", F.pmod(draw, F.lit(buckets)))
+        same = Window.partitionBy("shard", "_drawn", key)
+        copies = F.least(F.count(F.lit(1)).over(same), F.lit(rounds))
+        turn = (F.row_number().over(same.orderBy(draw)) - 1) % copies
+        return drawn.withColumn("_turn", F.struct(copies.alias("of"), turn.alias("at"))).withColumn(
+            "_bucket", F.pmod(F.col("_drawn") + F.floor(F.col("_turn.at") * buckets / F.col("_turn.of")), F.lit(buckets))
+        )
+
+    part = ["shard", "_drawn", "_turn"]
+    sizes = placed(docs.select(key)).groupBy("_bucket", *part).count()
+    earlier = Window.partitionBy("shard").orderBy("_bucket", "_drawn", "_turn").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first")
+    inside = Window.partitionBy(*part).orderBy(draw, key)
+    return (
+        placed(docs)
+        .join(sizes.select(*part, first), part)
+        .withColumn("slot", F.col("_first") + F.row_number().over(inside) - 1)
+        .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
     )

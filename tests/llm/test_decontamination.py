@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from ledgerline.llm.decontamination import WORD, ItemIndex, allowed_edits, edit_distance_within, find_items, without_items
 
@@ -56,6 +57,29 @@ def test_finds_what_brute_force_finds():
     assert {k for k, e in near.items() if e == 0} <= set(found)
 
 
+@pytest.mark.parametrize("lengths", [range(1, 12), range(12, 36), range(36, 71)])
+def test_recall_at_every_item_length(lengths):
+    rng = random.Random(lengths[0])
+    items = [[f"w{rng.randrange(900)}" for _ in range(n)] for n in lengths for _ in range(4)]
+    index = ItemIndex(list(range(len(items))), [" ".join(i) for i in items])
+    missed = total = 0
+    for i, item in enumerate(items):
+        for edits in range(allowed_edits(len(item), 0.8) + 1):
+            passages = [damaged(rng, item, edits) for _ in range(3)]
+            if edits and len(item) == 5:
+                passages += [item[:at] + middle + item[at + 1 :] for at in range(5) for middle in ([], ["x"])]
+            for passage in passages:
+                text = sentence(rng, 20) + passage + sentence(rng, 20)
+                near = plain_distance(item, text)
+                if near <= allowed_edits(len(item), 0.8):
+                    total += 1
+                    found = index.search([" ".join(text)])[0].get(i)
+                    missed += found is None
+                    assert found in (None, near)
+                    assert found is not None or near
+    assert missed <= 0.01 * total
+
+
 def test_items_without_blanks_and_short_items():
     chinese = "水在标准大气压下的沸点是多少摄氏度，请选择正确的答案"
     index = ItemIndex([0, 1, 2], [chinese, "Who wrote Hamlet?", "沸点"])
@@ -82,6 +106,7 @@ def test_rows(spark):
         clean = without_items(docs, benchmark, block_chars=size)
         assert clean.columns == docs.columns
         assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 6]
+    assert {r.doc_id for r in without_items(docs, benchmark, least_words=5).collect()} == {2, 3, 4, 6}
     assert find_items(docs, benchmark.limit(0)).count() == 0
     assert find_items(docs.limit(0), benchmark).count() == 0
     assert WORD.findall("a-b") == ["a", "b"]

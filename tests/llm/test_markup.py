@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,48 @@ def test_layout(page, text):
     assert render(page) == text
 
 
+def made_up(rng: random.Random, depth: int) -> tuple[str, list[str]]:
+    """A made-up fragment and its lines: blocks of one line each, with inline parts."""
+    page, lines, run = "", [], ""
+    for _ in range(rng.randrange(5)):
+        if depth and rng.random() < 0.5:
+            inner, inside = made_up(rng, depth - 1)
+            name = rng.choice(["div", "section", "main"])
+            page += f"<{name}>{inner}</{name}>"
+            lines += [run.strip()] * bool(run.strip()) + inside
+            run = ""
+        else:
+            word = f"w{rng.randrange(100)}"
+            page += rng.choice([f" {word} ", f"<b> {word}</b> ", f"\n<i><u> {word} </u></i>", f" {word}<span hidden>no</span> "])
+            run += f" {word}"
+    return page, lines + [run.strip()] * bool(run.strip())
+
+
+def test_lines_of_nested_blocks():
+    rng = random.Random(1)
+    for _ in range(500):
+        page, lines = made_up(rng, 4)
+        assert render(page) == "\n".join(lines)
+
+
+@pytest.mark.parametrize(
+    "page, last",
+    [
+        ("<div>" * 200_000 + "x", "x"),
+        ("<p><button>" + "<span>" * 100_000 + "<div>" * 100_000 + "x", "x"),
+        ("<blockquote>" * 100_000 + "x", " " * 120 + "x"),
+        ("<ul><li>" * 50_000 + "x", " " * 120 + "- x"),
+        ("<b>a </b>" * 200_000 + "x", "a x"),
+        ("<table><tr><td>" + "long " * 50_000 + "<td>a" + "<tr><td>b<td>c" * 50_000 + "</table>x", "x"),
+    ],
+)
+def test_time_and_size_grow_with_the_page(page, last):
+    start = time.process_time()
+    text = render(page)
+    assert time.process_time() - start < 20
+    assert text.endswith(last.strip()) and len(text) < 10 * len(page)
+
+
 def test_deep_and_long_pages():
     assert render("<div>" * 20000 + "x") == "x"
     assert render("<b " * 50000) == re.sub(" +", " ", "<b " * 50000).strip()

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerline.llm.passages import drop_repeated_passages, sampled_positions
+from ledgerline.llm.queries import passage_duplicates
 
 
 def plain(texts: list[str | None], length: int) -> list[tuple]:
@@ -48,6 +49,13 @@ def test_matches_brute_force(spark, length):
     assert [got[i] for i in range(len(texts))] == plain(texts, length)
 
 
+def test_documents_equal_brute_force(spark, odd):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in passage_duplicates(spark, odd).collect()}
+    assert [got[i] for i in texts] == plain(list(texts.values()), 400)
+    assert sum(n > 0 for _, n, _, _ in got.values()) > 100
+
+
 def test_every_start_has_one_position():
     data = made_up(1)[-1].encode() * 9
     seen = []

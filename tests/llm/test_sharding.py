@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -51,5 +51,20 @@ def test_shard_matches_the_walk_done_by_hand(spark):
     assert [r.s for r in got] == [by_hand(str(i), 24) for i in range(300)]
 
 
+def test_copies_lie_apart(spark):
+    docs = spark.createDataFrame([(i,) for i in range(900) for _ in range(1 + i % 3)] + [(None,)] * 200, "doc_id long")
+    places = defaultdict(list)
+    rows = assign_shards(docs, shards=3).collect()
+    sizes = Counter(r.shard for r in rows)
+    for r in rows:
+        places[r.doc_id].append(r.slot)
+        assert r.slot < sizes[r.shard]
+    assert len({(r.shard, r.slot) for r in rows}) == len(rows) == 2000
+    for key, slots in places.items():
+        slots.sort()
+        if key is not None:
+            assert all(b - a > 50 for a, b in zip(slots, slots[1:]))
+
+
 def test_empty_table(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
