@@ -25,8 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark items."""
-    return decontamination.without_items(docs, read_corpus(spark, folder, "benchmark", "item_id", "text"))
+    """Documents without benchmark items of five words or more."""
+    return decontamination.without_items(docs, read_corpus(spark, folder, "benchmark", "item_id", "text"), least_words=5)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
