@@ -375,11 +375,16 @@ def _publish(
     snapshot = f"{created_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     dims = write_dimensions(store, masters, extracted, created_at, published, snapshot)
 
-    fact_before = store.mart("fact_transactions", published)
-    if replayed:
-        fact_before = fact_before.where(~F.col("run_id").eqNullSafe(F.lit(run_id)))
-    new_rows = dm.fact_rows(stg_scored.where(q.passed_all()), dims, run_id, created_at)
-    store.write_mart("fact_transactions", snapshot, dm.fact_upsert(fact_before, new_rows))
+    passing = stg_scored.where(q.passed_all())
+    new_rows = dm.fact_rows(passing, dims, run_id, created_at)
+    if replayed or published is None:
+        # Rows of the earlier attempt may lie in any bucket.
+        buckets = None
+        fact_before = store.mart("fact_transactions", published).where(~F.col("run_id").eqNullSafe(F.lit(run_id)))
+    else:
+        buckets = store.fact_buckets(passing)
+        fact_before = store.fact_in(published, buckets)
+    store.write_fact(snapshot, dm.fact_upsert(fact_before, new_rows), buckets, published)
     return snapshot
 
 

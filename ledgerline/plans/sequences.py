@@ -325,22 +325,7 @@ def _process_loads(
     snapshot = new_snapshot(created_at)
     dims = write_dimensions(store, masters, rows, created_at, published, snapshot)
 
-    # Every key of these loads, also one that no longer passes: its old fact row
-    # gives way to the latest load in which it does.
-    touched = runs.select(*q.TXN_KEY).distinct()
-    finished = store.run_log().where("status = 'success'").select("run_id").union(run_ids.select("run_id"))
-    history = (
-        store.table("stg_transactions")
-        .where(F.col("fail_mask") == 0)
-        .join(finished, "run_id", "left_semi")
-        .join(touched, list(q.TXN_KEY), "left_semi")
-    )
-    last = latest_passing(
-        history, [F.col("load_time").desc_nulls_last(), F.col("load_id").desc_nulls_last()]
-    )
-    rebuilt = dm.resolve_surrogates(last, dims).select(*dm.FACT_COLUMNS)
-    kept = store.mart("fact_transactions", published).join(touched, list(q.TXN_KEY), "left_anti")
-    store.write_mart("fact_transactions", snapshot, kept.unionByName(rebuilt))
+    _upsert_loads(store, runs, run_ids, dims, published, snapshot)
 
     log = runs.groupBy("run_id", "load_time", "load_id").agg(
         F.count(F.lit(1)).alias("rows_raw"),
@@ -352,6 +337,35 @@ def _process_loads(
     return snapshot
 
 
+def _upsert_loads(
+    store: Store, runs: DataFrame, run_ids: DataFrame, dims: dict[str, DataFrame], published: str | None, snapshot: str
+) -> None:
+    """Gives every key of these runs its row of the latest load in which it passes.
+
+    The fact's own row stands for all earlier loads, so only the buckets of the
+    keys are read and written.  Staged rows of other runs are needed for a key
+    alone whose row came from one of these loads and no longer passes there.
+    """
+    key, order = list(q.TXN_KEY), ["load_time", "load_id"]
+    touched = runs.select(*key).distinct()
+    buckets = store.fact_buckets(touched)
+    before = store.fact_in(published, buckets)
+    stale = before.join(run_ids, "run_id", "left_semi")
+    passing = runs.where(q.passed_all())
+    withdrawn = write_and_read(stale.select(*key).join(passing, key, "left_anti"), "withdrawn")
+    log = store.run_log("load_time", "load_id").where("status = 'success'").select("run_id", *order)
+    if not withdrawn.isEmpty():
+        earlier = store.table("stg_transactions").where(q.passed_all()).join(withdrawn, key, "left_semi")
+        others = earlier.join(log, "run_id", "left_semi").join(run_ids, "run_id", "left_anti")
+        passing = passing.unionByName(others)
+    new = dm.resolve_surrogates(passing, dims).select(*dm.FACT_COLUMNS, *order)
+    old = before.join(run_ids, "run_id", "left_anti").join(log, "run_id", "left").select(*dm.FACT_COLUMNS, *order)
+    last = latest_passing(old.unionByName(new), [F.col(c).desc_nulls_last() for c in order])
+    # Rows of these runs whose keys are gone from the load itself stay, as nothing replaces them.
+    kept = stale.join(touched, key, "left_anti")
+    store.write_fact(snapshot, last.select(*dm.FACT_COLUMNS).unionByName(kept), buckets, published)
+
+
 # ---------------------------------------------------------------- scheduled cursor job
 
 
@@ -463,7 +477,7 @@ def run_cursor_sequence(store: Store, clamped: bool, pipeline: str = PIPELINE) -
         snapshot = new_snapshot(start)
         dims = write_dimensions(store, masters, read.drop("K", "v"), start, None, snapshot)
         last = latest_passing(passing, [F.col("K").desc()])
-        store.write_mart("fact_transactions", snapshot, dm.fact_rows(last, dims, F.col("__run"), start))
+        store.write_fact(snapshot, dm.fact_rows(last, dims, F.col("__run"), start))
 
         runs = write_and_read(run_counts(read, passing, hist), "run-counts")
         cursors = runs.where("rows_read > 0 AND cursor_after IS NOT NULL").select(

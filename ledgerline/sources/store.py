@@ -15,7 +15,10 @@ Layout and write patterns:
 * mart           ``dim_*``, ``fact``        immutable snapshots, one folder per
                                             successful run; the run's success
                                             row names the snapshot, so a failed
-                                            run never publishes mart output
+                                            run never publishes mart output.  The
+                                            fact lies in buckets by key: a snapshot
+                                            holds the buckets its run changed and
+                                            lists where the others lie
 
 The staging and meta tables are registered as external tables of a catalog
 database private to the store, so run partitions are pruned by the catalog.
@@ -30,7 +33,7 @@ import itertools
 import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +99,9 @@ MART = {
     "fact_transactions": schemas.FACT_TRANSACTIONS,
 }
 
+#: Buckets of the fact by key, fixed for the life of a store.
+FACT_BUCKETS = 64
+
 _seq_counter = itertools.count()
 
 
@@ -104,6 +110,10 @@ def next_seq() -> int:
     return time.time_ns() // 1000 * 1000 + next(_seq_counter) % 1000
 
 
+def _fact_bucket() -> Column:
+    return F.pmod(F.xxhash64("txn_id", "source_system"), F.lit(FACT_BUCKETS)).cast("int").alias("bucket")
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -287,6 +297,8 @@ class Store:
             snapshot = self.published_snapshot()
         if snapshot is None:
             return empty(self.spark, MART[name])
+        if name == "fact_transactions":
+            return self.fact_in(snapshot, range(FACT_BUCKETS))
         return self.spark.read.schema(schemas.loose(MART[name])).parquet(
             self.path("mart", name, snapshot)
         )
@@ -295,6 +307,37 @@ class Store:
         cols = MART[name].fieldNames()
         rows.select(*cols).write.mode("errorifexists").parquet(self.path("mart", name, snapshot))
 
+    def _fact_folders(self, snapshot: str) -> dict[int, str]:
+        """Where each bucket of a snapshot's fact lies; buckets without rows are not listed."""
+        listed = self.spark.read.schema("bucket int, folder string").parquet(self.path("mart", "fact_buckets", snapshot))
+        return dict(map(tuple, listed.collect()))
+
+    def fact_in(self, snapshot: str | None, buckets: Iterable[int]) -> DataFrame:
+        """The fact's rows in some buckets at a snapshot, reading nothing else."""
+        folders = {} if snapshot is None else self._fact_folders(snapshot)
+        paths = [f"{folders[b]}/bucket={b}" for b in buckets if b in folders]
+        schema = MART["fact_transactions"]
+        return self.spark.read.schema(schemas.loose(schema)).parquet(*paths) if paths else empty(self.spark, schema)
+
+    def fact_buckets(self, keys: DataFrame) -> list[int]:
+        """The buckets of the fact that hold the given (txn_id, source_system) keys."""
+        return sorted(r[0] for r in keys.select(_fact_bucket()).distinct().collect())
+
+    def write_fact(
+        self, snapshot: str, rows: DataFrame, buckets: Iterable[int] | None = None, published: str | None = None
+    ) -> None:
+        """Writes ``rows`` as the content of ``buckets`` (default: all); the others stay as published."""
+        path = self.path("mart", "fact_transactions", snapshot)
+        bucketed = rows.select(*MART["fact_transactions"].fieldNames(), _fact_bucket())
+        bucketed.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        folders = {}
+        if buckets is not None and published is not None:
+            folders = {b: f for b, f in self._fact_folders(published).items() if b not in set(buckets)}
+        written = self.spark.read.schema(schemas.loose(MART["fact_transactions"]).add("bucket", T.IntegerType())).parquet(path)
+        folders |= {r[0]: path for r in written.select("bucket").distinct().collect()}
+        listed = self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+        listed.coalesce(1).write.mode("errorifexists").parquet(self.path("mart", "fact_buckets", snapshot))
+
     def write_history(self, name: str, snapshot: str, rows: DataFrame) -> DataFrame:
         """Writes a table that keeps history beside a mart snapshot, and reads it back."""
         path = self.path("history", name, snapshot)
