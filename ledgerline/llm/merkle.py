@@ -113,6 +113,8 @@ class Manifest:
         of ``rows`` may not be called ``tree``, ``place``, ``width``, ``before``
         or ``after``, nor begin with an underscore.
         """
+        # Ranges are drawn from a first pass over the rows, which should not hash the texts again.
+        rows = settle(rows, "digests")
         sizes = rows.groupBy(F.col(group).alias("_name")).agg(F.count("*").alias("width"))
         trees = settle(numbered(sizes.withColumn("_all", F.lit(0)), "_all", ["_name"], "tree").drop("_all"), "trees")
         placed = rows.join(trees, F.col(group).eqNullSafe(F.col("_name"))).drop("_name")
