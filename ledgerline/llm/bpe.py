@@ -22,7 +22,8 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 #: Words between which nothing merges.
@@ -35,8 +36,8 @@ WORD_CHARS = 64
 BLOCK_BYTES = 512
 #: Characters of a text, or ids, that are worked on at once.
 PIECE = 1 << 16
-#: Encoded words that a task remembers.
-REMEMBERED = 1 << 18
+#: Encoded words that a Python worker remembers.
+REMEMBERED = 1 << 17
 #: Bits of a token id, and the rank of pairs that never merge.
 ID_BITS = 24
 NEVER = 1 << 62
@@ -258,38 +259,56 @@ def encode(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
     yield encoder.finish()
 
 
-def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a text as an array; a NULL or empty text has none."""
-
-    @arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        found, ends = [], [0]
-        for value in texts:
-            size = ends[-1]
-            for ids in encode(value.as_py() or "", vocabulary):
-                found.append(np.array(ids, np.int32))
-                size += len(ids)
-            ends.append(size)
-        values = np.concatenate(found) if found else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+def encode_all(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of every text; none for a NULL or empty one."""
+    found, ends = [], [0]
+    for value in texts:
+        size = ends[-1]
+        for ids in encode(value.as_py() or "", vocabulary):
+            found.append(np.array(ids, np.int32))
+            size += len(ids)
+        ends.append(size)
+    values = np.concatenate(found) if found else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
+def decode_all(arrays: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The text that every array of ids stands for; NULL for a NULL array."""
+    texts = []
+    for value in arrays:
+        if not value.is_valid:
+            texts.append(None)
+            continue
+        decoder, ids = Decoder(vocabulary), value.values.to_numpy(zero_copy_only=False)
+        parts = [decoder.feed(ids[at : at + PIECE].tolist()) for at in range(0, len(ids), PIECE)]
+        texts.append("".join([*parts, decoder.finish()]))
+    return pa.array(texts, pa.string())
+
+
+def _shared(vocabulary: Vocabulary) -> Broadcast[Vocabulary]:
+    """The vocabulary as Python workers keep it, with its tables and remembered words, from task to task."""
+    return SparkSession.active().sparkContext.broadcast(vocabulary)
+
 
+def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of a text as an array, see :func:`encode_all`."""
+    shared = _shared(vocabulary)
     # Marked as not deterministic so that two uses of the ids do not encode twice.
-    return ids_of.asNondeterministic()(text)
+    return arrow_udf(lambda texts: encode_all(texts, shared.value), "array<int>").asNondeterministic()(text)
 
 
 def text_of(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that an array of ids stands for; NULL for a NULL array."""
-
-    @arrow_udf("string")
-    def decode(arrays: pa.Array) -> pa.Array:
-        texts = []
-        for value in arrays:
-            if not value.is_valid:
-                texts.append(None)
-                continue
-            decoder, ids = Decoder(vocabulary), value.values.to_numpy(zero_copy_only=False)
-            parts = [decoder.feed(ids[at : at + PIECE].tolist()) for at in range(0, len(ids), PIECE)]
-            texts.append("".join([*parts, decoder.finish()]))
-        return pa.array(texts, pa.string())
-
-    return decode(ids)
+    """The text that an array of ids stands for, see :func:`decode_all`."""
+    shared = _shared(vocabulary)
+    return arrow_udf(lambda arrays: decode_all(arrays, shared.value), "string")(ids)
+
+
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` of a text and the text they decode to (``decoded``), in one pass."""
+    shared = _shared(vocabulary)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_all(texts, shared.value)
+        return pa.StructArray.from_arrays([ids, decode_all(ids, shared.value)], names=["ids", "decoded"])
+
+    return arrow_udf(both, "struct<ids: array<int>, decoded: string>").asNondeterministic()(text)

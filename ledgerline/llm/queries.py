@@ -115,12 +115,12 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     """
     words = bpe.Vocabulary.read(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = read_corpus(spark, folder, "documents", "doc_id", "text")
-    encoded = docs.select("doc_id", bpe.token_ids(F.col("text"), words).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", bpe.round_trip(F.col("text"), words).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.text_of(F.col("ids"), words), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
