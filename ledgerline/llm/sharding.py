@@ -40,7 +40,7 @@ def jump_shard(key: Column, shards: int) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, key: str = "doc_id", shards: int = 24, buckets: int = 256, rounds: int = 64
+    docs: DataFrame, key: str = "doc_id", shards: int = 24, buckets: int = 256, rounds: int = 8
 ) -> DataFrame:
     """Adds ``shard`` and ``slot``, the place of the row in its shard (gapless from 0).
 
@@ -55,6 +55,8 @@ def assign_shards(
     def placed(rows: DataFrame) -> DataFrame:
         """Adds the parts of a shard's order: a bucket, and which of its rows with equal keys stand there."""
         drawn = rows.withColumn("shard", jump_shard(F.col(key), shards)).withColumn("_drawn", F.pmod(draw, F.lit(buckets)))
+        # All windows below keep within these groups, so rows move once.
+        drawn = drawn.repartition("shard", "_drawn")
         same = Window.partitionBy("shard", "_drawn", key)
         copies = F.least(F.count(F.lit(1)).over(same), F.lit(rounds))
         turn = (F.row_number().over(same.orderBy(draw)) - 1) % copies
@@ -67,9 +69,10 @@ def assign_shards(
     earlier = Window.partitionBy("shard").orderBy("_bucket", "_drawn", "_turn").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first")
     inside = Window.partitionBy(*part).orderBy(draw, key)
+    # The sizes number shards * buckets * rounds * (rounds + 1) / 2 at most, whatever the number of rows.
     return (
         placed(docs)
-        .join(sizes.select(*part, first), part)
+        .join(F.broadcast(sizes.select(*part, first)), part)
         .withColumn("slot", F.col("_first") + F.row_number().over(inside) - 1)
         .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
     )
