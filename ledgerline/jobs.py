@@ -836,3 +836,66 @@ def dq_summary_by_source(spark: SparkSession, folder: str) -> DataFrame:
     the full batch, so R008 counts keys across all sources.
     """
     return q.summary(_scored(spark, folder), scope=["source_system"])
+
+
+# ---------------------------------------------------------------- monitoring, features and copies
+
+
+def account_activity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded transaction with its account's activity over the day and thirty days before."""
+    from ledgerline.operators.activity import preceding_activity
+    from ledgerline.sources.tables import write_and_read
+
+    columns = ["txn_id", "source_system", "account_id", "merchant_id", "txn_time", "amount", "status"]
+    return preceding_activity(write_and_read(_scored(spark, folder).where(q.passed_all()).select(*columns), "loaded"))
+
+
+def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """What late and corrected deliveries change in daily figures reported before, load by load."""
+    from ledgerline.plans.history import restatements
+    from ledgerline.plans.sequences import LOAD
+
+    raw = st.extract_full(_raw_txn(spark, folder))
+    return restatements(q.score(raw, Masters.read(spark, folder).keys(), AS_OF, scope=LOAD).where(q.passed_all()))
+
+
+def dq_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rule results, with an alert where more rows failed than preceding runs lead one to expect."""
+    return rp.rule_alerts(_meta(spark, folder, "dq_results"), _meta(spark, folder, "run_log"))
+
+
+def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill, distinct values, range and most frequent value of every column of the raw layer."""
+    from ledgerline.operators.profile import profile_columns
+
+    use_utc(spark)
+    return profile_columns({name: read_raw(spark, folder, name) for name in st_raw_names()})
+
+
+def duplicate_repair_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A full run and the repair of its repeated keys; returns each such key with its outcome."""
+    from ledgerline.plans.repair import repair_duplicates
+    from ledgerline.plans.runs import run
+
+    store = _store(spark, folder, "duplicate-repair")
+    first = run(store, pipeline=PIPELINE, mode="full", as_of=AS_OF)
+    _, keys = repair_duplicates(store, first.run_id, AS_OF, PIPELINE)
+    return keys.select(
+        "txn_id",
+        "source_system",
+        "copies",
+        "sound_copies",
+        "outcome",
+        F.col("kept.run_id").alias("load_run_id"),
+        "kept.ingestion_time",
+        *[f"kept.agreed.{c}" for c in ("txn_time", "amount", "currency_std", "status")],
+    )
+
+
+def masked_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies the raw layer with ids and personal details replaced; returns the copied transactions."""
+    from ledgerline.plans.masking import write_masked_copy
+    from ledgerline.session import new_work_dir
+
+    use_utc(spark)
+    return write_masked_copy(spark, folder, new_work_dir(spark, "masked"))["raw_transactions"]

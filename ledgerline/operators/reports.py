@@ -365,3 +365,35 @@ def run_trend(run_log: DataFrame, n: int = 30) -> DataFrame:
 def watermark_state(etl_state: DataFrame) -> DataFrame:
     """Every pipeline's stored cursor with its update time, by name."""
     return etl_state.select("pipeline_name", "last_watermark", "updated_at").orderBy("pipeline_name")
+
+
+def rule_alerts(results: DataFrame, log: DataFrame, history: int = 30) -> DataFrame:
+    """Stored rule results with what the pipeline's preceding runs lead one to expect.
+
+    The expected failures are the share that failed in up to ``history`` preceding
+    runs times the rows tested now.  A result is an alert above that by more than
+    three standard deviations of a binomial count.  A rule without history gives none.
+    """
+    runs = log.select("run_id", "pipeline_name", "start_time")
+    before = Window.partitionBy("pipeline_name", "rule_id").orderBy("start_time", "run_id").rowsBetween(-history, -1)
+    share = F.try_divide(F.sum("fail_cnt").over(before).cast("double"), F.sum("total_cnt").over(before).cast("double"))
+    expected = F.col("share") * F.col("total_cnt")
+    deviation = F.sqrt(F.greatest(F.col("expected_cnt") * (1 - F.col("share")), F.lit(0.0)))
+    return (
+        results.select("run_id", "rule_id", "total_cnt", "fail_cnt")
+        .join(runs, "run_id")
+        .withColumn("share", share)
+        .withColumn("expected_cnt", expected)
+        .withColumn("limit_cnt", F.when(F.col("share").isNotNull(), F.col("expected_cnt") + 3 * deviation))
+        .select(
+            "run_id",
+            "rule_id",
+            "pipeline_name",
+            "start_time",
+            "total_cnt",
+            "fail_cnt",
+            "expected_cnt",
+            "limit_cnt",
+            F.coalesce(F.col("fail_cnt") > F.col("limit_cnt"), F.lit(False)).alias("alert"),
+        )
+    )

@@ -14,14 +14,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import standardize_name
+from ledgerline.functions.columns import is_failed, standardize_name, utc_day
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, with_currency_std
 from ledgerline.operators.versions import with_valid_version, with_validity
 from ledgerline.plans.mart import Masters
 from ledgerline.plans.runs import run
-from ledgerline.plans.sequences import AS_OF, PIPELINE, count_below, loads_table, rows_read
+from ledgerline.plans.sequences import AS_OF, LOAD, PIPELINE, count_below, loads_table, rows_read
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store
 from ledgerline.sources.tables import read_raw, write_and_read
@@ -264,6 +264,44 @@ def failures_by_run(raw: DataFrame, masters: Masters) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- restated figures
+
+
+def restatements(passing: DataFrame) -> DataFrame:
+    """What each load changes in the daily figures of the fact, by the day of the transactions.
+
+    ``passing`` holds the rows that passed the rules in their load.  A row takes the
+    place of the same transaction's row from the load before, so it adds its own
+    values to its day and takes the old ones from theirs.  No fact is built.
+    """
+    figures = ["txn_cnt", "total_amount", "failed_cnt"]
+    row = F.struct(
+        utc_day(F.col("txn_time")).alias("day"),
+        F.lit(1).cast("long").alias("txn_cnt"),
+        F.col("amount").alias("total_amount"),
+        is_failed(F.col("status")).cast("long").alias("failed_cnt"),
+    )
+    before = F.lag("new").over(Window.partitionBy(*q.TXN_KEY).orderBy(*LOAD))
+    versions = passing.select(*q.TXN_KEY, *LOAD, row.alias("new")).withColumn("old", before)
+    taken = F.struct(F.col("old.day").alias("day"), *[(-F.col(f"old.{c}")).alias(c) for c in figures])
+    changes = (
+        versions.select(*LOAD, F.inline(F.array("new", taken)))
+        .where("day IS NOT NULL")
+        .groupBy(*LOAD, "day")
+        .agg(*[F.sum(c).alias(f"{c}_change") for c in figures])
+        .where(" OR ".join(f"{c}_change <> 0" for c in figures))
+    )
+    so_far = Window.partitionBy("day").orderBy(*LOAD).rowsBetween(Window.unboundedPreceding, 0)
+    kinds = {"txn_cnt": "long", "total_amount": "decimal(28,2)", "failed_cnt": "long"}
+    return changes.select(
+        "run_id",
+        "ingestion_time",
+        "day",
+        *[F.sum(f"{c}_change").over(so_far).cast(kind).alias(c) for c, kind in kinds.items()],
+        *[F.col(f"{c}_change").cast(kind).alias(f"{c}_change") for c, kind in kinds.items()],
+    )
+
+
 # ---------------------------------------------------------------- jobs over delivered tables
 
 

@@ -8,6 +8,8 @@ the same name.  Timestamps are returned as naive UTC values.
 
 from __future__ import annotations
 
+from ledgerline import schemas
+
 # Unicode whitespace stripped from the ends of currency codes.
 _WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{000B}]"
 
@@ -632,8 +634,88 @@ SELECT source_system, rule_id, rule_name, CAST(total AS BIGINT) AS total_cnt,
 FROM agg, names
 """
 
+# ---------------------------------------------------------------- features, restatements, alerts, profile
+
+ACCOUNT_ACTIVITY = f"""
+WITH {SCORED_BATCH},
+e AS (
+  SELECT f.txn_id, f.source_system, f.account_id, f.merchant_id, f.txn_time, p.txn_time AS t, p.amount AS a,
+         p.status AS s, p.merchant_id AS m,
+         coalesce(p.txn_time >= f.txn_time - INTERVAL 24 HOUR, false) AS day,
+         coalesce(p.txn_time >= f.txn_time - INTERVAL 720 HOUR, false) AS month
+  FROM fact f LEFT JOIN fact p ON p.account_id = f.account_id AND p.txn_time < f.txn_time)
+SELECT txn_id, source_system, account_id, {_utc("txn_time")} AS txn_time,
+       CAST(count(*) FILTER (WHERE day) AS BIGINT) AS cnt_24h,
+       CAST(coalesce(sum(a) FILTER (WHERE day), 0) AS DECIMAL(28,2)) AS amount_24h,
+       CAST(count(*) FILTER (WHERE month) AS BIGINT) AS cnt_30d,
+       CAST(coalesce(sum(a) FILTER (WHERE month), 0) AS DECIMAL(28,2)) AS amount_30d,
+       CAST(count(*) FILTER (WHERE month AND s = 'failed') AS BIGINT) AS failed_30d,
+       (epoch_us(txn_time) - epoch_us(max(t))) / 1000000.0::DOUBLE AS seconds_since_last,
+       CASE WHEN merchant_id IS NOT NULL THEN count(*) FILTER (WHERE m = merchant_id) = 0 END AS new_merchant
+FROM e GROUP BY txn_id, source_system, account_id, merchant_id, txn_time
+"""
+
+# Builds the whole fact as it stands after every load, and compares neighbours.
+RESTATED_DAYS = f"""
+WITH {_PER_LOAD},
+loads AS (SELECT *, row_number() OVER (ORDER BY ingestion_time, run_id) AS k
+          FROM (SELECT DISTINCT ingestion_time, run_id FROM raw_transactions)),
+v AS (SELECT f.txn_id, f.source_system, f.amount, f.status, CAST(f.txn_time AT TIME ZONE 'UTC' AS DATE) AS day, k
+      FROM fact f JOIN loads USING (ingestion_time, run_id)),
+state AS (SELECT l.k, v.* EXCLUDE (k) FROM loads l JOIN v ON v.k <= l.k
+          QUALIFY row_number() OVER (PARTITION BY l.k, txn_id, source_system ORDER BY v.k DESC) = 1),
+daily AS (SELECT k, day, count(*) AS n, sum(amount) AS a, count(*) FILTER (WHERE status = 'failed') AS f
+          FROM state GROUP BY k, day),
+every AS (SELECT l.k, l.run_id, l.ingestion_time, d.day, coalesce(n, 0) AS n, coalesce(a, 0) AS a, coalesce(f, 0) AS f
+          FROM loads l CROSS JOIN (SELECT DISTINCT day FROM v) d LEFT JOIN daily ON daily.k = l.k AND daily.day = d.day),
+c AS (SELECT *, n - lag(n, 1, 0) OVER w AS dn, a - lag(a, 1, 0) OVER w AS da, f - lag(f, 1, 0) OVER w AS df
+      FROM every WINDOW w AS (PARTITION BY day ORDER BY k))
+SELECT run_id, {_utc("ingestion_time")} AS ingestion_time, day, CAST(n AS BIGINT) AS txn_cnt,
+       CAST(a AS DECIMAL(28,2)) AS total_amount, CAST(f AS BIGINT) AS failed_cnt, CAST(dn AS BIGINT) AS txn_cnt_change,
+       CAST(da AS DECIMAL(28,2)) AS total_amount_change, CAST(df AS BIGINT) AS failed_cnt_change
+FROM c WHERE dn <> 0 OR da <> 0 OR df <> 0
+"""
+
+RULE_ALERTS = f"""
+WITH r AS (
+  SELECT d.run_id, rule_id, pipeline_name, start_time, total_cnt, fail_cnt,
+         row_number() OVER (PARTITION BY pipeline_name, rule_id ORDER BY start_time, d.run_id) AS k
+  FROM dq_results d JOIN run_log l ON l.run_id = d.run_id),
+h AS (
+  SELECT r.*, (SELECT CAST(sum(b.fail_cnt) AS DOUBLE) / nullif(sum(b.total_cnt), 0) FROM r b
+               WHERE b.pipeline_name = r.pipeline_name AND b.rule_id = r.rule_id AND b.k < r.k AND b.k >= r.k - 30) AS p
+  FROM r),
+x AS (SELECT *, p * total_cnt AS expected_cnt, p * total_cnt + 3 * sqrt(greatest(p * total_cnt * (1 - p), 0)) AS limit_cnt FROM h)
+SELECT run_id, rule_id, pipeline_name, {_utc("start_time")} AS start_time, CAST(total_cnt AS BIGINT) AS total_cnt,
+       CAST(fail_cnt AS BIGINT) AS fail_cnt, expected_cnt, CASE WHEN p IS NOT NULL THEN limit_cnt END AS limit_cnt,
+       coalesce(p IS NOT NULL AND fail_cnt > limit_cnt, false) AS alert
+FROM x
+"""
+
+
+def _column_profile(table: str, column: str, kind: str) -> str:
+    """The profile of one column; ``kind`` is its Spark type name."""
+    shown = {"timestamp": "strftime({} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')"}.get(kind, "CAST({} AS VARCHAR)").format
+    blank = f"count(*) FILTER (WHERE regexp_full_match({column}, '{_WS}*'))" if kind == "string" else "0"
+    top = f"FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
+       count(*) - count({column}) AS null_cnt, {blank} AS blank_cnt, count(DISTINCT {column}) AS distinct_cnt,
+       {shown(f"min({column})")} AS min_value, {shown(f"max({column})")} AS max_value,
+       (SELECT {shown(column)} {top}) AS top_value, coalesce((SELECT count(*) {top}), 0) AS top_cnt
+FROM {table}"""
+
+
+COLUMN_PROFILES = " UNION ALL ".join(
+    _column_profile(table, f.name, f.dataType.typeName()) for table, schema in schemas.RAW.items() for f in schema
+)
+
+
 # Job name -> reference SQL.
 BY_JOB = {
+    "account_activity_features": ACCOUNT_ACTIVITY,
+    "kpi_restatements": RESTATED_DAYS,
+    "dq_alerts": RULE_ALERTS,
+    "raw_profile": COLUMN_PROFILES,
     "kpi_monthly_segments": KPI_MONTHLY_SEGMENTS,
     "extract_full": EXTRACT_FULL,
     "extract_incremental": EXTRACT_INCREMENTAL,
