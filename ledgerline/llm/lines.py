@@ -26,6 +26,9 @@ from ledgerline.llm.common import settle
 #: Shorter keys are never removed; a key counts as repeated from so many documents on.
 LEAST_CHARS = 20
 LEAST_DOCS = 3
+#: A new index has a shard for so many references, and this many shards at least.
+SHARD_SIZE = 250_000
+LEAST_SHARDS = 64
 BLANKS = " \t\n\r\x0b\x0c"
 A_TO_Z = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
@@ -99,9 +102,18 @@ class CuckooFilter:
     def remove(self, hashes: np.ndarray) -> None:
         """Forgets ``hashes``, each of which must have been added once."""
         marks, at = self._places(hashes)
-        for mark, one, two in zip(marks, at, self._other(marks, at)):
-            row = one if (self.buckets[one] == mark).any() else two
-            self.buckets[row, (self.buckets[row] == mark).argmax()] = 0
+        for _ in range(2):
+            missed = [(marks[:0], at[:0])]
+            while len(marks):
+                # One mark per bucket and round, as when adding.
+                _, first = np.unique(at, return_index=True)
+                rows, found = at[first], self.buckets[at[first]] == marks[first, None]
+                hit = found.any(1)
+                self.buckets[rows[hit], found[hit].argmax(1)] = 0
+                missed.append((marks[first[~hit]], rows[~hit]))
+                marks, at = np.delete(marks, first), np.delete(at, first)
+            marks, at = (np.concatenate(part) for part in zip(*missed))
+            at = self._other(marks, at)
 
 
 def _hashes(keys: pd.Series) -> np.ndarray:
@@ -117,16 +129,17 @@ def _filter(stored: pd.DataFrame) -> CuckooFilter:
 class LineIndex:
     """Which document holds which line: ``references(shard, key, doc_id)`` and ``filters(shard, filter)``.
 
-    ``shards`` should grow with the corpus: one task holds the distinct keys
-    that a batch brings to one shard, and the shard's filter.
+    One task holds the distinct keys that a batch brings to one shard, and the
+    shard's filter.  So the number of ``shards`` follows from the first batch,
+    unless it is given.
     """
 
     references: DataFrame
     filters: DataFrame
-    shards: int
+    shards: int | None
 
     @classmethod
-    def empty(cls, spark, shards: int = 64) -> LineIndex:
+    def empty(cls, spark, shards: int | None = None) -> LineIndex:
         return cls(
             spark.createDataFrame([], "shard int, key binary, doc_id long"),
             spark.createDataFrame([], "shard int, filter binary"),
@@ -141,8 +154,7 @@ class LineIndex:
             found = [sorted({k for k in line_keys((t or "").split("\n")) if k}) for t in texts.to_pylist()]
             return pa.array(found, pa.list_(pa.binary()))
 
-        rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(keys(F.col("text"))).alias("key"))
-        return rows.select(F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard"), "key", "doc_id").distinct()
+        return docs.where("doc_id IS NOT NULL").select(F.explode(keys(F.col("text"))).alias("key"), "doc_id").distinct()
 
     def _known(self, keys: DataFrame) -> DataFrame:
         """Those of the distinct ``keys(shard, key)`` that the filters may hold."""
@@ -182,7 +194,9 @@ class LineIndex:
 
         Counts cover old and new documents.  Adding a document again changes nothing.
         """
-        new = settle(self.references_of(docs), "line-references")
+        found = settle(self.references_of(docs), "line-references")
+        shards = self.shards or max(LEAST_SHARDS, found.count() // SHARD_SIZE)
+        new = found.select(F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("shard"), "key", "doc_id")
         keys = new.select("shard", "key").distinct()
         both = references = new
         if not self.is_empty():
@@ -192,7 +206,7 @@ class LineIndex:
             references = settle(self.references.union(new).distinct(), "line-references")
         counts = both.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
         made = settle(self._update(keys, forget=False), "line-filters")
-        return LineIndex(references, self._filters(made, references), self.shards), counts
+        return LineIndex(references, self._filters(made, references), shards), counts
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:
         """The index without the documents in ``doc_ids(doc_id)``."""

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from ledgerline.llm import lines
 from ledgerline.llm.lines import CuckooFilter, LineIndex, drop_repeated_lines, line_keys
 
 
@@ -54,6 +55,28 @@ def test_filter():
     assert made.has(gone).mean() < 0.01
 
 
+def test_filter_forgets_equal_marks_one_by_one():
+    """Hashes that share mark and bucket are told apart by their number only."""
+    same = np.array([(7 << 48) + (i << 40) + 1 for i in range(6)], np.uint64)
+    made = CuckooFilter(np.zeros((64, CuckooFilter.SLOTS), np.uint16))
+    assert made.add(same)
+    made.remove(same[:5])
+    assert (made.buckets != 0).sum() == 1 and made.has(same[5:]).all()
+    made.remove(same[5:])
+    assert not made.buckets.any()
+
+
+def test_shards_follow_the_first_batch(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_SIZE", 2)
+    monkeypatch.setattr(lines, "LEAST_SHARDS", 1)
+    docs = made_up(4, range(60))
+    index, got = drop_repeated_lines(frame(spark, docs), LineIndex.empty(spark))
+    assert result(got) == plain(docs)
+    assert index.shards == index.references.count() // 2 > 20
+    again, _ = drop_repeated_lines(frame(spark, made_up(5, range(100, 110))), index)
+    assert again.shards == index.shards
+
+
 def test_additions_and_deletions(spark):
     first, second = made_up(1, range(0, 60)), made_up(2, range(40, 90))
     index, got = drop_repeated_lines(frame(spark, first), LineIndex.empty(spark, shards=3))
