@@ -33,6 +33,7 @@ from ledgerline.plans.mart import Masters
 from ledgerline.plans.sequences import LOAD, process_loads
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store
+from ledgerline.sources.tables import table_path
 
 UTC = timezone.utc
 AS_OF = datetime(2026, 3, 2, tzinfo=UTC)
@@ -195,12 +196,20 @@ def read_rule_results(store: Store) -> DataFrame:
 # ---------------------------------------------------------------- jobs over delivered tables
 
 
+def delivered_transactions(folder: str) -> str:
+    """A pattern for the delivered raw transactions, one file or a folder of files.
+
+    A stream takes a plain path for a folder; only a pattern may also name a file.
+    """
+    return table_path(folder, "{raw_transactions}")
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the delivered raw transaction file through the job, restarts once; returns the fact."""
+    """Streams the delivered raw transactions through the job, restarts once; returns the fact."""
     store = Store(spark, new_work_dir(spark, "stream-ingest"), raw_source=folder)
     checkpoint = store.path("checkpoints", "ingest")
     for _attempt in range(2):
-        start_ingest(store, folder, checkpoint, glob="raw_transactions.parquet").awaitTermination()
+        start_ingest(store, delivered_transactions(folder), checkpoint).awaitTermination()
     return store.fact()
 
 
@@ -209,5 +218,5 @@ def stream_dq_results(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, new_work_dir(spark, "stream-rules"), raw_source=folder)
     checkpoint = store.path("checkpoints", "rules")
     for _attempt in range(2):
-        start_rule_results(store, folder, checkpoint, glob="raw_transactions.parquet").awaitTermination()
+        start_rule_results(store, delivered_transactions(folder), checkpoint).awaitTermination()
     return read_rule_results(store)

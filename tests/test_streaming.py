@@ -85,3 +85,15 @@ def test_retried_micro_batch_is_idempotent(spark):
     sequences.process_loads(store, rows, as_of=ingest.AS_OF)
     twice = (_fact(store), store.table("quarantine_transactions").count(), store.table("dq_results").count())
     assert once == twice
+
+
+def test_delivery_in_several_files_is_streamed(spark, small, tmp_path):
+    for name in ("raw_customers", "raw_accounts", "raw_merchants", "raw_channels"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    raw = spark.read.parquet(f"{small}/raw_transactions.parquet").where("ingestion_time < '2025-03-06'")
+    raw.repartition(3).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    loads = raw.select("run_id").distinct().count()
+    results = ingest.stream_dq_results(spark, str(tmp_path))
+    assert loads > 1 and results.count() == 8 * loads
+    assert results.where("rule_id = 'R001'").agg(F.sum("total_cnt")).collect()[0][0] == raw.count()
+    assert ingest.stream_ingest(spark, str(tmp_path)).count() > 0
