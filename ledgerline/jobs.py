@@ -729,8 +729,8 @@ def _load_history(store, folder: str) -> None:
     from ledgerline.sources.store import next_seq
 
     spark = store.spark
-    store.replace_run("dq_results", read_table(spark, folder, "dq_results"))
-    store.replace_run("quarantine_transactions", read_table(spark, folder, "quarantine"))
+    store.take_over_runs("dq_results", read_table(spark, folder, "dq_results"))
+    store.take_over_runs("quarantine_transactions", read_table(spark, folder, "quarantine"))
     log = read_table(spark, folder, "run_log").withColumns(
         {"seq": F.lit(next_seq()), "mart_snapshot": F.lit(None).cast("string")}
     )

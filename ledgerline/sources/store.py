@@ -9,6 +9,11 @@ Layout and write patterns:
                                             partition overwrite) and a purge
                                             overwrites that partition with
                                             nothing
+* taken over     ``dq_results_before``,     results of runs made elsewhere, in
+                 ``quarantine_transactions_before``
+                                            buckets of many runs each; a purge
+                                            rewrites the run's bucket.  Reads of
+                                            the two tables include them
 * run log/state  ``run_log``, ``etl_state`` append-only change rows with a
                                             sequence number; readers keep the
                                             latest row per key
@@ -38,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.sources.tables import empty, read_raw
+from ledgerline.sources.tables import empty, read_raw, write_and_read
 
 # Staging rows keep the rule outcome next to the staged columns.
 STG_STORED = T.StructType(
@@ -91,6 +96,9 @@ PARTITIONED = {
     "quarantine_transactions": QUARANTINE_STORED,
 }
 
+#: Run tables that can take over the rows of any number of earlier runs.
+TAKES_OVER = ("dq_results", "quarantine_transactions")
+
 MART = {
     "dim_customer": schemas.DIM_CUSTOMER,
     "dim_account": schemas.DIM_ACCOUNT,
@@ -101,6 +109,8 @@ MART = {
 
 #: Buckets of the fact by key, fixed for the life of a store.
 FACT_BUCKETS = 64
+#: Buckets by run of rows taken over, fixed as well.
+RUN_BUCKETS = 64
 
 _seq_counter = itertools.count()
 
@@ -114,6 +124,14 @@ def _fact_bucket() -> Column:
     return F.pmod(F.xxhash64("txn_id", "source_system"), F.lit(FACT_BUCKETS)).cast("int").alias("bucket")
 
 
+def _run_bucket() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int").alias("bucket")
+
+
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType(), True)])
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -151,20 +169,23 @@ class Store:
         if self.raw_source is None:
             plain.update(schemas.RAW)
         for name, schema in plain.items():
-            self._register(name, schema, partitioned=False)
+            self._register(name, schema)
             made.append(self.path("tables", name))
         for name, schema in PARTITIONED.items():
-            self._register(name, schema, partitioned=True)
+            self._register(name, schema, "run_id")
             made.append(self.path("tables", name))
+        for name in TAKES_OVER:
+            self._register(f"{name}_before", _with_bucket(PARTITIONED[name]), "bucket")
+            made.append(self.path("tables", f"{name}_before"))
         return made
 
     # ------------------------------------------------------------ layout
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _register(self, name: str, schema: T.StructType, partitioned: bool) -> None:
+    def _register(self, name: str, schema: T.StructType, partition: str | None = None) -> None:
         location = self.path("tables", name)
-        part = "PARTITIONED BY (run_id)" if partitioned else ""
+        part = f"PARTITIONED BY ({partition})" if partition else ""
         # Partitions are discovered from the folder layout (and pruned by path),
         # so a store reopened by a later session needs no catalog repair.
         key = "spark.sql.hive.manageFilesourcePartitions"
@@ -179,7 +200,11 @@ class Store:
             self.spark.conf.set(key, previous)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.db}.{name}")
+        rows = self.spark.table(f"{self.db}.{name}")
+        return rows.unionByName(self._taken_over(name).drop("bucket")) if name in TAKES_OVER else rows
+
+    def _taken_over(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.db}.{name}_before")
 
     def _insert(self, name: str, schema: T.StructType, rows: DataFrame, overwrite: bool) -> None:
         rows.select(
@@ -217,10 +242,33 @@ class Store:
     # ------------------------------------------------------------ run partitions
     def replace_run(self, name: str, rows: DataFrame) -> None:
         """Writes ``rows`` as the run partitions they carry, replacing earlier attempts."""
+        if name in TAKES_OVER and not self._taken_over(name).isEmpty():
+            rows = write_and_read(rows, "replacing")
+            self._drop_taken_over(name, rows.select("run_id").distinct())
         self._insert(name, PARTITIONED[name], rows, overwrite=True)
 
+    def take_over_runs(self, name: str, rows: DataFrame) -> None:
+        """Adds the rows of runs made elsewhere, however many runs they are.
+
+        A folder per run would cost more than its few rows, so runs share buckets.
+        """
+        bucketed = rows.withColumn("bucket", _run_bucket()).hint("rebalance", "bucket")
+        self._insert(f"{name}_before", _with_bucket(PARTITIONED[name]), bucketed, overwrite=False)
+
+    def _drop_taken_over(self, name: str, runs: DataFrame) -> None:
+        """Removes runs (``run_id``) from the rows taken over, rewriting only their buckets."""
+        before = self._taken_over(name)
+        hit = before.join(runs.withColumn("bucket", _run_bucket()), ["bucket", "run_id"], "left_semi")
+        for (bucket,) in hit.select("bucket").distinct().collect():
+            kept = write_and_read(before.where(F.col("bucket") == bucket).join(runs, "run_id", "left_anti"), "kept-runs")
+            table = f"{self.db}.{name}_before PARTITION (bucket = {bucket})"
+            columns = ", ".join(PARTITIONED[name].fieldNames())
+            self.spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {{kept}}", kept=kept)
+
     def purge_run(self, name: str, run_id: str) -> None:
-        """Removes one run's partition by overwriting it with no rows."""
+        """Removes one run's rows: its partition is overwritten with no rows."""
+        if name in TAKES_OVER:
+            self._drop_taken_over(name, self.spark.range(1).select(F.lit(run_id).alias("run_id")))
         cols = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
             for f in PARTITIONED[name].fields

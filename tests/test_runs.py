@@ -12,7 +12,7 @@ from ledgerline import jobs
 from ledgerline.operators import quality as q
 from ledgerline.plans.runs import InjectedFailure, read_cursor, run, store_cursor
 from ledgerline.session import new_work_dir
-from ledgerline.sources.store import Store
+from ledgerline.sources.store import RUN_BUCKETS, Store
 from tests.conftest import data_dir
 
 UTC = timezone.utc
@@ -199,3 +199,16 @@ def test_cursor_keeps_its_instant_where_local_hours_repeat(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_runs_taken_over_share_folders_and_are_purged_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    made = F.current_timestamp().alias("created_at")
+    rows = spark.range(3000).select(F.concat(F.lit("run-"), F.col("id") % 1000).alias("run_id"), F.lit("R001").alias("rule_id"), made)
+    store.take_over_runs("dq_results", rows)
+    assert len(list(tmp_path.glob("tables/dq_results*/*=*"))) <= RUN_BUCKETS
+    store.purge_run("dq_results", "run-7")
+    store.purge_run("dq_results", "run-of-nobody")
+    assert store.run_rows("dq_results", "run-7").isEmpty() and store.table("dq_results").count() == 2997
+    store.replace_run("dq_results", rows.where("run_id = 'run-8'").limit(1))
+    assert store.run_rows("dq_results", "run-8").count() == 1 and store.table("dq_results").count() == 2995
