@@ -212,3 +212,12 @@ def test_runs_taken_over_share_folders_and_are_purged_alone(spark, tmp_path):
     assert store.run_rows("dq_results", "run-7").isEmpty() and store.table("dq_results").count() == 2997
     store.replace_run("dq_results", rows.where("run_id = 'run-8'").limit(1))
     assert store.run_rows("dq_results", "run-8").count() == 1 and store.table("dq_results").count() == 2995
+
+
+def test_emptying_the_raw_layer_keeps_a_history_of_many_runs_in_few_folders(spark, small, tmp_path):
+    store = Store(spark, str(tmp_path))
+    jobs._load_history(store, small)
+    store.empty_raw()
+    for name, delivered in (("dq_results", "dq_results"), ("quarantine_transactions", "quarantine")):
+        assert len(list(tmp_path.glob(f"tables/{name}*/*=*"))) <= RUN_BUCKETS
+        assert store.table(name).count() == spark.read.parquet(f"{small}/{delivered}.parquet").count()
