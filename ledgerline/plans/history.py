@@ -166,6 +166,14 @@ def write_dimension_history(store: Store) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- failures run by run
 
 
+def mentioned_keys(read: DataFrame, key: str) -> DataFrame:
+    """``__key, v, K, n``: how many rows with a key, NULL included, the same runs read.
+
+    Most rows may have no key or the same one, so they are counted before a master is joined.
+    """
+    return read.groupBy(F.col(key).alias("__key"), "v", "K").agg(F.count(F.lit(1)).alias("n"))
+
+
 def failing_spans(read: DataFrame, loads: DataFrame, masters: Masters) -> DataFrame:
     """For R001 to R007 the runs in which rows fail: ``rule_id, first, last, n, new, oldest``.
 
@@ -174,26 +182,30 @@ def failing_spans(read: DataFrame, loads: DataFrame, masters: Masters) -> DataFr
     """
     times = loads.select(F.col("ingestion_time").alias("__lt"))
     rows = count_below(with_currency_std(read), "txn_time", times, "__lt", "__future")
-    for master, key in ((masters.accounts, "account_id"), (masters.channels, "channel_id"), (masters.merchants, "merchant_id")):
-        since = master.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(F.min("ingestion_time").alias("__since"))
-        known = count_below(since, "__since", times, "__lt", f"__{key}").drop("__since")
-        rows = rows.join(known, F.col(key) == F.col("__key"), "left").drop("__key")
-    always = F.col("K")
+    always, first = F.col("K"), F.col("v").cast("long").alias("first")
     last = {
         "R001": F.when(~q.required_ok(), always),
         "R002": F.when(~q.amount_ok(), always),
         "R003": F.when(~q.currency_ok(), always),
         "R004": F.when(F.col("txn_time").isNull(), always).otherwise(F.least(always, "__future")),
-        "R005": F.least(always, "__account_id"),
-        "R006": F.least(always, "__channel_id"),
-        "R007": F.when(q.needs_merchant(), F.least(always, "__merchant_id")),
     }
     failing = F.array(*[F.struct(F.lit(rule).alias("rule_id"), run.cast("long").alias("last")) for rule, run in last.items()])
+    spans = rows.select(first, F.lit(1).cast("long").alias("n"), F.inline(failing))
+    for rule, tested, master, key in (
+        ("R005", read, masters.accounts, "account_id"),
+        ("R006", read, masters.channels, "channel_id"),
+        ("R007", read.where(q.needs_merchant()), masters.merchants, "merchant_id"),
+    ):
+        since = master.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(F.min("ingestion_time").alias("__since"))
+        known = count_below(since, "__since", times, "__lt", "__known").drop("__since")
+        unknown = F.least(always, "__known").cast("long").alias("last")
+        spans = spans.unionByName(
+            mentioned_keys(tested, key).join(known, "__key", "left").select(first, "n", F.lit(rule).alias("rule_id"), unknown)
+        )
     return (
-        rows.select(F.col("v").cast("long").alias("first"), F.inline(failing))
-        .where("last >= first")
+        spans.where("last >= first")
         .groupBy("rule_id", "first", "last")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
         .select("rule_id", "first", "last", "n", F.col("n").alias("new"), F.col("first").alias("oldest"))
     )
 

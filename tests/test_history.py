@@ -154,3 +154,9 @@ def test_failures_equal_a_run_by_run_simulation(spark, scale):
     assert len(got) == len(want)
     for r in got:
         assert (r.total_cnt, r.fail_cnt, r.reread_fail_cnt, r.max_runs) == want[r.run_id, utc(r.ingestion_time), r.rule_id], r
+
+
+def test_rows_without_a_key_are_counted_before_a_master_is_joined(spark):
+    read = spark.range(5000).selectExpr("if(id < 4000, NULL, 'M1') AS merchant_id", "1 AS v", "CAST(2 + id % 2 AS BIGINT) AS K")
+    counted = {tuple(r) for r in history.mentioned_keys(read, "merchant_id").collect()}
+    assert counted == {(None, 1, 2, 2000), (None, 1, 3, 2000), ("M1", 1, 2, 500), ("M1", 1, 3, 500)}
