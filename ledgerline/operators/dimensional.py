@@ -210,13 +210,27 @@ NATURAL_KEYS = {
 }
 
 
-def resolve_surrogates(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Adds the four surrogate keys by left joins; an unknown or NULL key gives NULL."""
-    out = rows
-    for key, dim_name, sk in NATURAL_KEYS.values():
+def _with_surrogates(rows: DataFrame, dims: dict[str, DataFrame], kinds: Sequence[str]) -> DataFrame:
+    for kind in kinds:
+        key, dim_name, sk = NATURAL_KEYS[kind]
         d = dims[dim_name].select(F.col(key).alias(f"__{sk}_k"), sk)
-        out = out.join(d, F.col(key) == F.col(f"__{sk}_k"), "left").drop(f"__{sk}_k")
-    return out
+        rows = rows.join(d, F.col(key) == F.col(f"__{sk}_k"), "left").drop(f"__{sk}_k")
+    return rows
+
+
+def resolve_surrogates(rows: DataFrame, dims: dict[str, DataFrame], source: DataFrame | None = None) -> DataFrame:
+    """Adds the four surrogate keys by left joins; an unknown or NULL key gives NULL.
+
+    An account is used by few customers, so each pair of the two is resolved once
+    and the rows, which are many more, are joined with the pairs.  ``source`` holds
+    the pairs of ``rows`` (or more) where it is cheaper to read.
+    """
+    pair = ["account_id", "customer_id"]
+    pairs = _with_surrogates((rows if source is None else source).select(*pair).distinct(), dims, ("account", "customer"))
+    pairs = pairs.withColumnsRenamed({c: f"__{c}" for c in pair})
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in pair]
+    out = rows.join(pairs, same, "left").drop(*[f"__{c}" for c in pair])
+    return _with_surrogates(out, dims, ("channel", "merchant"))
 
 
 FACT_COLUMNS = [
@@ -237,11 +251,11 @@ FACT_COLUMNS = [
 
 
 def fact_rows(
-    passing: DataFrame, dims: dict[str, DataFrame], run_id: str | Column, created_at
+    passing: DataFrame, dims: dict[str, DataFrame], run_id: str | Column, created_at, source: DataFrame | None = None
 ) -> DataFrame:
-    """Fact rows of one run from its passing staged rows."""
+    """Fact rows of one run from its passing staged rows; ``source`` as for :func:`resolve_surrogates`."""
     rid = run_id if isinstance(run_id, Column) else F.lit(run_id)
-    return resolve_surrogates(passing, dims).select(
+    return resolve_surrogates(passing, dims, source).select(
         *[
             rid.alias("run_id")
             if c == "run_id"

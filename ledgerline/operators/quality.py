@@ -11,7 +11,9 @@ adds
 so that the per-rule summary, the quarantine and the passing rows all come from
 one scored batch.  The three foreign-key rules are left joins against the
 distinct master keys, and the duplicate rule is a grouped count joined back;
-adaptive execution broadcasts whichever side its measured size allows.
+adaptive execution broadcasts whichever side its measured size allows.  Only few
+rows have a repeated key or an unknown master, so a summary of such keys first
+tells the rows that need these joins from all others (see :func:`_doubtful`).
 """
 
 from __future__ import annotations
@@ -50,6 +52,11 @@ REQUIRED = ["txn_id", "txn_time", "amount", "account_id", "channel_id", "source_
 # The batch key that must be unique.
 TXN_KEY = ("txn_id", "source_system")
 
+#: Bits in the summary of keys that are repeated or unknown, and bits in one of its rows.
+#: Its size does not grow with the batch; a fuller summary only sends more rows to the joins.
+SUMMARY_BITS = 1 << 27
+BLOCK_BITS = 1 << 11
+
 
 @dataclass(frozen=True)
 class MasterKeys:
@@ -142,21 +149,76 @@ def _merchant_ok() -> Column:
     return ~needs_merchant() | F.col("__merchant_ok")
 
 
+def _bit(kind: str, columns: Sequence[str]) -> Column:
+    """The bit that stands for these values in the summary; others may share it."""
+    return F.pmod(F.xxhash64(F.lit(kind), *columns), F.lit(SUMMARY_BITS))
+
+
+def _summarized(bits: DataFrame) -> DataFrame:
+    """``block, words``: the given ``bit`` numbers as 64-bit words, by their place in the block."""
+    word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
+    words = bits.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(word).alias("bits"))
+    per_block = BLOCK_BITS // 64
+    placed = F.struct((F.col("word") % per_block).alias("place"), "bits")
+    return words.groupBy(F.floor(F.col("word") / per_block).alias("block")).agg(
+        F.map_from_entries(F.collect_list(placed)).alias("words")
+    )
+
+
+def _doubtful(batch: DataFrame, keys: MasterKeys, scope: Sequence[str], suspects: bool) -> DataFrame:
+    """Adds ``__doubtful``: false where no row shares the row's keys and its account and merchant are known or NULL.
+
+    It may be true for other rows too.  Joining every row with all repeated keys
+    and masters would move whole rows once for each.
+    """
+    repeats = {"key": [*scope, *TXN_KEY]} | ({"suspect": [*scope, *SUSPECT_KEY]} if suspects else {})
+    masters = {"account_id": keys.accounts, "merchant_id": keys.merchants}
+    hashes = F.explode(F.array(*[F.xxhash64(F.lit(kind), *columns) for kind, columns in repeats.items()]))
+    found = (
+        batch.select(hashes.alias("hash"))
+        .groupBy("hash")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where("rows > 1")
+        .select(F.pmod("hash", F.lit(SUMMARY_BITS)).alias("bit"))
+    )
+    for key, known in masters.items():
+        unknown = distinct_key(batch, key).join(known, key, "left_anti")
+        found = found.unionByName(unknown.select(_bit(key, [key]).alias("bit")))
+    summary = _summarized(found)
+    marked, doubtful = batch, F.lit(False)
+    for kind, columns in (repeats | {key: [key] for key in masters}).items():
+        bit, words = _bit(kind, columns), f"__{kind}_words"
+        block = F.broadcast(summary.select(F.col("block").alias(f"__{kind}_block"), F.col("words").alias(words)))
+        marked = marked.join(block, F.floor(bit / BLOCK_BITS) == F.col(f"__{kind}_block"), "left")
+        word = F.col(words)[F.floor(bit / 64) % (BLOCK_BITS // 64)]
+        doubtful = doubtful | F.coalesce(F.getbit(word, (bit % 64).cast("int")) == 1, F.lit(False))
+    return marked.select(*batch.columns, doubtful.alias("__doubtful"))
+
+
 def _as_of_col(as_of) -> Column:
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of).cast("timestamp")
 
 
+def _looked_up(batch: DataFrame, keys: MasterKeys, scope: Sequence[str], suspects: bool) -> DataFrame:
+    """Adds what other rows and the masters say of each row, by joins."""
+    found = flag_repeats(batch, TXN_KEY, "__key_repeated", scope, source=batch)
+    if suspects:
+        found = flag_repeats(found, SUSPECT_KEY, "is_duplicate_suspect", scope, source=batch)
+    found = _mark_in(found, keys.accounts, "account_id", "__account_ok")
+    return _mark_in(found, keys.merchants, "merchant_id", "__merchant_ok")
+
+
 def rule_flags(
     batch: DataFrame,
     keys: MasterKeys,
     as_of,
     scope: Sequence[str] = (),
     key_repeated: str | None = None,
-    source: DataFrame | None = None,
+    suspects: bool = False,
 ) -> DataFrame:
-    """Adds ``ok_R001`` .. ``ok_R008`` (never NULL) to a batch with ``currency_std``.
+    """Adds ``ok_R001`` .. ``ok_R008`` (never NULL) and ``currency_std`` to a raw batch.
 
     ``scope`` names columns that split the input into separate batches (for
     example one per load); R008 then counts keys within each batch only.
@@ -164,15 +226,18 @@ def rule_flags(
     ``key_repeated`` names an existing boolean column to use for R008 instead
     of counting keys here (for batches that overlap, counted elsewhere).
     """
-    # The key count reads only the batch itself, so its aggregate stays a plain
-    # scan of the batch and its join can be broadcast.
     if key_repeated is None:
-        flagged = flag_repeats(batch, TXN_KEY, "__key_repeated", scope, source=source)
+        marked = _doubtful(batch, keys, scope, suspects)
+        plain = {"__key_repeated": F.lit(False)} | ({"is_duplicate_suspect": F.lit(False)} if suspects else {})
+        plain |= {f"__{kind}_ok": F.col(f"{kind}_id").isNotNull() for kind in ("account", "merchant")}
+        doubtful = marked.where("__doubtful").drop("__doubtful")
+        flagged = marked.where("NOT __doubtful").drop("__doubtful").withColumns(plain)
+        flagged = flagged.unionByName(_looked_up(doubtful, keys, scope, suspects))
     else:
         flagged = batch.withColumn("__key_repeated", F.col(key_repeated))
-    flagged = _mark_in(flagged, keys.accounts, "account_id", "__account_ok")
-    flagged = _mark_in(flagged, keys.channels, "channel_id", "__channel_ok")
-    flagged = _mark_in(flagged, keys.merchants, "merchant_id", "__merchant_ok")
+        flagged = _mark_in(flagged, keys.accounts, "account_id", "__account_ok")
+        flagged = _mark_in(flagged, keys.merchants, "merchant_id", "__merchant_ok")
+    flagged = with_currency_std(_mark_in(flagged, keys.channels, "channel_id", "__channel_ok"))
     checks = {
         "ok_R001": required_ok(),
         "ok_R002": amount_ok(),
@@ -215,13 +280,9 @@ def score(
 ) -> DataFrame:
     """Standardizes and scores a raw batch: rule flags, ``fail_mask``, first failure.
 
-    ``suspects`` also adds the advisory ``is_duplicate_suspect`` flag.  Both
-    repeat counts are taken over the raw batch itself.
+    ``suspects`` also adds the advisory ``is_duplicate_suspect`` flag.
     """
-    staged = with_currency_std(batch)
-    if suspects:
-        staged = flag_repeats(staged, SUSPECT_KEY, "is_duplicate_suspect", scope, source=batch)
-    flagged = rule_flags(staged, keys, as_of, scope, key_repeated, source=batch)
+    flagged = rule_flags(batch, keys, as_of, scope, key_repeated, suspects)
     rid, reason = _first_failure()
     return flagged.withColumns(
         {"fail_mask": _mask(), "rule_id": rid, "fail_reason": reason}

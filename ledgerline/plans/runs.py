@@ -384,7 +384,9 @@ def _publish(
     else:
         buckets = store.fact_buckets(passing)
         fact_before = store.fact_in(published, buckets)
-    store.write_fact(snapshot, dm.fact_upsert(fact_before, new_rows), buckets, published)
+    # A first run, or a replay of the only one, finds no rows that stay.
+    fact = new_rows if fact_before.isEmpty() else dm.fact_upsert(fact_before, new_rows)
+    store.write_fact(snapshot, fact, buckets, published)
     return snapshot
 
 

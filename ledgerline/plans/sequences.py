@@ -477,7 +477,7 @@ def run_cursor_sequence(store: Store, clamped: bool, pipeline: str = PIPELINE) -
         snapshot = new_snapshot(start)
         dims = write_dimensions(store, masters, read.drop("K", "v"), start, None, snapshot)
         last = latest_passing(passing, [F.col("K").desc()])
-        store.write_fact(snapshot, dm.fact_rows(last, dims, F.col("__run"), start))
+        store.write_fact(snapshot, dm.fact_rows(last, dims, F.col("__run"), start, source=passing))
 
         runs = write_and_read(run_counts(read, passing, hist), "run-counts")
         cursors = runs.where("rows_read > 0 AND cursor_after IS NOT NULL").select(
