@@ -1,10 +1,11 @@
 """What an account did before each of its transactions, as input for fraud scoring.
 
 A window of thirty days per account would put a busy account into one task.
-Here a sum over a period is the difference of two running sums: all before the
-transaction less all before the period.  Each transaction therefore asks for the
-running sums at three moments.  They are kept per account and day, and only the
-day totals of an account are brought together.
+Here the days of an account are worked on apart.  A period ends at a transaction
+and begins at the same time of an earlier day, so a transaction needs single rows
+of three days only: its own, the day before and the thirtieth before.  Each row is
+sent to the days that need it, as a few numbers.  Of all other days the totals
+will do, and only they are brought together per account.
 """
 
 from __future__ import annotations
@@ -15,39 +16,35 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import MICROS_PER_DAY, is_failed
 
 KEY = ("txn_id", "source_system")
-#: Days looked back by each moment a transaction asks about; 0 is the transaction itself.
-LOOKBACKS = (0, 1, 30)
+#: The periods looked back on, in days.
+DAY, MONTH = 1, 30
 
 
-def _moments(rows: DataFrame) -> DataFrame:
-    """Three rows per transaction, one for each moment; only the first carries its values."""
-    at = F.unix_micros("txn_time")
-    nothing = F.lit(0)
-    values = {"n": F.lit(1), "amount": F.col("amount"), "failed": is_failed(F.col("status")).cast("int")}
-    moments = [
-        F.struct(
-            F.lit(days).alias("back"),
-            (at - F.lit(days * MICROS_PER_DAY)).alias("at"),
-            *[(v if days == 0 else nothing).cast("decimal(18,2)" if k == "amount" else "long").alias(k) for k, v in values.items()],
-            (at if days == 0 else F.lit(None)).cast("long").alias("last"),
-        )
-        for days in LOOKBACKS
-    ]
-    asked = rows.select(*KEY, "account_id", "merchant_id", "txn_time", F.inline(F.array(*moments)))
-    return asked.withColumn("day", F.floor(F.col("at") / F.lit(MICROS_PER_DAY)).cast("int"))
+def _days_before(rows: DataFrame) -> DataFrame:
+    """Per account and day: totals of the days that lie wholly in the month before, and the latest row before."""
+    values = ("n", "amount", "failed")
+    days = rows.groupBy("account_id", "day").agg(*[F.sum(c).alias(c) for c in values], F.max("at").alias("last"))
+    order = Window.partitionBy("account_id").orderBy("day")
+    totals = [F.sum(c).over(order.rangeBetween(1 - MONTH, -1)).alias(c) for c in values]
+    last = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("last")
+    return days.select("account_id", "day", F.struct(*totals, last).alias("before"))
 
 
-def _running(asked: DataFrame) -> DataFrame:
-    """``asked`` with the account's sums and latest transaction strictly before ``at``."""
-    sums = {"n": F.sum, "amount": F.sum, "failed": F.sum, "last": F.max}
-    days = asked.groupBy("account_id", "day").agg(*[f(c).alias(c) for c, f in sums.items()])
-    earlier = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select("account_id", "day", *[f(c).over(earlier).alias(f"{c}_days") for c, f in sums.items()])
-    same_day = Window.partitionBy("account_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    joined = asked.join(before, ["account_id", "day"]).withColumns({f"{c}_day": f(c).over(same_day) for c, f in sums.items()})
-    zero = F.lit(0)
-    totals = {c: F.coalesce(f"{c}_days", zero) + F.coalesce(f"{c}_day", zero) for c in ("n", "amount", "failed")}
-    return joined.withColumns(totals | {"last": F.coalesce("last_day", "last_days")})
+def _by_day(rows: DataFrame) -> DataFrame:
+    """All that an account's day needs: its rows (``age`` 0), those of two earlier days, totals, and first dealings."""
+    place = ["account_id", "day", "at"]
+    first = rows.where("merchant_id IS NOT NULL").groupBy("account_id", "merchant_id").agg(F.min(F.struct("at", "day")).alias("f"))
+    ages = F.explode(F.array(*[F.lit(days) for days in (0, DAY, MONTH)])).alias("age")
+    later = (F.col("age") * F.lit(MICROS_PER_DAY)).cast("long")
+    # Only the transaction's own day needs to know which one it is.
+    named = {c: F.when(F.col("age") == 0, F.col(c)) for c in (*KEY, "merchant_id")}
+    return (
+        rows.select("*", ages)
+        .withColumns({"day": F.col("day") + F.col("age"), "at": F.col("at") + later, **named})
+        .unionByName(_days_before(rows), allowMissingColumns=True)
+        .unionByName(first.select("account_id", "merchant_id", "f.*", F.col("f.at").alias("first")), allowMissingColumns=True)
+        .select(*place, *KEY, "merchant_id", "age", "n", "amount", "failed", "before", "first")
+    )
 
 
 def preceding_activity(rows: DataFrame) -> DataFrame:
@@ -58,29 +55,43 @@ def preceding_activity(rows: DataFrame) -> DataFrame:
     24 hours (or thirty days) older counts.  ``new_merchant`` tells whether the
     account never dealt with the merchant before; it is NULL without a merchant.
     """
-    own = ["account_id", "merchant_id", "txn_time"]
+    at = F.unix_micros("txn_time")
+    timed = rows.select(
+        *KEY,
+        "account_id",
+        "merchant_id",
+        at.alias("at"),
+        F.floor(at / F.lit(MICROS_PER_DAY)).cast("int").alias("day"),
+        F.lit(1).alias("n"),
+        "amount",
+        is_failed(F.col("status")).cast("int").alias("failed"),
+    )
+    day = Window.partitionBy("account_id", "day")
+    earlier = day.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    age, zero = F.col("age"), F.lit(0)
 
-    def at(days: int, value: str) -> Column:
-        return F.sum(F.when(F.col("back") == days, F.col(value)))
+    def within(days: int, value: str) -> Column:
+        """Earlier rows of the same day, and those of the period's first day that have not left it yet."""
+        v = F.col(value)
+        passed = F.sum(F.when(age == 0, v).when(age == days, -v)).over(earlier)
+        return F.coalesce(passed, zero) + F.coalesce(F.sum(F.when(age == days, v)).over(day), zero)
 
-    found = _running(_moments(rows)).groupBy(*KEY, *own).agg(
-        (at(0, "n") - at(1, "n")).alias("cnt_24h"),
-        (at(0, "amount") - at(1, "amount")).alias("amount_24h"),
-        (at(0, "n") - at(30, "n")).alias("cnt_30d"),
-        (at(0, "amount") - at(30, "amount")).alias("amount_30d"),
-        (at(0, "failed") - at(30, "failed")).alias("failed_30d"),
-        F.max(F.when(F.col("back") == 0, F.col("last"))).alias("last"),
-    )
-    first = rows.where("merchant_id IS NOT NULL").groupBy("account_id", "merchant_id").agg(F.min("txn_time").alias("first_time"))
-    return found.join(first, ["account_id", "merchant_id"], "left").select(
+    def month(value: str) -> Column:
+        return within(MONTH, value) + F.coalesce(F.max(f"before.{value}").over(day), zero)
+
+    last = F.coalesce(F.max(F.when(age == 0, F.col("at"))).over(earlier), F.max("before.last").over(day))
+    first = F.min("first").over(Window.partitionBy("account_id", "day", "merchant_id"))
+    found = _by_day(timed).select(
         *KEY,
         "account_id",
-        "txn_time",
-        "cnt_24h",
-        F.col("amount_24h").cast("decimal(28,2)").alias("amount_24h"),
-        "cnt_30d",
-        F.col("amount_30d").cast("decimal(28,2)").alias("amount_30d"),
-        "failed_30d",
-        ((F.unix_micros("txn_time") - F.col("last")) / F.lit(1_000_000.0)).alias("seconds_since_last"),
-        (F.col("txn_time") == F.col("first_time")).alias("new_merchant"),
+        F.timestamp_micros("at").alias("txn_time"),
+        within(DAY, "n").cast("long").alias("cnt_24h"),
+        within(DAY, "amount").cast("decimal(28,2)").alias("amount_24h"),
+        month("n").cast("long").alias("cnt_30d"),
+        month("amount").cast("decimal(28,2)").alias("amount_30d"),
+        month("failed").cast("long").alias("failed_30d"),
+        ((F.col("at") - last) / F.lit(1_000_000.0)).alias("seconds_since_last"),
+        F.when(F.col("merchant_id").isNotNull(), F.coalesce(F.col("at") == first, F.lit(False))).alias("new_merchant"),
+        "age",
     )
+    return found.where("age = 0").drop("age")

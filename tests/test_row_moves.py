@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
+from ledgerline.operators.activity import preceding_activity
 from ledgerline.plans.mart import Masters
 from ledgerline.plans.sequences import AS_OF
 from ledgerline.sources.tables import read_raw
@@ -34,6 +35,10 @@ def moves(df, column: str) -> int:
     return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", out.getvalue()))
 
 
+def test_activity_moves_transactions_once(spark, small, large_tables):
+    assert moves(preceding_activity(read_raw(spark, small, "raw_transactions")), "txn_id") == 1
+
+
 def test_accounts_and_customers_are_resolved_in_one_join(spark, small, large_tables):
     rows = read_raw(spark, small, "raw_transactions")
     dims = {
