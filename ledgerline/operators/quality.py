@@ -149,9 +149,14 @@ def _merchant_ok() -> Column:
     return ~needs_merchant() | F.col("__merchant_ok")
 
 
+def _short_hash(kind: str, columns: Sequence[str]) -> Column:
+    """40 bits that stand for these values: few others share them, and they move in less space than 64."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(kind), *columns), 24)
+
+
 def _bit(kind: str, columns: Sequence[str]) -> Column:
     """The bit that stands for these values in the summary; others may share it."""
-    return F.pmod(F.xxhash64(F.lit(kind), *columns), F.lit(SUMMARY_BITS))
+    return _short_hash(kind, columns) % SUMMARY_BITS
 
 
 def _summarized(bits: DataFrame) -> DataFrame:
@@ -173,13 +178,13 @@ def _doubtful(batch: DataFrame, keys: MasterKeys, scope: Sequence[str], suspects
     """
     repeats = {"key": [*scope, *TXN_KEY]} | ({"suspect": [*scope, *SUSPECT_KEY]} if suspects else {})
     masters = {"account_id": keys.accounts, "merchant_id": keys.merchants}
-    hashes = F.explode(F.array(*[F.xxhash64(F.lit(kind), *columns) for kind, columns in repeats.items()]))
+    hashes = F.explode(F.array(*[_short_hash(kind, columns) for kind, columns in repeats.items()]))
     found = (
         batch.select(hashes.alias("hash"))
         .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where("rows > 1")
-        .select(F.pmod("hash", F.lit(SUMMARY_BITS)).alias("bit"))
+        .select((F.col("hash") % SUMMARY_BITS).alias("bit"))
     )
     for key, known in masters.items():
         unknown = distinct_key(batch, key).join(known, key, "left_anti")

@@ -26,9 +26,10 @@ broadcast them, and numbered with small windows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
 from ledgerline.plans.runs import ERROR_LIMIT, InjectedFailure, replace_runs, write_dimensions
 from ledgerline.session import new_work_dir, use_utc
-from ledgerline.sources.store import Store, next_seq
+from ledgerline.sources.store import Store, by_fact_bucket, next_seq
 from ledgerline.sources.tables import read_raw, write_and_read
 
 UTC = timezone.utc
@@ -195,14 +196,21 @@ def count_below(rows: DataFrame, t: str, bounds: DataFrame, b: str, out: str) ->
 
 
 def score_loads(rows: DataFrame, masters: Masters, as_of, pipeline: str, attempt: int = 1) -> DataFrame:
-    """Scores raw rows with every load as its own batch (R008 and suspects per load)."""
-    scored = q.score(rows, masters.keys(), as_of, scope=LOAD, suspects=True)
+    """Scores raw rows with every load as its own batch (R008 and suspects per load).
+
+    The rows of a load are brought together, so that each run is written by few tasks.
+    Where adaptive execution finds a very large load it splits it, and it merges small ones.
+    """
+    scored = q.score(rows, masters.keys(), as_of, scope=LOAD, suspects=True).hint("rebalance", *LOAD)
     return scored.withColumn("__run", load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id"), attempt))
 
 
-def latest_passing(candidates: DataFrame, order: list[Column]) -> DataFrame:
-    """Per (txn_id, source_system), the passing row of the latest batch by ``order``."""
-    w = Window.partitionBy(*q.TXN_KEY).orderBy(*order)
+def latest_passing(candidates: DataFrame, order: list[Column], place: Sequence[str] = ()) -> DataFrame:
+    """Per (txn_id, source_system), the passing row of the latest batch by ``order``.
+
+    ``place`` names columns that follow from the key and by which the rows already lie.
+    """
+    w = Window.partitionBy(*place, *q.TXN_KEY).orderBy(*order)
     return candidates.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
@@ -298,9 +306,7 @@ def _process_loads(
             F.col("run_id").alias("load_id"),
         ),
     )
-    # One writer task per run partition where possible; adaptive execution
-    # splits a skewed (very large) run and merges small ones.
-    store.replace_run("stg_transactions", staged.hint("rebalance", "run_id"))
+    store.replace_run("stg_transactions", staged)
     if fail_after_staging:
         raise InjectedFailure(fail_after_staging)
     runs = store.table("stg_transactions").join(run_ids, "run_id", "left_semi")
@@ -337,6 +343,13 @@ def _process_loads(
     return snapshot
 
 
+def numbered_runs(*runs: DataFrame) -> DataFrame:
+    """``run_id, number``: runs in the order of their loads, those without a load first."""
+    known = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), runs)
+    loads = known.groupBy("run_id").agg(F.max("load_time").alias("load_time"), F.max("load_id").alias("load_id"))
+    return loads.select("run_id", F.row_number().over(Window.orderBy("load_time", "load_id", "run_id")).alias("number"))
+
+
 def _upsert_loads(
     store: Store, runs: DataFrame, run_ids: DataFrame, dims: dict[str, DataFrame], published: str | None, snapshot: str
 ) -> None:
@@ -347,23 +360,30 @@ def _upsert_loads(
     alone whose row came from one of these loads and no longer passes there.
     """
     key, order = list(q.TXN_KEY), ["load_time", "load_id"]
-    touched = runs.select(*key).distinct()
-    buckets = store.fact_buckets(touched)
+    buckets = store.fact_buckets(runs)
     before = store.fact_in(published, buckets)
-    stale = before.join(run_ids, "run_id", "left_semi")
     passing = runs.where(q.passed_all())
-    withdrawn = write_and_read(stale.select(*key).join(passing, key, "left_anti"), "withdrawn")
     log = store.run_log("load_time", "load_id").where("status = 'success'").select("run_id", *order)
-    if not withdrawn.isEmpty():
+    numbers = write_and_read(numbered_runs(log, run_ids.select("run_id", *order), before.select("run_id")), "run-numbers")
+    old = before.join(run_ids, "run_id", "left_anti")
+    stale = before.join(run_ids, "run_id", "left_semi")
+    kept = None
+    if not stale.isEmpty():
+        withdrawn = write_and_read(stale.select(*key).join(passing, key, "left_anti"), "withdrawn")
         earlier = store.table("stg_transactions").where(q.passed_all()).join(withdrawn, key, "left_semi")
         others = earlier.join(log, "run_id", "left_semi").join(run_ids, "run_id", "left_anti")
         passing = passing.unionByName(others)
-    new = dm.resolve_surrogates(passing, dims).select(*dm.FACT_COLUMNS, *order)
-    old = before.join(run_ids, "run_id", "left_anti").join(log, "run_id", "left").select(*dm.FACT_COLUMNS, *order)
-    last = latest_passing(old.unionByName(new), [F.col(c).desc_nulls_last() for c in order])
-    # Rows of these runs whose keys are gone from the load itself stay, as nothing replaces them.
-    kept = stale.join(touched, key, "left_anti")
-    store.write_fact(snapshot, last.select(*dm.FACT_COLUMNS).unionByName(kept), buckets, published)
+        # Rows of these runs whose keys are gone from the load itself stay, as nothing replaces them.
+        kept = stale.join(runs.select(*key), key, "left_anti")
+    # A run's number stands for its id and load while rows move, being much shorter.
+    new = dm.resolve_surrogates(passing.join(numbers, "run_id"), dims)
+    columns = [c for c in dm.FACT_COLUMNS if c != "run_id"] + ["number"]
+    rows = by_fact_bucket(old.join(numbers, "run_id").select(*columns).unionByName(new.select(*columns)))
+    last = latest_passing(rows, [F.col("number").desc()], ["bucket"])
+    last = last.join(numbers, "number").select(*dm.FACT_COLUMNS, "bucket")
+    if kept is not None:
+        last = last.unionByName(by_fact_bucket(kept.select(*dm.FACT_COLUMNS)))
+    store.write_fact(snapshot, last, buckets, published)
 
 
 # ---------------------------------------------------------------- scheduled cursor job

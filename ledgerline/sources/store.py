@@ -124,6 +124,14 @@ def _fact_bucket() -> Column:
     return F.pmod(F.xxhash64("txn_id", "source_system"), F.lit(FACT_BUCKETS)).cast("int").alias("bucket")
 
 
+def by_fact_bucket(rows: DataFrame) -> DataFrame:
+    """Adds ``bucket`` and brings the rows of each bucket of the fact together.
+
+    Rows that are then compared by bucket and key can be written as they lie.
+    """
+    return rows.select("*", _fact_bucket()).repartition("bucket")
+
+
 def _run_bucket() -> Column:
     return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int").alias("bucket")
 
@@ -374,10 +382,17 @@ class Store:
     def write_fact(
         self, snapshot: str, rows: DataFrame, buckets: Iterable[int] | None = None, published: str | None = None
     ) -> None:
-        """Writes ``rows`` as the content of ``buckets`` (default: all); the others stay as published."""
+        """Writes ``rows`` as the content of ``buckets`` (default: all); the others stay as published.
+
+        Rows from :func:`by_fact_bucket` are written where they are, others are moved first.
+        """
         path = self.path("mart", "fact_transactions", snapshot)
-        bucketed = rows.select(*MART["fact_transactions"].fieldNames(), _fact_bucket())
-        bucketed.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        columns = MART["fact_transactions"].fieldNames()
+        if "bucket" in rows.columns:
+            bucketed = rows.select(*columns, "bucket")
+        else:
+            bucketed = rows.select(*columns, _fact_bucket()).hint("rebalance", "bucket")
+        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(path)
         folders = {}
         if buckets is not None and published is not None:
             folders = {b: f for b, f in self._fact_folders(published).items() if b not in set(buckets)}

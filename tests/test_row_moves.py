@@ -13,7 +13,8 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.activity import preceding_activity
 from ledgerline.plans.mart import Masters
-from ledgerline.plans.sequences import AS_OF
+from ledgerline.plans.sequences import AS_OF, latest_passing
+from ledgerline.sources.store import by_fact_bucket
 from ledgerline.sources.tables import read_raw
 
 
@@ -63,3 +64,8 @@ def test_a_full_summary_changes_no_outcome(spark, odd, monkeypatch):
     full = q.score(raw, keys, AS_OF, suspects=True).select(*columns)
     assert usual.count() == raw.count()
     assert usual.exceptAll(full).isEmpty() and full.exceptAll(usual).isEmpty()
+
+
+def test_latest_rows_are_found_where_they_are_written(spark, small, large_tables):
+    rows = by_fact_bucket(read_raw(spark, small, "raw_transactions"))
+    assert moves(latest_passing(rows, [F.col("ingestion_time").desc()], ["bucket"]), "txn_id") == 1
