@@ -267,7 +267,20 @@ def fact_rows(
     )
 
 
-def fact_upsert(fact: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The latest run wins on (txn_id, source_system) in every column; nothing is deleted."""
-    kept = fact.join(new_rows.select(*FACT_KEY), on=list(FACT_KEY), how="left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(new_rows.select(*FACT_COLUMNS))
+def fact_upsert(
+    fact: DataFrame,
+    new_rows: DataFrame,
+    lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    place: Sequence[str] = (),
+) -> DataFrame:
+    """The latest run wins on (txn_id, source_system) in every column; nothing is deleted.
+
+    Old and new rows move together, once.  ``lay_out`` may say where to, by adding columns
+    ``place`` that follow from the key; the result lies there and has them too.
+    """
+    both = fact.select(*FACT_COLUMNS, F.lit(False).alias("__new")).unionByName(
+        new_rows.select(*FACT_COLUMNS, F.lit(True).alias("__new"))
+    )
+    newest = F.max("__new").over(Window.partitionBy(*place, *FACT_KEY))
+    no_key = F.col("txn_id").isNull() | F.col("source_system").isNull()
+    return lay_out(both).withColumn("__newest", newest).where((F.col("__new") == F.col("__newest")) | no_key).drop("__new", "__newest")

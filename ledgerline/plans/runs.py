@@ -34,7 +34,7 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, to_staging
 from ledgerline.plans.mart import Masters
-from ledgerline.sources.store import Store, next_seq
+from ledgerline.sources.store import Store, by_fact_bucket, next_seq
 from ledgerline.sources.tables import write_and_read
 
 UTC = timezone.utc
@@ -385,7 +385,7 @@ def _publish(
         buckets = store.fact_buckets(passing)
         fact_before = store.fact_in(published, buckets)
     # A first run, or a replay of the only one, finds no rows that stay.
-    fact = new_rows if fact_before.isEmpty() else dm.fact_upsert(fact_before, new_rows)
+    fact = new_rows if fact_before.isEmpty() else dm.fact_upsert(fact_before, new_rows, by_fact_bucket, ["bucket"])
     store.write_fact(snapshot, fact, buckets, published)
     return snapshot
 

@@ -66,6 +66,12 @@ def test_a_full_summary_changes_no_outcome(spark, odd, monkeypatch):
     assert usual.exceptAll(full).isEmpty() and full.exceptAll(usual).isEmpty()
 
 
+def test_old_and_new_fact_rows_move_once(spark, small, large_tables):
+    raw = read_raw(spark, small, "raw_transactions")
+    fact = raw.select(*[F.col(c) if c in raw.columns else F.lit(None).alias(c) for c in dm.FACT_COLUMNS])
+    assert moves(dm.fact_upsert(fact, fact, by_fact_bucket, ["bucket"]), "txn_id") == 1
+
+
 def test_latest_rows_are_found_where_they_are_written(spark, small, large_tables):
     rows = by_fact_bucket(read_raw(spark, small, "raw_transactions"))
     assert moves(latest_passing(rows, [F.col("ingestion_time").desc()], ["bucket"]), "txn_id") == 1
