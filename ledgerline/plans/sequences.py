@@ -496,8 +496,10 @@ def run_cursor_sequence(store: Store, clamped: bool, pipeline: str = PIPELINE) -
         passing = write_and_read(passing, "passing")
         snapshot = new_snapshot(start)
         dims = write_dimensions(store, masters, read.drop("K", "v"), start, None, snapshot)
-        last = latest_passing(passing, [F.col("K").desc()])
-        store.write_fact(snapshot, dm.fact_rows(last, dims, F.col("__run"), start, source=passing))
+        # A run's number stands for its id while rows move, being much shorter.
+        rows = by_fact_bucket(dm.fact_rows(passing, dims, F.col("K"), start).withColumnRenamed("run_id", "K"))
+        last = latest_passing(rows, [F.col("K").desc()], ["bucket"])
+        store.write_fact(snapshot, last.join(hist.select(F.col("k").alias("K"), own_id), "K"))
 
         runs = write_and_read(run_counts(read, passing, hist), "run-counts")
         cursors = runs.where("rows_read > 0 AND cursor_after IS NOT NULL").select(
