@@ -69,8 +69,9 @@ def repair_duplicates(store: Store, run_id: str, as_of: datetime, pipeline: str
     if first is None or first["rows_raw"] != raw.count():
         raise ValueError(f"run {run_id} did not read the raw layer as it stands")
     masters = Masters(*[store.raw(f"raw_{name}") for name in ("customers", "accounts", "merchants", "channels")])
-    scored = q.score(raw, masters.keys(), as_of)
-    by_load = write_and_read(copies_by_load(scored), "repeated-keys")
+    # Only the rejected rows are needed, twice; scoring all rows again would take far longer.
+    rejected = write_and_read(q.score(raw, masters.keys(), as_of).where(~q.passed_all()), "rejected")
+    by_load = write_and_read(copies_by_load(rejected), "repeated-keys")
     keys = write_and_read(judge_keys(by_load), "repaired-keys")
 
     copy = {c: F.col(f"kept.agreed.{c}") for c in CONTENT if c != "currency_std"}
@@ -82,7 +83,7 @@ def repair_duplicates(store: Store, run_id: str, as_of: datetime, pipeline: str
     agreed = by_load.where("agreed IS NOT NULL").select(*[F.col(c).alias(f"_{c}") for c in (*q.TXN_KEY, *LOAD)])
     loaded = [F.col(c) == F.col(f"_{c}") for c in (*q.TXN_KEY, *LOAD)] + [_only_repeated()]
     held = write_and_read(
-        q.quarantine_rows(scored.where(~q.passed_all()).join(agreed, loaded, "left_anti"), run_id, first["start_time"]), "held"
+        q.quarantine_rows(rejected.join(agreed, loaded, "left_anti"), run_id, first["start_time"]), "held"
     )
     if held.isEmpty():
         store.purge_run("quarantine_transactions", run_id)

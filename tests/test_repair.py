@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import with_currency_std
+from ledgerline.plans import repair
 from ledgerline.plans.repair import copies_by_load, judge_keys, repair_duplicates
 from ledgerline.plans.runs import run
 from ledgerline.plans.sequences import load_sequence_run
@@ -89,3 +91,22 @@ def test_a_row_sent_twice_is_no_conflict(spark, small):
     scored = with_currency_std(made.crossJoin(other)).withColumn("fail_mask", F.lit(SOUND_BUT_REPEATED))
     got = {r.txn_id: (r.outcome, r.kept and r.kept.run_id) for r in judge_keys(copies_by_load(scored)).collect()}
     assert got == {"a": ("recovered", "x"), "b": ("conflict", None), "c": ("recovered", "y")}
+
+
+def test_the_raw_layer_is_scored_once(spark, small, monkeypatch):
+    store = Store(spark, new_work_dir(spark, "scored-once"), raw_source=small)
+    first = run(store, mode="full", as_of=jobs.AS_OF)
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    def score(*args):
+        scored = q.score(*args)
+        return scored.mapInArrow(counted, scored.schema)
+
+    monkeypatch.setattr(repair, "q", SimpleNamespace(**(vars(q) | {"score": score})))
+    repair_duplicates(store, first.run_id, jobs.AS_OF)
+    assert rows.value == first.counts["rows_raw"]
