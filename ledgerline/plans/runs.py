@@ -382,7 +382,7 @@ def _publish(
         buckets = None
         fact_before = store.mart("fact_transactions", published).where(~F.col("run_id").eqNullSafe(F.lit(run_id)))
     else:
-        buckets = store.fact_buckets(passing)
+        buckets = store.buckets_to_rewrite(published, passing)
         fact_before = store.fact_in(published, buckets)
     # A first run, or a replay of the only one, finds no rows that stay.
     fact = new_rows if fact_before.isEmpty() else dm.fact_upsert(fact_before, new_rows, by_fact_bucket, ["bucket"])

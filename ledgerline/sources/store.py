@@ -23,7 +23,9 @@ Layout and write patterns:
                                             run never publishes mart output.  The
                                             fact lies in buckets by key: a snapshot
                                             holds the buckets its run changed and
-                                            lists where the others lie
+                                            lists where the others lie.  A run that
+                                            only adds rows to a bucket leaves the
+                                            older ones where they are
 
 The staging and meta tables are registered as external tables of a catalog
 database private to the store, so run partitions are pruned by the catalog.
@@ -43,7 +45,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.sources.tables import empty, read_raw, write_and_read
+from ledgerline.sources.tables import COMPRESSION, empty, in_moving_order, read_raw, write_and_read
 
 # Staging rows keep the rule outcome next to the staged columns.
 STG_STORED = T.StructType(
@@ -111,6 +113,8 @@ MART = {
 FACT_BUCKETS = 64
 #: Buckets by run of rows taken over, fixed as well.
 RUN_BUCKETS = 64
+#: A bucket of the fact that lies in so many folders is written anew.
+MOST_FOLDERS = 16
 
 _seq_counter = itertools.count()
 
@@ -121,7 +125,11 @@ def next_seq() -> int:
 
 
 def _fact_bucket() -> Column:
-    return F.pmod(F.xxhash64("txn_id", "source_system"), F.lit(FACT_BUCKETS)).cast("int").alias("bucket")
+    return F.pmod(_key_hash(), F.lit(FACT_BUCKETS)).cast("int").alias("bucket")
+
+
+def _key_hash() -> Column:
+    return F.xxhash64("txn_id", "source_system")
 
 
 def by_fact_bucket(rows: DataFrame) -> DataFrame:
@@ -129,7 +137,7 @@ def by_fact_bucket(rows: DataFrame) -> DataFrame:
 
     Rows that are then compared by bucket and key can be written as they lie.
     """
-    return rows.select("*", _fact_bucket()).repartition("bucket")
+    return in_moving_order(rows).select("*", _fact_bucket()).repartition("bucket")
 
 
 def _run_bucket() -> Column:
@@ -202,7 +210,7 @@ class Store:
         try:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.db}.{name} ({_ddl(schemas.loose(schema))}) "
-                f"USING parquet {part} LOCATION {_quote(location)}"
+                f"USING parquet OPTIONS (compression '{COMPRESSION}') {part} LOCATION {_quote(location)}"
             )
         finally:
             self.spark.conf.set(key, previous)
@@ -361,17 +369,20 @@ class Store:
 
     def write_mart(self, name: str, snapshot: str, rows: DataFrame) -> None:
         cols = MART[name].fieldNames()
-        rows.select(*cols).write.mode("errorifexists").parquet(self.path("mart", name, snapshot))
+        rows.select(*cols).write.mode("errorifexists").parquet(self.path("mart", name, snapshot), compression=COMPRESSION)
 
-    def _fact_folders(self, snapshot: str) -> dict[int, str]:
+    def _fact_folders(self, snapshot: str) -> dict[int, list[str]]:
         """Where each bucket of a snapshot's fact lies; buckets without rows are not listed."""
         listed = self.spark.read.schema("bucket int, folder string").parquet(self.path("mart", "fact_buckets", snapshot))
-        return dict(map(tuple, listed.collect()))
+        folders: dict[int, list[str]] = {}
+        for bucket, folder in listed.collect():
+            folders.setdefault(bucket, []).append(folder)
+        return folders
 
     def fact_in(self, snapshot: str | None, buckets: Iterable[int]) -> DataFrame:
         """The fact's rows in some buckets at a snapshot, reading nothing else."""
         folders = {} if snapshot is None else self._fact_folders(snapshot)
-        paths = [f"{folders[b]}/bucket={b}" for b in buckets if b in folders]
+        paths = [f"{folder}/bucket={b}" for b in buckets for folder in folders.get(b, ())]
         schema = MART["fact_transactions"]
         return self.spark.read.schema(schemas.loose(schema)).parquet(*paths) if paths else empty(self.spark, schema)
 
@@ -379,10 +390,28 @@ class Store:
         """The buckets of the fact that hold the given (txn_id, source_system) keys."""
         return sorted(r[0] for r in keys.select(_fact_bucket()).distinct().collect())
 
+    def buckets_to_rewrite(self, published: str, keys: DataFrame) -> list[int]:
+        """The buckets in which rows with the given keys may take the place of the fact's own.
+
+        To the others of their buckets such rows can be added.  A batch that is not
+        small beside the fact changes most buckets, so then all of its buckets are named.
+        """
+        buckets = self.fact_buckets(keys)
+        fact = self.fact_in(published, buckets)
+        if keys.count() * 10 > fact.count():
+            return buckets
+        # Hashes are small enough to be sent to where the fact's rows lie.
+        hashes = write_and_read(keys.select(_key_hash().alias("hash")).distinct(), "new-keys")
+        known = fact.select(_fact_bucket(), _key_hash().alias("hash")).join(hashes, "hash", "left_semi")
+        scattered = {b for b, folders in self._fact_folders(published).items() if len(folders) >= MOST_FOLDERS}
+        return sorted({r[0] for r in known.select("bucket").distinct().collect()} | scattered & set(buckets))
+
     def write_fact(
         self, snapshot: str, rows: DataFrame, buckets: Iterable[int] | None = None, published: str | None = None
     ) -> None:
-        """Writes ``rows`` as the content of ``buckets`` (default: all); the others stay as published.
+        """Writes ``rows`` as the content of ``buckets`` (default: all).
+
+        The others stay as published, with those of ``rows`` that belong there added.
 
         Rows from :func:`by_fact_bucket` are written where they are, others are moved first.
         """
@@ -391,20 +420,23 @@ class Store:
         if "bucket" in rows.columns:
             bucketed = rows.select(*columns, "bucket")
         else:
-            bucketed = rows.select(*columns, _fact_bucket()).hint("rebalance", "bucket")
-        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+            bucketed = in_moving_order(rows.select(*columns)).select("*", _fact_bucket()).hint("rebalance", "bucket")
+            bucketed = bucketed.select(*columns, "bucket")
+        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(path, compression=COMPRESSION)
         folders = {}
         if buckets is not None and published is not None:
             folders = {b: f for b, f in self._fact_folders(published).items() if b not in set(buckets)}
         written = self.spark.read.schema(schemas.loose(MART["fact_transactions"]).add("bucket", T.IntegerType())).parquet(path)
-        folders |= {r[0]: path for r in written.select("bucket").distinct().collect()}
-        listed = self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+        for (bucket,) in written.select("bucket").distinct().collect():
+            folders[bucket] = [*folders.get(bucket, ()), path]
+        places = [(bucket, folder) for bucket, lie in sorted(folders.items()) for folder in lie]
+        listed = self.spark.createDataFrame(places, "bucket int, folder string")
         listed.coalesce(1).write.mode("errorifexists").parquet(self.path("mart", "fact_buckets", snapshot))
 
     def write_history(self, name: str, snapshot: str, rows: DataFrame) -> DataFrame:
         """Writes a table that keeps history beside a mart snapshot, and reads it back."""
         path = self.path("history", name, snapshot)
-        rows.write.mode("errorifexists").parquet(path)
+        rows.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(schemas.loose(rows.schema)).parquet(path)
 
     def fact(self) -> DataFrame:

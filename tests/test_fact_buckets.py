@@ -38,3 +38,34 @@ def test_small_batches_write_their_buckets_only(spark, small):
     process_loads(store, some.withColumn("amount", F.lit(6).cast("decimal(18,2)")), as_of=AS_OF)
     assert buckets_written(store) == expected
     assert store.fact().where("amount = 6").count() == 3 and store.fact().count() == len(before)
+
+
+def test_new_transactions_leave_older_files_alone(spark, small, monkeypatch):
+    store = Store(spark, new_work_dir(spark, "added"), raw_source=small)
+    run(store, mode="full", as_of=AS_OF)
+    before = {tuple(r) for r in store.fact().collect()}
+    keys = store.fact().select("txn_id", "source_system").orderBy("txn_id").limit(4)
+    raw = store.raw("raw_transactions")
+    some = raw.join(keys, ["txn_id", "source_system"], "left_semi").select(*raw.columns)
+
+    # The ids are made up: no such transactions were delivered.
+    def unseen(mark: str):
+        return some.withColumn("txn_id", F.concat(F.lit(mark), "txn_id"))
+
+    def rows_written() -> int:
+        newest = max(glob.glob(store.path("mart", "fact_transactions", "*")), key=os.path.getmtime)
+        return spark.read.parquet(newest).count()
+
+    run(store, mode="full", as_of=AS_OF, batch=unseen("new-"))
+    assert rows_written() == 4
+    after = {tuple(r) for r in store.fact().collect()}
+    assert before < after and len(after) == len(before) + 4
+
+    # Known and new keys together: a bucket where a row is replaced is written anew.
+    both = unseen("more-").unionByName(unseen("new-").withColumn("amount", F.lit(7).cast("decimal(18,2)")))
+    run(store, mode="full", as_of=AS_OF, batch=both)
+    assert store.fact().where("amount = 7").count() == 4 and store.fact().count() == len(before) + 8
+
+    monkeypatch.setattr("ledgerline.sources.store.MOST_FOLDERS", 1)
+    run(store, mode="full", as_of=AS_OF, batch=unseen("last-"))
+    assert rows_written() > 4 and store.fact().count() == len(before) + 12
