@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import standardize_name
+from ledgerline.sources.tables import in_moving_order
 
 # Hash buckets used to number new surrogate keys without a single-task sort.
 SURROGATE_BUCKETS = 256
@@ -229,8 +230,9 @@ def resolve_surrogates(rows: DataFrame, dims: dict[str, DataFrame], source: Data
     pairs = _with_surrogates((rows if source is None else source).select(*pair).distinct(), dims, ("account", "customer"))
     pairs = pairs.withColumnsRenamed({c: f"__{c}" for c in pair})
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in pair]
-    out = rows.join(pairs, same, "left").drop(*[f"__{c}" for c in pair])
-    return _with_surrogates(out, dims, ("channel", "merchant"))
+    # Channels and merchants are few, and their numbers shorter than their ids when the rows move.
+    out = in_moving_order(_with_surrogates(rows, dims, ("channel", "merchant")))
+    return out.join(pairs, same, "left").drop(*[f"__{c}" for c in pair])
 
 
 FACT_COLUMNS = [

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.activity import preceding_activity
+from ledgerline.operators.staging import extract_full
 from ledgerline.plans.mart import Masters
-from ledgerline.plans.sequences import AS_OF, latest_passing
-from ledgerline.sources.store import by_fact_bucket
+from ledgerline.plans.sequences import AS_OF, latest_passing, process_loads
+from ledgerline.session import new_work_dir
+from ledgerline.sources.store import Store, by_fact_bucket
 from ledgerline.sources.tables import read_raw
 
 
@@ -75,3 +79,11 @@ def test_old_and_new_fact_rows_move_once(spark, small, large_tables):
 def test_latest_rows_are_found_where_they_are_written(spark, small, large_tables):
     rows = by_fact_bucket(read_raw(spark, small, "raw_transactions"))
     assert moves(latest_passing(rows, [F.col("ingestion_time").desc()], ["bucket"]), "txn_id") == 1
+
+
+def test_stored_rows_are_packed_tightly(spark, small):
+    store = Store(spark, new_work_dir(spark, "packed"), raw_source=small)
+    process_loads(store, extract_full(store.raw("raw_transactions")).limit(500), as_of=AS_OF)
+    for table in ("tables/stg_transactions", "mart/fact_transactions", "mart/dim_account"):
+        files = glob.glob(store.path(table, "**", "*.parquet"), recursive=True)
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
