@@ -42,7 +42,7 @@ from ledgerline.plans.mart import Masters
 from ledgerline.plans.runs import ERROR_LIMIT, InjectedFailure, replace_runs, write_dimensions
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store, by_fact_bucket, next_seq
-from ledgerline.sources.tables import read_raw, write_and_read
+from ledgerline.sources.tables import in_moving_order, read_raw, write_and_read
 
 UTC = timezone.utc
 AS_OF = datetime(2026, 3, 2, tzinfo=UTC)
@@ -201,7 +201,7 @@ def score_loads(rows: DataFrame, masters: Masters, as_of, pipeline: str, attempt
     The rows of a load are brought together, so that each run is written by few tasks.
     Where adaptive execution finds a very large load it splits it, and it merges small ones.
     """
-    scored = q.score(rows, masters.keys(), as_of, scope=LOAD, suspects=True).hint("rebalance", *LOAD)
+    scored = in_moving_order(q.score(rows, masters.keys(), as_of, scope=LOAD, suspects=True)).hint("rebalance", *LOAD)
     return scored.withColumn("__run", load_run_id(pipeline, F.col("ingestion_time"), F.col("run_id"), attempt))
 
 

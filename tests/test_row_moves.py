@@ -19,7 +19,7 @@ from ledgerline.plans.mart import Masters
 from ledgerline.plans.sequences import AS_OF, latest_passing, process_loads
 from ledgerline.session import new_work_dir
 from ledgerline.sources.store import Store, by_fact_bucket
-from ledgerline.sources.tables import read_raw
+from ledgerline.sources.tables import in_moving_order, read_raw
 
 
 @pytest.fixture
@@ -81,6 +81,13 @@ def test_latest_rows_are_found_where_they_are_written(spark, small, large_tables
     assert moves(latest_passing(rows, [F.col("ingestion_time").desc()], ["bucket"]), "txn_id") == 1
 
 
+def test_moving_order_keeps_every_column(spark, small):
+    rows = read_raw(spark, small, "raw_transactions")
+    ordered = in_moving_order(rows)
+    assert sorted(ordered.columns) == sorted(rows.columns)
+    assert ordered.columns[0] == "txn_time" and ordered.columns[-2:] == ["txn_id", "merchant_id"]
+
+
 def test_stored_rows_are_packed_tightly(spark, small):
     store = Store(spark, new_work_dir(spark, "packed"), raw_source=small)
     process_loads(store, extract_full(store.raw("raw_transactions")).limit(500), as_of=AS_OF)
