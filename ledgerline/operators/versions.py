@@ -27,20 +27,34 @@ def with_validity(master: DataFrame, key: str, time_col: str = "ingestion_time")
     )
 
 
-def with_valid_version(rows: DataFrame, versions: DataFrame, key: str, at: Column, columns: list[str]) -> DataFrame:
-    """Adds ``columns`` of the version of ``key`` that is valid ``at`` the row's time; NULL for an unknown key.
-
-    A key has at most one version per delivery of its master, so its versions
-    fit in one array.  Rows meet that array in one join on the key, which Spark
-    can broadcast, or split where a key has very many rows, and no row is ever
-    paired with more than one version.
-    """
+def _with_history(rows: DataFrame, versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Adds ``__<key>_versions``: all versions of the row's ``key`` with ``columns``, oldest first."""
     history = versions.groupBy(F.col(key).alias("__key")).agg(
-        F.sort_array(F.collect_list(F.struct("valid_from", *columns))).alias("__versions")
-    )
-    begun = F.filter("__versions", lambda v: v["valid_from"].isNull() | (v["valid_from"] <= at))
-    return (
-        rows.join(history, F.col(key) == F.col("__key"), "left")
-        .withColumn("__valid", F.try_element_at(begun, F.lit(-1)))
-        .select(*rows.columns, *[F.col(f"__valid.{c}").alias(c) for c in columns])
+        F.sort_array(F.collect_list(F.struct("valid_from", *columns))).alias(f"__{key}_versions")
     )
+    return rows.join(history, F.col(key) == F.col("__key"), "left").drop("__key")
+
+
+def with_valid_versions(rows: DataFrame, versions: dict[str, tuple[DataFrame, list[str]]], at: Column) -> DataFrame:
+    """Adds columns of the versions that are valid ``at`` the row's time; NULL for an unknown key.
+
+    ``versions`` has the versions of each key and the columns to show.  A key has
+    at most one version per delivery of its master, so its versions fit in one
+    array, and no row is ever paired with more than one version.  Several keys
+    should be such that few combinations occur: each combination meets the
+    versions once, and the rows, which are many more, are joined with the combinations.
+    """
+    keys = list(versions)
+    if len(keys) == 1:
+        found = _with_history(rows, versions[keys[0]][0], keys[0], versions[keys[0]][1])
+    else:
+        known = rows.select(*keys).distinct()
+        for key, (table, columns) in versions.items():
+            known = _with_history(known, table, key, columns)
+        known = known.withColumnsRenamed({key: f"__{key}" for key in keys})
+        found = rows.join(known, [F.col(key).eqNullSafe(F.col(f"__{key}")) for key in keys], "left")
+    for key in keys:
+        begun = F.filter(f"__{key}_versions", lambda v: v["valid_from"].isNull() | (v["valid_from"] <= at))
+        found = found.withColumn(f"__{key}_valid", F.try_element_at(begun, F.lit(-1)))
+    shown = [F.col(f"__{key}_valid.{c}").alias(c) for key, (_, columns) in versions.items() for c in columns]
+    return found.select(*rows.columns, *shown)

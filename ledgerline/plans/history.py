@@ -18,13 +18,13 @@ from ledgerline.functions.columns import is_failed, standardize_name, utc_day
 from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.staging import extract_full, with_currency_std
-from ledgerline.operators.versions import with_valid_version, with_validity
+from ledgerline.operators.versions import with_valid_versions, with_validity
 from ledgerline.plans.mart import Masters
 from ledgerline.plans.runs import run
 from ledgerline.plans.sequences import AS_OF, LOAD, PIPELINE, count_below, loads_table, rows_read
 from ledgerline.session import new_work_dir, use_utc
 from ledgerline.sources.store import Store
-from ledgerline.sources.tables import read_raw, write_and_read
+from ledgerline.sources.tables import in_moving_order, read_raw, write_and_read
 
 #: Per master: its key, and the attributes a fact row shows with their source.
 SHOWN: dict[str, tuple[str, dict[str, Callable[[], Column]]]] = {
@@ -61,14 +61,19 @@ SHOWN: dict[str, tuple[str, dict[str, Callable[[], Column]]]] = {
 def write_versioned_mart(store: Store, run_id: str, snapshot: str) -> DataFrame:
     """Writes four dimensions that keep every version, and the run's fact with the attributes then valid."""
     passing = store.run_rows("stg_transactions", run_id).where(q.passed_all())
-    fact = passing.select("txn_id", "source_system", "txn_time", "amount", *[key for key, _ in SHOWN.values()])
+    fact = in_moving_order(passing.select("txn_id", "source_system", "txn_time", "amount", *[key for key, _ in SHOWN.values()]))
+    tables = {}
     for master, (key, attributes) in SHOWN.items():
         versions = with_validity(store.raw(master), key).select(
             key, *[value().alias(name) for name, value in attributes.items()], "valid_from", "valid_to"
         )
         written = store.write_history(master.replace("raw_", "versioned_"), snapshot, versions)
-        fact = with_valid_version(fact, written, key, F.col("txn_time"), list(attributes))
-    return store.write_history("versioned_fact", snapshot, fact.drop(*[key for key, _ in SHOWN.values()]))
+        tables[key] = (written, list(attributes))
+    # An account is used by few customers, so the two are looked up together.
+    for keys in (["customer_id", "account_id"], ["merchant_id"], ["channel_id"]):
+        fact = with_valid_versions(fact, {key: tables[key] for key in keys}, F.col("txn_time"))
+    shown = [name for _, attributes in SHOWN.values() for name in attributes]
+    return store.write_history("versioned_fact", snapshot, fact.select("txn_id", "source_system", "txn_time", "amount", *shown))
 
 
 # ---------------------------------------------------------------- changes of the dimensions

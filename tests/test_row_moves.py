@@ -15,6 +15,7 @@ from ledgerline.operators import dimensional as dm
 from ledgerline.operators import quality as q
 from ledgerline.operators.activity import preceding_activity
 from ledgerline.operators.staging import extract_full
+from ledgerline.operators.versions import with_valid_versions, with_validity
 from ledgerline.plans.mart import Masters
 from ledgerline.plans.sequences import AS_OF, latest_passing, process_loads
 from ledgerline.session import new_work_dir
@@ -81,6 +82,15 @@ def test_latest_rows_are_found_where_they_are_written(spark, small, large_tables
     assert moves(latest_passing(rows, [F.col("ingestion_time").desc()], ["bucket"]), "txn_id") == 1
 
 
+def test_customers_and_accounts_find_their_versions_in_one_join(spark, small, large_tables):
+    rows = read_raw(spark, small, "raw_transactions")
+    versions = {
+        "customer_id": (with_validity(read_raw(spark, small, "raw_customers"), "customer_id"), ["risk_level"]),
+        "account_id": (with_validity(read_raw(spark, small, "raw_accounts"), "account_id"), ["account_type"]),
+    }
+    assert moves(with_valid_versions(rows, versions, F.col("txn_time")), "txn_id") == 1
+
+
 def test_moving_order_keeps_every_column(spark, small):
     rows = read_raw(spark, small, "raw_transactions")
     ordered = in_moving_order(rows)
